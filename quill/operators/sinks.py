@@ -38,7 +38,15 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None
     and cast to it, so the table always has the declared columns and types.
     """
     if schema is not None:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        # Cast only where the type differs; nullability is checked by the caller.
+        current = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        df = df.select(
+            *[
+                df[f.name] if current.get(f.name) == f.dataType.simpleString()
+                else df[f.name].cast(f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+        )
     df.write.mode("overwrite").parquet(path)
     reader = df.sparkSession.read
     if schema is not None:
