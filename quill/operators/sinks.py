@@ -69,14 +69,15 @@ def _log_batches(label: str, column: str):
         logger = logging.getLogger("quill")
         for batch in batches:
             for value in batch.column(batch.schema.get_field_index(column)).to_pylist():
-                logger.info("%s%s", label, value)
+                if value is not None:
+                    logger.info("%s%s", label, value)
             yield batch
 
     return log_partition
 
 
 def logged(df: DataFrame, column: str, label: str = "") -> DataFrame:
-    """Log each value of ``column`` on the executor that computes it; rows pass unchanged.
+    """Log each non-NULL value of ``column`` on the executor that computes it; rows pass unchanged.
 
     The log happens once per computation of the frame, where the rows are
     processed, as with printing inside a map. Arrow batches carry the rows, so
