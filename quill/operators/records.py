@@ -37,6 +37,22 @@ CONFORMED_PERSON_SCHEMA = T.StructType(
 )
 
 
+def key_by(df: DataFrame, key: str | Column | None = None, value: str | Column | None = None) -> DataFrame:
+    """(key, value): key a frame by a field (missing -> NULL), or by a constant.
+
+    ``value`` defaults to the whole row as a struct. ``key_by(df, F.col("w"), F.lit(1))``
+    gives the (word, 1) pairs of a count.
+    """
+    if key is None:
+        k = F.lit(None)
+    elif isinstance(key, str):
+        k = F.col(key) if key in df.columns else F.lit(None)
+    else:
+        k = key
+    v = F.struct(*df.columns) if value is None else (F.col(value) if isinstance(value, str) else value)
+    return df.select(k.alias("key"), v.alias("value"))
+
+
 def group_by_key(
     df: DataFrame, keys: Sequence[str], values: Sequence[str], sort_by: Sequence[str] | None = None,
     list_name: str = "values",

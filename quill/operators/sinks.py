@@ -84,3 +84,10 @@ def logged(df: DataFrame, column: str, label: str = "") -> DataFrame:
     the cost is one pass of the batch through Python.
     """
     return df.mapInArrow(_log_batches(label, column), df.schema)
+
+
+def log_rows(df: DataFrame, label: str = "") -> None:
+    """Log every row as JSON on the executors (an action), prefixed with ``label``."""
+    from pyspark.sql import functions as F
+
+    logged(df.select(F.to_json(F.struct(*df.columns)).alias("_row")), "_row", label).foreach(lambda _: None)

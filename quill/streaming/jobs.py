@@ -475,6 +475,25 @@ def word_monitor_result(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+# --- publishing ---------------------------------------------------------------------
+
+
+def publish_messages(
+    payloads: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, data: str = "payload"
+) -> StreamingQuery:
+    """Publish each binary ``data`` value as one message (data, publish_time) to a topic folder.
+
+    The file sink commits each micro-batch once, so a restart publishes nothing twice.
+    """
+    messages = payloads.select(F.col(data).alias("data"), F.current_timestamp().alias("publish_time"))
+    return append_to_folder(messages, folder, checkpoint, trigger)
+
+
+def encode_messages(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``payload`` = the UTF-8 bytes of ``text``."""
+    return df.withColumn("payload", utf8_bytes(text))
+
+
 # --- windows emitted once, when the watermark passes them --------------------------------
 
 
