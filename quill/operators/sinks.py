@@ -31,6 +31,15 @@ def write_text_outputs(
     return folders
 
 
+def write_side_output(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write a side output (quarantine, per-category outputs) as Parquet; returns the path."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Create the Parquet table at ``path`` if absent and replace its rows with ``df``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quill.operators import records as R
 from quill.operators import routing as RT
 from quill.operators.common import small_column_values
-from quill.operators.sinks import logged, overwrite_table
+from quill.operators.sinks import logged, overwrite_table, write_side_output
 from quill.session import work_dir
 from quill.sources.tables import read_table
 
@@ -28,8 +28,17 @@ def _plants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_plants_by_duration(spark: SparkSession, folder: str) -> DataFrame:
-    """Every plant with ``partition`` = the position of its duration, NULL when unlisted."""
-    return RT.assign_partition(_plants(spark, folder), "duration", plant_categories(spark, folder))
+    """Every plant with ``partition`` = the position of its duration, NULL when unlisted.
+
+    The rows are also written as one output folder per category
+    (``partition=<position>``), the unlisted ones under a separate quarantine.
+    """
+    cats = plant_categories(spark, folder)
+    parted = RT.assign_partition(_plants(spark, folder), "duration", cats)
+    base = work_dir(spark, "partition_plants_by_duration")
+    write_side_output(parted.where(F.col("partition").isNotNull()), f"{base}/outputs", ["partition"])
+    write_side_output(parted.where(F.col("partition").isNull()), f"{base}/quarantine")
+    return parted
 
 
 PARTITION_PLANTS_BY_DURATION_SQL = """
@@ -52,7 +61,9 @@ def plant_partition_report(spark: SparkSession, folder: str, log: bool = True) -
     """
     cats = plant_categories(spark, folder)
     labels = F.create_map(*[x for name, pos in cats for x in (F.lit(int(pos)), F.lit(name))]) if cats else None
-    parted = RT.assign_partition(_plants(spark, folder), "duration", cats).where(F.col("partition").isNotNull())
+    everything = RT.assign_partition(_plants(spark, folder), "duration", cats)
+    write_side_output(everything.where(F.col("partition").isNull()), f"{work_dir(spark, 'plant_partition_report')}/quarantine")
+    parted = everything.where(F.col("partition").isNotNull())
     label = F.element_at(labels, F.col("partition"))
     body = F.to_json(F.struct("icon", "name", "duration"), {"ignoreNullFields": "false"})
     report = parted.select(

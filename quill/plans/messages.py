@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quill.operators import events as E
 from quill.operators import messages as M
 from quill.operators.common import spread
+from quill.operators.sinks import write_side_output
 from quill.session import work_dir
 from quill.sources.tables import MESSAGE_SCHEMA, read_table
 
@@ -30,8 +31,10 @@ def both_message_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_text_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """(message_id, received_at, text) of every delivery whose payload is valid UTF-8."""
-    decoded, _ = M.decode_payloads(text_messages(spark, folder))
+    """(message_id, received_at, text) of every delivery whose payload is valid UTF-8;
+    the others are written, with their message_id, to a quarantine output."""
+    decoded, quarantine = M.decode_payloads(text_messages(spark, folder))
+    write_side_output(quarantine, f"{work_dir(spark, 'decode_text_payloads')}/quarantine")
     return decoded.select("message_id", "received_at", "text")
 
 
@@ -115,8 +118,10 @@ TOPIC_ACTIVITY_SESSIONS_SQL = _sessions_sql(
 
 
 def route_blank_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Blank messages under ``empty`` unchanged, the words of the others under ``words``."""
-    decoded, _ = M.decode_payloads(M.first_deliveries(text_messages(spark, folder)))
+    """Blank messages under ``empty`` unchanged, the words of the others under ``words``;
+    undecodable payloads are written to a quarantine output."""
+    decoded, quarantine = M.decode_payloads(M.first_deliveries(text_messages(spark, folder)))
+    write_side_output(quarantine, f"{work_dir(spark, 'route_blank_messages')}/quarantine")
     return M.blank_and_words(spread(decoded))
 
 
@@ -126,8 +131,11 @@ def _accepted_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed event records of the accepted JSON messages, one per message id."""
-    return _accepted_events(spark, folder)
+    """Typed event records of the accepted JSON messages, one per message id; rejected
+    messages are written with their reason to a quarantine output."""
+    accepted, quarantine = E.parse_events(M.first_deliveries(json_messages(spark, folder)))
+    write_side_output(quarantine, f"{work_dir(spark, 'parse_json_payloads')}/quarantine")
+    return accepted
 
 
 def json_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:

@@ -497,6 +497,16 @@ def encode_messages(df: DataFrame, text: str = "text") -> DataFrame:
 # --- windows emitted once, when the watermark passes them --------------------------------
 
 
+def quarantine_stream(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the messages whose payload is not UTF-8, with reason ``not_utf8``, to a folder."""
+    bad = stream.where(~is_utf8("data")).select(
+        "message_id", "topic", "publish_time", "received_at", "data", F.lit("not_utf8").alias("reason")
+    )
+    return append_to_folder(bad, out, checkpoint, trigger)
+
+
 def closed_window_counts(
     stream: DataFrame,
     out: str,
