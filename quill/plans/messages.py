@@ -103,7 +103,8 @@ WITH s AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY {key} ORDER BY t) IS NU
                           OR t - lag(t) OVER (PARTITION BY {key} ORDER BY t) > {gap_us} THEN 1 ELSE 0 END AS brk
            FROM {source}),
 g AS (SELECT *, sum(brk) OVER (PARTITION BY {key} ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM s)
-SELECT {key}, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + {gap_us}) AS session_end,
+SELECT {key}, to_timestamp(0) + to_microseconds(min(t)) AS session_start,
+       to_timestamp(0) + to_microseconds(max(t) + {gap_us}) AS session_end,
        CAST(count(*) AS BIGINT) AS {extra or 'messages'}{extra_final}
 FROM g GROUP BY {key}, sid
 """

@@ -377,10 +377,14 @@ def json_to_table(
         checked = _checked(batch).persist()
         try:
             accepted = checked.where(F.col("_chk.reason").isNull()).select(
-                *[F.col("_chk.event")[f.name].alias(f.name) for f in EVENT_SCHEMA.fields],
-                F.lit(int(batch_id)).cast("long").alias("load_batch"),
+                *[F.col("_chk.event")[f.name].alias(f.name) for f in EVENT_SCHEMA.fields]
             )
-            accepted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+            view = f"_{table}_batch_{int(batch_id)}"
+            accepted.createOrReplaceTempView(view)
+            batch.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (load_batch = {int(batch_id)}) SELECT * FROM {view}"
+            )
+            batch.sparkSession.catalog.dropTempView(view)
             rejected = checked.where(F.col("_chk.reason").isNotNull()).select(
                 *QUARANTINE_SCHEMA.fieldNames()[:-1], F.col("_chk.reason").alias("reason")
             )
