@@ -213,3 +213,17 @@ def load_person_table(
     people, bad = R.build_person_records(ids)
     bad.write.mode("overwrite").parquet(quarantine or f"{base}/quarantine")
     return overwrite_table(R.assert_person_schema(people), table or f"{base}/person_table", R.PERSON_SCHEMA)
+
+
+def person_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """(reason, records): person records the table schema rejects, by first failing rule."""
+    _, rejected = R.conform_person_records(_people(spark, folder))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+PERSON_REJECT_REASONS_SQL = """
+SELECT CASE WHEN fullName IS NULL THEN 'missing_fullName' ELSE 'null_child' END AS reason, CAST(count(*) AS BIGINT) AS records
+FROM person_records
+WHERE fullName IS NULL OR coalesce(list_bool_or(list_transform(children, lambda c: c IS NULL)), false)
+GROUP BY 1
+"""

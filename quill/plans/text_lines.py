@@ -294,3 +294,15 @@ UNION ALL
 SELECT 'chars', NULL, CAST(sum(length(line)) AS BIGINT), CAST(sum(length(line)) AS VARCHAR)
 FROM text_lines HAVING count(*) > 0
 """
+
+
+def word_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """(length, words): how many Unicode words have each length in code points."""
+    words = W.explode_tokens(text_lines(spark, folder, ["line"]), "line", position=None)
+    return words.groupBy(F.length("word").cast("long").alias("length")).agg(F.count(F.lit(1)).alias("words"))
+
+
+WORD_LENGTH_HISTOGRAM_SQL = f"""
+SELECT CAST(length(w) AS BIGINT) AS length, CAST(count(*) AS BIGINT) AS words
+FROM (SELECT unnest(regexp_extract_all(line, {_UNICODE})) AS w FROM text_lines) GROUP BY 1
+"""

@@ -20,6 +20,7 @@ EXACT = [
     (P.group_person_records_by_id, P.GROUP_PERSON_RECORDS_BY_ID_SQL),
     (P.person_children, P.PERSON_CHILDREN_SQL),
     (P.conform_person_records, P.CONFORM_PERSON_RECORDS_SQL),
+    (P.person_reject_reasons, P.PERSON_REJECT_REASONS_SQL),
 ]
 
 

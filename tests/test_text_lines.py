@@ -27,6 +27,7 @@ EXACT = [
     (P.file_line_stats, P.FILE_LINE_STATS_SQL),
     (P.split_words_by_length, P.SPLIT_WORDS_BY_LENGTH_SQL),
     (P.tagged_wordcount, P.TAGGED_WORDCOUNT_SQL),
+    (P.word_length_histogram, P.WORD_LENGTH_HISTOGRAM_SQL),
 ]
 
 
