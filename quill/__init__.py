@@ -10,3 +10,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in tasks (the JSON check, row logging, file probes) are
+# shipped with the job by value, so executors need no installed copy of quill.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
