@@ -223,11 +223,11 @@ def frequent_words(
     """(word, n_estimate): every word whose count is at least ``support`` of all occurrences.
 
     Counts are exact (combined map-side), so the reported counts have no error and
-    no word below the support is listed. The total comes from a scalar subquery
-    over the same counts.
+    no word below the support is listed. The total is a scalar subquery summing
+    the token-array sizes per line, which needs no shuffle of words.
     """
     counts = word_counts(df, text, pattern)
-    total = counts.select(F.sum("n")).scalar()
+    total = df.select(F.sum(F.size(tokens(text, pattern)))).scalar()
     return counts.where(F.col("n") >= F.lit(support) * total).select(
         "word", F.col("n").alias("n_estimate")
     )

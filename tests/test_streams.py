@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from quill.plans import streams as P
 from tests.oracle import assert_same, duck
 
-WORD = re.compile(r"[^\W]+")
 
 EXACT = [
     (P.read_subscription_backlog, P.READ_SUBSCRIPTION_BACKLOG_SQL),
