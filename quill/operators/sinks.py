@@ -40,6 +40,17 @@ def write_side_output(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     return path
 
 
+def write_by_status(df: DataFrame, path: str, status: str = "status") -> DataFrame:
+    """Write every row once, partitioned by ``status``, and return the written rows.
+
+    One pass produces all outputs of a job that sets rows aside (accepted rows and
+    quarantined rows with their reason): each status is its own folder
+    ``<path>/<status>=<value>``, and reading one status prunes to its folder.
+    """
+    df.write.mode("overwrite").partitionBy(status).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Create the Parquet table at ``path`` if absent and replace its rows with ``df``.
 

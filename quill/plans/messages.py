@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quill.functions.encoding import is_utf8, utf8_text
 from quill.operators import events as E
 from quill.operators import messages as M
 from quill.operators.common import spread
-from quill.operators.sinks import write_side_output
+from quill.operators.sinks import write_by_status, write_side_output
 from quill.session import work_dir
 from quill.sources.tables import MESSAGE_SCHEMA, read_table
 
@@ -33,9 +34,16 @@ def both_message_tables(spark: SparkSession, folder: str) -> DataFrame:
 def decode_text_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """(message_id, received_at, text) of every delivery whose payload is valid UTF-8;
     the others are written, with their message_id, to a quarantine output."""
-    decoded, quarantine = M.decode_payloads(text_messages(spark, folder))
-    write_side_output(quarantine, f"{work_dir(spark, 'decode_text_payloads')}/quarantine")
-    return decoded.select("message_id", "received_at", "text")
+    ok = is_utf8("data")
+    rows = text_messages(spark, folder).select(
+        "message_id",
+        "received_at",
+        utf8_text("data").alias("text"),
+        F.when(~ok, F.col("data")).alias("data"),
+        F.when(ok, F.lit("decoded")).otherwise(F.lit("not_utf8")).alias("status"),
+    )
+    written = write_by_status(rows, f"{work_dir(spark, 'decode_text_payloads')}/payloads")
+    return written.where(F.col("status") == "decoded").select("message_id", "received_at", "text")
 
 
 def dedupe_redelivered_messages(
@@ -134,9 +142,19 @@ def _accepted_events(spark: SparkSession, folder: str) -> DataFrame:
 def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed event records of the accepted JSON messages, one per message id; rejected
     messages are written with their reason to a quarantine output."""
-    accepted, quarantine = E.parse_events(M.first_deliveries(json_messages(spark, folder)))
-    write_side_output(quarantine, f"{work_dir(spark, 'parse_json_payloads')}/quarantine")
-    return accepted
+    checked = E.checked_events(M.first_deliveries(json_messages(spark, folder)))
+    reason = F.col("_chk.reason")
+    rows = checked.select(
+        "message_id",
+        "publish_time",
+        *[F.col("_chk.event")[c].alias(c) for c in E.EVENT_COLUMNS],
+        "topic",
+        "received_at",
+        F.when(reason.isNotNull(), F.col("data")).alias("data"),
+        F.coalesce(reason, F.lit("accepted")).alias("status"),
+    )
+    written = write_by_status(rows, f"{work_dir(spark, 'parse_json_payloads')}/events")
+    return written.where(F.col("status") == "accepted").select("message_id", "publish_time", *E.EVENT_COLUMNS)
 
 
 def json_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
