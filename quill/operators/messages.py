@@ -78,9 +78,11 @@ def late_arrivals(
     ``max_lag_seconds`` later.
 
     P(m) = greatest publish_time among messages of m's topic received strictly
-    before m. The running maximum is split in two: a maximum per
-    (topic, arrival bucket), accumulated over earlier buckets of the topic, and a
-    running maximum inside m's own bucket. Only buckets are ordered per topic.
+    before m. The running maximum is split in two: inside m's own
+    (topic, arrival bucket) a window gives the running maximum and the bucket's
+    maximum in one pass; one row per bucket then carries the maximum of all
+    earlier buckets of the topic, and is joined back. Both branches read the same
+    (topic, bucket) shuffle, and only bucket rows are ordered per topic.
     """
     firsts = first_deliveries(df.select("message_id", "topic", "publish_time", "received_at", "data"))
     width = int(bucket_seconds * 1_000_000)
@@ -88,12 +90,19 @@ def late_arrivals(
         "message_id", "topic", "publish_time", "received_at",
         _micros("received_at").alias("rx"), _micros("publish_time").alias("px"),
     ).withColumn("bucket", F.floor(F.col("rx") / width))
-    buckets = rows.groupBy("topic", "bucket").agg(F.max("px").alias("bucket_max"))
+    bucket = Window.partitionBy("topic", "bucket")
+    inside = bucket.orderBy("rx").rangeBetween(Window.unboundedPreceding, -1)
+    windowed = rows.select(
+        "*",
+        F.max("px").over(inside).alias("inner_max"),
+        F.max("px").over(bucket).alias("bucket_max"),
+        F.row_number().over(bucket.orderBy("rx", "message_id")).alias("_first"),
+    )
     before = Window.partitionBy("topic").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = buckets.select("topic", "bucket", F.max("bucket_max").over(before).alias("prior_max"))
-    inside = Window.partitionBy("topic", "bucket").orderBy("rx").rangeBetween(Window.unboundedPreceding, -1)
-    with_inner = rows.withColumn("inner_max", F.max("px").over(inside))
-    joined = with_inner.join(prior, ["topic", "bucket"], "left")
+    prior = windowed.where(F.col("_first") == 1).select(
+        "topic", "bucket", F.max("bucket_max").over(before).alias("prior_max")
+    )
+    joined = windowed.join(prior, ["topic", "bucket"], "left")
     p = F.greatest(F.col("prior_max"), F.col("inner_max"))
     lag = (p - F.col("px")) / F.lit(1e6)
     return joined.where(p.isNotNull() & (lag > max_lag_seconds)).select(
