@@ -74,16 +74,6 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet folder with ``schema``; an absent folder reads as no rows."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def _log_batches(label: str, column: str):
     def log_partition(batches: Iterable):
         logger = logging.getLogger("quill")

@@ -68,11 +68,6 @@ def _with_batch_cache(body):
 # --- plain streams written to a folder -------------------------------------------------
 
 
-def stream_to_folder(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a message stream, unchanged, to a Parquet folder (exactly once)."""
-    return append_to_folder(stream, out, checkpoint, trigger)
-
-
 def assign_windows(stream: DataFrame, window: str = "15 seconds") -> DataFrame:
     """(message_id, topic, publish_time, window_start, window_end) per message."""
     w = F.window("publish_time", window)
