@@ -29,6 +29,39 @@ def message_stream(
     return reader.parquet(folder)
 
 
+def kafka_message_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topics: str,
+    starting_offsets: str = "latest",
+    options: dict | None = None,
+) -> DataFrame:
+    """Messages from Kafka topics, in the same columns as ``message_stream``.
+
+    ``message_id`` is ``topic/partition/offset`` (stable across redeliveries of a
+    record), ``publish_time`` the record timestamp, ``received_at`` the time the
+    micro-batch reads it. ``starting_offsets="latest"`` reads from the job's start
+    on; ``"earliest"`` with a kept checkpoint reads the backlog and resumes. It
+    needs the Kafka connector on the classpath, which this package does not ship.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+    )
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    records = reader.load()
+    return records.select(
+        F.concat_ws("/", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
+        F.col("topic"),
+        F.col("timestamp").alias("publish_time"),
+        F.current_timestamp().alias("received_at"),
+        F.col("value").alias("data"),
+    )
+
+
 def topic_from(stream: DataFrame, topic: str, start=None) -> DataFrame:
     """Messages of ``topic`` published at or after ``start`` (all of them without one)."""
     cond = F.col("topic") == topic
