@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quill.sources.paths import is_directory
 from quill.sources.tables import MESSAGE_SCHEMA, subscription_of
 
 
@@ -20,12 +21,20 @@ def message_stream(
     table: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the message files of ``folder``; with ``table`` only ``<table>.parquet``."""
+    """Stream the message files of ``folder``; with ``table`` only the table ``<table>.parquet``.
+
+    A table written by Spark is a directory of part files and is streamed as
+    such; a table kept as one Parquet file is streamed from its folder with a
+    file-name filter (a file stream source needs a directory).
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if table:
+        path = f"{folder.rstrip('/')}/{table}.parquet"
+        if is_directory(path):
+            return reader.parquet(path)
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(folder)
 
 

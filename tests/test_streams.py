@@ -119,3 +119,13 @@ def test_topic_from_start_once_per_message(spark, sf001):
     ids = [r["message_id"] for r in rows]
     assert len(ids) == len(set(ids)) > 0
     assert all(r["publish_time"].isoformat() >= "2026-03-05" for r in rows)
+
+
+def test_tables_written_as_directories_stream_too(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for name in ("text_messages", "subscriptions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    from_dir = P.windowed_word_counts(spark, folder)
+    from_file = P.windowed_word_counts(spark, sf001)
+    assert from_dir.count() == from_file.count() > 0
+    assert P.read_subscription_backlog(spark, folder).count() == P.read_subscription_backlog(spark, sf001).count()
