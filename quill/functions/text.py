@@ -36,10 +36,12 @@ def tokens(text: str | Column, pattern: str = UNICODE_WORD) -> Column:
 
 
 def ascii_tokens(text: str | Column) -> Column:
+    """Array of the ASCII word runs of ``text`` (letters and the apostrophe)."""
     return tokens(text, ASCII_WORD)
 
 
 def unicode_tokens(text: str | Column) -> Column:
+    """Array of the Unicode word runs of ``text`` (letters, numbers, '_' and the apostrophe)."""
     return tokens(text, UNICODE_WORD)
 
 

@@ -51,6 +51,7 @@ def word_counts(df: DataFrame, text: str = "line", pattern: str = UNICODE_WORD)
 
 
 def ascii_word_counts(df: DataFrame, text: str = "line") -> DataFrame:
+    """(word, n) over ASCII word runs."""
     return word_counts(df, text, ASCII_WORD)
 
 

@@ -128,6 +128,7 @@ SELECT input_id, {_PREFIX_TAG} AS output, value FROM route_inputs WHERE {_PREFIX
 
 
 def prefix_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(output, values, nulls, chars) per routed output, main included."""
     return RT.route_counts(RT.route_by_prefix(_route_inputs(spark, folder)))
 
 
@@ -173,6 +174,7 @@ FROM person_records GROUP BY record_id
 
 
 def person_children(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of each person's children list, with its 1-based position."""
     return R.person_children(_people(spark, folder))
 
 

@@ -20,14 +20,17 @@ _COLS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
 def text_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered text messages, one row per delivery."""
     return read_table(spark, folder, "text_messages", _COLS)
 
 
 def json_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered JSON event messages, one row per delivery."""
     return read_table(spark, folder, "json_messages", _COLS)
 
 
 def both_message_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of both message tables together."""
     return text_messages(spark, folder).unionByName(json_messages(spark, folder))
 
 
@@ -158,16 +161,20 @@ def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """(reason, messages) of rejected JSON messages by first failing rule, each message id once."""
     return E.reject_reasons(M.first_deliveries(json_messages(spark, folder)))
 
 
 def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """(key, messages, in_schema) of top-level keys over JSON-object payloads, to spot schema drift."""
     return E.key_profile(M.first_deliveries(json_messages(spark, folder)))
 
 
 def user_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user id (NULL included): events, distinct actions, finite value total, first and last publish time."""
     return E.user_counts(_accepted_events(spark, folder))
 
 
 def user_event_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Per user, sessions of accepted events separated by more than ``gap_minutes`` of publish time."""
     return E.user_sessions(_accepted_events(spark, folder), gap_minutes)

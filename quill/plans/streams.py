@@ -60,6 +60,7 @@ def read_topic_from_start(
 
 
 def assign_message_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message once, with the 15-second publish-time window it falls in."""
     base = work_dir(spark, "assign_message_windows")
     append_to_folder(J.assign_windows(unique_messages(_text(spark, folder))), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
@@ -110,18 +111,21 @@ def windowed_top_words(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 
 
 def windowed_word_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """(topic, window) message, blank-message and word metrics over 15-second windows."""
     base = work_dir(spark, "windowed_word_metrics")
     J.windowed_word_metrics(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
     return J.windowed_word_metrics_result(spark, base)
 
 
 def running_word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The running (word, n, last_publish_time) table after the whole stream."""
     base = work_dir(spark, "running_word_totals")
     J.running_word_totals(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
     return J.running_word_totals_result(spark, base)
 
 
 def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, payload bytes and empty payloads per topic and UTC hour over both streams."""
     base = work_dir(spark, "hourly_message_volume")
     both = _text(spark, folder).unionByName(_json(spark, folder))
     J.hourly_volume(unique_messages(both, ("topic", "message_id")), base, f"{base}/checkpoint")
@@ -129,12 +133,14 @@ def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct words per topic and hour, with exact message counts."""
     base = work_dir(spark, "approx_distinct_words_per_hour")
     J.distinct_words_per_hour(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
     return J.distinct_words_per_hour_result(spark, base)
 
 
 def json_action_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted events, distinct users and finite value totals per action and minute."""
     base = work_dir(spark, "json_action_counts_per_minute")
     J.action_counts_per_minute(unique_messages(_json(spark, folder)), base, f"{base}/checkpoint")
     return J.action_counts_per_minute_result(spark, base)
@@ -152,6 +158,7 @@ def stream_json_to_table(
 
 
 def stream_word_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-length metrics of non-blank messages; blank ones routed to an ``empty`` output."""
     base = work_dir(spark, "stream_word_monitor")
     J.word_monitor(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
     return J.word_monitor_result(spark, base)

@@ -52,6 +52,7 @@ FROM (SELECT file_path, line_no, regexp_extract_all(line, {_UNICODE}) AS t FROM
 
 
 def ascii_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, n): occurrences of each ASCII word, case kept."""
     return W.ascii_word_counts(text_lines(spark, folder, ["line"]))
 
 
@@ -63,6 +64,7 @@ GROUP BY word
 
 
 def unicode_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, n): occurrences of each Unicode word, case kept."""
     return W.word_counts(text_lines(spark, folder, ["line"]))
 
 
@@ -89,6 +91,7 @@ GROUP BY word
 
 
 def casefold_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, n, spellings): Unicode words counted with case ignored."""
     return W.casefold_word_counts(text_lines(spark, folder, ["line"]))
 
 
@@ -100,6 +103,7 @@ GROUP BY lower(word)
 
 
 def per_file_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, word, n): occurrences of each Unicode word per source file."""
     return W.per_file_word_counts(text_lines(spark, folder, ["file_path", "line"]))
 
 
@@ -111,6 +115,7 @@ GROUP BY file_path, word
 
 
 def word_file_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, files, n): files containing each Unicode word and its total count."""
     return W.word_file_frequency(text_lines(spark, folder, ["file_path", "line"]))
 
 
@@ -122,6 +127,7 @@ GROUP BY word
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """(rank, word, n): the ``k`` most frequent Unicode words."""
     return W.top_words(text_lines(spark, folder, ["line"]), k)
 
 
@@ -135,6 +141,7 @@ ORDER BY n DESC, word LIMIT 100
 
 
 def word_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: lines, words, word_lengths and empty_lines of the text lines."""
     return W.word_metrics(text_lines(spark, folder, ["line"]))
 
 
@@ -148,6 +155,7 @@ FROM (SELECT line, regexp_extract_all(line, {_UNICODE}) AS t FROM text_lines)
 
 
 def word_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: count, sum, min, max and mean of Unicode word lengths."""
     return W.word_length_distribution(text_lines(spark, folder, ["line"]))
 
 
@@ -160,6 +168,7 @@ FROM (SELECT unnest(regexp_extract_all(line, {_UNICODE})) AS w FROM text_lines)
 
 
 def short_long_word_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Short (at most 3 characters) and long word counts under both tokenizers."""
     return W.short_long_word_counters(text_lines(spark, folder, ["line"]))
 
 
@@ -174,18 +183,22 @@ GROUP BY tokenizer
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: distinct-word estimate (within about 1%) and exact line count."""
     return W.approx_distinct_words(text_lines(spark, folder, ["line"]))
 
 
 def approx_word_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of word lengths from a quantile sketch."""
     return W.word_length_quantiles(text_lines(spark, folder, ["line"]))
 
 
 def frequent_words_sketch(spark: SparkSession, folder: str) -> DataFrame:
+    """Words with at least 0.1% of all word occurrences, with their counts."""
     return W.frequent_words(text_lines(spark, folder, ["line"]), support=0.001)
 
 
 def total_characters(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: total code points of all lines; no row without lines."""
     return L.total_characters(text_lines(spark, folder, ["line"]))
 
 
@@ -195,6 +208,7 @@ SELECT CAST(sum(length(line)) AS BIGINT) AS total_chars FROM text_lines HAVING c
 
 
 def line_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """(bucket, lines, chars) of line lengths in powers of two."""
     return L.line_length_histogram(text_lines(spark, folder, ["line"]))
 
 
@@ -206,6 +220,7 @@ FROM text_lines GROUP BY 1
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line, places, files) for non-blank line texts found at two or more places."""
     return L.repeated_lines(text_lines(spark, folder))
 
 
@@ -229,6 +244,7 @@ SELECT file_path, line_no, line, CAST(count(*) AS BIGINT) AS copies FROM text_li
 
 
 def file_line_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: lines, blank lines, characters, longest line, first and last line number."""
     return L.file_line_stats(text_lines(spark, folder))
 
 
@@ -244,6 +260,7 @@ GROUP BY file_path
 
 
 def split_words_by_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line a ``chars`` row, then each ASCII token tagged ``short`` or ``words``; counters observed."""
     tagged, _ = L.short_long_metrics(L.split_words_by_length(text_lines(spark, folder)))
     return tagged
 
@@ -269,6 +286,7 @@ def tagged_wordcount(spark: SparkSession, folder: str, output_prefix: str | None
 
 
 def tagged_wordcount_of(lines: DataFrame, output_prefix: str, text: str = "line") -> DataFrame:
+    """Tagged word counts of ``lines``, checkpointed and written as three text outputs."""
     from pyspark.sql import Observation
 
     from quill.operators.sinks import LOG

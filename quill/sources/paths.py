@@ -15,6 +15,7 @@ def to_uri(path: str) -> str:
 
 
 def is_directory(path: str) -> bool:
+    """True when ``path`` names a directory (a table of part files)."""
     from pyarrow import fs as pafs
 
     filesystem, inner = pafs.FileSystem.from_uri(to_uri(path))

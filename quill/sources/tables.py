@@ -24,6 +24,7 @@ MESSAGE_SCHEMA = T.StructType(
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

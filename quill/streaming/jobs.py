@@ -183,6 +183,7 @@ def windowed_word_metrics(
 
 
 def windowed_word_metrics_result(spark: SparkSession, out: str) -> DataFrame:
+    """Merge the metric and word partials into one row per (topic, window)."""
     metrics = read_batches(spark, f"{out}/metrics", WINDOW_METRIC_PARTIAL).groupBy("topic", "window_start").agg(
         F.sum("messages").cast("long").alias("messages"),
         F.sum("blank_messages").cast("long").alias("blank_messages"),
@@ -217,6 +218,7 @@ VOLUME_PARTIAL = T.StructType(
 
 
 def hourly_volume(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Partial (topic, hour) message, byte and empty-payload counts per micro-batch."""
     def body(batch: DataFrame, batch_id: int) -> None:
         volume = batch.groupBy("topic", F.window("publish_time", "1 hour").start.alias("hour_start")).agg(
             F.count(F.lit(1)).alias("messages"),
@@ -229,6 +231,7 @@ def hourly_volume(stream: DataFrame, out: str, checkpoint: str, trigger: dict |
 
 
 def hourly_volume_result(spark: SparkSession, out: str) -> DataFrame:
+    """Sum the hourly partials."""
     return read_batches(spark, f"{out}/partials", VOLUME_PARTIAL).groupBy("topic", "hour_start").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("messages", "payload_bytes", "empty_payloads")]
     )
@@ -272,6 +275,7 @@ def distinct_words_per_hour(
 
 
 def distinct_words_per_hour_result(spark: SparkSession, out: str) -> DataFrame:
+    """Union the sketches of each (topic, hour) and estimate distinct words."""
     parts = read_batches(spark, f"{out}/partials", SKETCH_PARTIAL)
     return parts.groupBy("topic", "hour_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("distinct_estimate"),
@@ -305,6 +309,7 @@ def _checked(batch: DataFrame) -> DataFrame:
 def action_counts_per_minute(
     stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, window: str = "1 minute"
 ) -> StreamingQuery:
+    """Per micro-batch: accepted events and values per (minute, action), users seen, and rejects."""
     def body(batch: DataFrame, batch_id: int) -> None:
         checked = _checked(batch).persist()
         try:
@@ -332,6 +337,7 @@ def action_counts_per_minute(
 
 
 def action_counts_per_minute_result(spark: SparkSession, out: str) -> DataFrame:
+    """Merge the event partials with the distinct users of each (minute, action)."""
     counts = read_batches(spark, f"{out}/partials", ACTION_PARTIAL).groupBy("window_start", "action").agg(
         F.sum("events").cast("long").alias("events"), F.sum("value_sum").alias("value_sum")
     )
@@ -459,6 +465,7 @@ def word_monitor(
 
 
 def word_monitor_result(spark: SparkSession, out: str) -> DataFrame:
+    """Merge the per-micro-batch metrics into the final word-length summary."""
     parts = read_batches(spark, f"{out}/metrics", MONITOR_PARTIAL)
     count = (F.coalesce(F.sum("short_words_count"), F.lit(0)) + F.coalesce(F.sum("long_words_count"), F.lit(0))).cast("long")
     total = F.coalesce(F.sum("length_sum"), F.lit(0)).cast("long")

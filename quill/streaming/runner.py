@@ -44,6 +44,7 @@ def append_to_folder(
 
 
 def batch_folder(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output under ``path``."""
     return f"{path.rstrip('/')}/batch_id={int(batch_id)}"
 
 
