@@ -15,21 +15,31 @@ from quill.sources.paths import is_directory
 from quill.sources.tables import MESSAGE_SCHEMA, subscription_of
 
 
+# Largest input of one micro-batch when no file count is given: a backlog is
+# worked off in bounded micro-batches rather than one batch holding all of it.
+MAX_BYTES_PER_TRIGGER = 8 << 30
+
+
 def message_stream(
     spark: SparkSession,
     folder: str,
     table: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream the message files of ``folder``; with ``table`` only the table ``<table>.parquet``.
 
     A table written by Spark is a directory of part files and is streamed as
     such; a table kept as one Parquet file is streamed from its folder with a
-    file-name filter (a file stream source needs a directory).
+    file-name filter (a file stream source needs a directory). Each micro-batch
+    reads at most ``max_files_per_trigger`` files, or else about
+    ``max_bytes_per_trigger`` bytes.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     if table:
         path = f"{folder.rstrip('/')}/{table}.parquet"
         if is_directory(path):
