@@ -14,7 +14,7 @@ stateful windowed aggregation in append mode instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -124,8 +124,6 @@ def top_words_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
     The rank filter lets Spark cut each window's candidates to ``k`` before the
     final sort (window group limit), so no window is fully sorted.
     """
-    from pyspark.sql import Window
-
     order = Window.partitionBy("window_start").orderBy(F.desc("n"), F.asc("word"))
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("window_start", "rank", "word", "n")
