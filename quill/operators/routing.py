@@ -21,11 +21,24 @@ def category_lookup(categories: Sequence[tuple[str, int]]) -> Column:
 
 
 def assign_partition(
-    df: DataFrame, col: str, categories: Sequence[tuple[str, int]], out: str = "partition"
+    df: DataFrame,
+    col: str,
+    categories: Sequence[tuple[str, int]],
+    out: str = "partition",
+    unlisted: str = "null",
 ) -> DataFrame:
-    """Add ``out`` = position of ``col`` among ``categories``, matched exactly; NULL if unlisted."""
-    pos = F.try_element_at(category_lookup(categories), F.col(col))
-    return df.withColumn(out, F.when(F.col(col).isNotNull(), pos).cast("int"))
+    """Add ``out`` = position of ``col`` among ``categories``, matched exactly.
+
+    An unlisted or NULL value gets NULL (``unlisted="null"``, for a quarantine
+    output) or fails the job (``unlisted="raise"``).
+    """
+    if unlisted not in ("null", "raise"):
+        raise ValueError("unlisted must be 'null' or 'raise'")
+    pos = F.when(F.col(col).isNotNull(), F.try_element_at(category_lookup(categories), F.col(col))).cast("int")
+    if unlisted == "raise":
+        message = F.concat(F.lit("value not in the category list: "), F.coalesce(F.col(col), F.lit("NULL")))
+        pos = F.when(pos.isNull(), F.raise_error(message)).otherwise(pos)
+    return df.withColumn(out, pos)
 
 
 def partition_outputs(
@@ -52,10 +65,12 @@ def route_by_prefix(
     keys: Sequence[str] = ("input_id",),
     prefixes: Sequence[str] = ("A", "B", "C"),
     main: str | None = "main",
+    null_for_unmatched: bool = False,
 ) -> DataFrame:
     """(keys..., output, value): each input once under ``main`` and once more under its tag.
 
-    With ``main=None`` only tagged rows are produced.
+    With ``main=None`` only tagged rows are produced. ``null_for_unmatched`` also
+    emits one extra ``main`` row with a NULL value for every untagged input.
     """
     tag = prefix_tag(value, prefixes)
     tagged = F.struct(tag.alias("output"), F.col(value).alias("value"))
@@ -63,8 +78,12 @@ def route_by_prefix(
         return df.select(*keys, tag.alias("output"), F.col(value).alias("value")).where(
             F.col("output").isNotNull()
         )
-    both = F.array(F.struct(F.lit(main).alias("output"), F.col(value).alias("value")), tagged)
-    return df.select(*keys, F.inline(F.filter(both, lambda s: s["output"].isNotNull())))
+    extra = F.struct(
+        F.when(tag.isNull() & F.lit(null_for_unmatched), F.lit(main)).alias("output"),
+        F.lit(None).cast("string").alias("value"),
+    )
+    rows = F.array(F.struct(F.lit(main).alias("output"), F.col(value).alias("value")), tagged, extra)
+    return df.select(*keys, F.inline(F.filter(rows, lambda s: s["output"].isNotNull())))
 
 
 def with_suffix(df: DataFrame, col: str = "value", suffix: str = ".xxx") -> DataFrame:

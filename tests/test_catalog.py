@@ -114,3 +114,25 @@ def test_route_laws(spark, odd_dir):
     tagged = routed.where("output != 'main'")
     assert tagged.groupBy("input_id").count().where("count > 1").count() == 0
     assert tagged.where(~F.col("value").startswith(F.col("output"))).count() == 0
+
+
+def test_unlisted_category_can_raise(spark):
+    from quill.operators.routing import assign_partition
+
+    # made-up rows for the test
+    df = spark.createDataFrame([("annual",), ("weekly",)], "duration string")
+    cats = [("annual", 0), ("biennial", 1), ("perennial", 2)]
+    assert [r["partition"] for r in assign_partition(df, "duration", cats).collect()] == [0, None]
+    with pytest.raises(Exception, match="weekly"):
+        assign_partition(df, "duration", cats, unlisted="raise").collect()
+
+
+def test_extra_null_rows_for_unmatched_are_opt_in(spark):
+    from quill.operators.routing import route_by_prefix
+
+    # made-up strings for the test
+    df = spark.createDataFrame([(1, "Aaa"), (2, "no match"), (3, None)], "input_id long, value string")
+    plain = route_by_prefix(df).collect()
+    extra = route_by_prefix(df, null_for_unmatched=True).collect()
+    assert len(plain) == 4 and len(extra) == 6
+    assert sorted(r["input_id"] for r in extra if r["output"] == "main" and r["value"] is None) == [2, 3, 3]
