@@ -21,10 +21,16 @@ def _micros(ts: str | Column) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
 
 
-def first_deliveries(df: DataFrame, key: tuple[str, ...] = ("message_id",)) -> DataFrame:
-    """One row per message: the earliest received delivery, ties by smallest data bytes."""
+def first_deliveries(
+    df: DataFrame, key: tuple[str, ...] = ("message_id",), order: tuple[str, ...] = ("received_at", "data")
+) -> DataFrame:
+    """One row per message: the earliest received delivery, ties by smallest data bytes.
+
+    Jobs that do not need the payload select it away first and pass an ``order``
+    without ``data``, so payload bytes never travel through the shuffle.
+    """
     others = [c for c in df.columns if c not in key]
-    chosen = F.min_by(F.struct(*others), F.struct("received_at", "data"))
+    chosen = F.min_by(F.struct(*others), F.struct(*order))
     return df.groupBy(*key).agg(chosen.alias("_m")).select(*key, *[F.col("_m")[c].alias(c) for c in others])
 
 
@@ -57,7 +63,7 @@ def latency_stats(df: DataFrame) -> DataFrame:
     per_message = df.groupBy("topic", "message_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("received_at").alias("first"),
-        F.min_by("publish_time", F.struct("received_at", "data")).alias("publish_time"),
+        F.min_by("publish_time", F.struct("received_at", "publish_time")).alias("publish_time"),
     )
     delay = (_micros("first") - _micros("publish_time")) / F.lit(1e6)
     return per_message.groupBy("topic").agg(
@@ -84,7 +90,10 @@ def late_arrivals(
     earlier buckets of the topic, and is joined back. Both branches read the same
     (topic, bucket) shuffle, and only bucket rows are ordered per topic.
     """
-    firsts = first_deliveries(df.select("message_id", "topic", "publish_time", "received_at", "data"))
+    firsts = first_deliveries(
+        df.select("message_id", "topic", "publish_time", "received_at"),
+        order=("received_at", "publish_time", "topic"),
+    )
     width = int(bucket_seconds * 1_000_000)
     rows = firsts.select(
         "message_id", "topic", "publish_time", "received_at",

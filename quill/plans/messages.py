@@ -69,7 +69,7 @@ FROM text_messages GROUP BY message_id
 
 def message_latency_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic over both tables: messages, deliveries, redeliveries and first-receipt delays."""
-    return M.latency_stats(both_message_tables(spark, folder))
+    return M.latency_stats(both_message_tables(spark, folder).drop("data"))
 
 
 MESSAGE_LATENCY_STATS_SQL = """
@@ -103,7 +103,11 @@ FROM p WHERE pmax - epoch_us(publish_time) > 60000000
 
 def topic_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = 5) -> DataFrame:
     """Per topic, sessions of messages separated by more than ``gap_minutes`` of publish time."""
-    firsts = M.first_deliveries(both_message_tables(spark, folder), key=("topic", "message_id"))
+    firsts = M.first_deliveries(
+        both_message_tables(spark, folder).select("topic", "message_id", "publish_time", "received_at"),
+        key=("topic", "message_id"),
+        order=("received_at", "publish_time"),
+    )
     sessions = M.gap_sessions(firsts, key="topic", ts="publish_time", gap_seconds=gap_minutes * 60)
     return sessions.select("topic", "session_start", "session_end", F.col("n").alias("messages"))
 
