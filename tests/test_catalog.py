@@ -136,3 +136,14 @@ def test_extra_null_rows_for_unmatched_are_opt_in(spark):
     extra = route_by_prefix(df, null_for_unmatched=True).collect()
     assert len(plain) == 4 and len(extra) == 6
     assert sorted(r["input_id"] for r in extra if r["output"] == "main" and r["value"] is None) == [2, 3, 3]
+
+
+def test_partitions_are_disjoint_and_complete(spark, odd_dir):
+    outputs = P.plant_outputs(spark, odd_dir)
+    total = duck(odd_dir, "SELECT count(*) FROM plants")[1][0][0]
+    sizes = {name: df.count() for name, df in outputs.items()}
+    assert sum(sizes.values()) == total
+    assert sizes["quarantine"] > 0 and all(sizes[c] > 0 for c in ("annual", "biennial", "perennial"))
+    for name, df in outputs.items():
+        if name != "quarantine":
+            assert df.where(F.col("duration") != name).count() == 0

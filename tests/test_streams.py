@@ -129,3 +129,23 @@ def test_tables_written_as_directories_stream_too(spark, sf001, tmp_path):
     from_file = P.windowed_word_counts(spark, sf001)
     assert from_dir.count() == from_file.count() > 0
     assert P.read_subscription_backlog(spark, folder).count() == P.read_subscription_backlog(spark, sf001).count()
+
+
+def test_metrics_do_not_depend_on_micro_batches(spark, sf001, tmp_path):
+    from quill.streaming import jobs as J
+    from quill.streaming.sources import message_stream
+
+    table = spark.read.parquet(f"{sf001}/text_messages.parquet")
+    bounds = table.selectExpr("percentile_approx(unix_micros(received_at), array(0.33, 0.66)) q").first()["q"]
+    part = F.when(F.unix_micros("received_at") <= bounds[0], 0).when(F.unix_micros("received_at") <= bounds[1], 1).otherwise(2)
+    staged = tmp_path / "in"
+    for i in range(3):
+        table.where(part == i).coalesce(1).write.parquet(str(staged / f"part-{i:03d}"))
+
+    def monitor(stream, name):
+        J.word_monitor(stream.dropDuplicates(["message_id"]), str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), log_words=False)
+        return J.word_monitor_result(spark, str(tmp_path / name)).first().asDict()
+
+    many = monitor(message_stream(spark, str(staged) + "/*", max_files_per_trigger=1), "many")
+    one = monitor(message_stream(spark, sf001, "text_messages"), "one")
+    assert many == one and many["length_count"] > 0
