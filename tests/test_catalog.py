@@ -147,3 +147,13 @@ def test_partitions_are_disjoint_and_complete(spark, odd_dir):
     for name, df in outputs.items():
         if name != "quarantine":
             assert df.where(F.col("duration") != name).count() == 0
+
+
+def test_decimal_ids_of_any_script(spark):
+    from quill.operators.records import decimal_id_value
+
+    # made-up ids for the test: mathematical and full-width digits, Arabic-Indic, padding
+    ids = ["\U0001D7CF\U0001D7D0", "１２", " -٣ ", "+", "12a", "\xa07　", "", "99999999999999999999"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = [r["n"] for r in df.select(decimal_id_value("id").alias("n")).collect()]
+    assert got == [12, 12, -3, None, None, 7, None, None]
