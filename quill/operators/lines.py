@@ -3,7 +3,7 @@ per-file statistics and the tagged short/long word count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quill.functions.text import (
@@ -122,8 +122,6 @@ def short_long_metrics(tagged: DataFrame) -> tuple[DataFrame, object]:
 
     The counters are filled by the first action on the returned frame.
     """
-    from pyspark.sql import Observation
-
     obs = Observation("short_long_words")
     observed = tagged.observe(
         obs,

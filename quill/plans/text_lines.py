@@ -7,14 +7,14 @@ sits next to the job as ``<NAME>_SQL`` and the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions.text import ASCII_WORD
 from quill.operators import lines as L
 from quill.operators import words as W
 from quill.operators.common import spread
-from quill.operators.sinks import write_text_outputs
+from quill.operators.sinks import LOG, write_text_outputs
 from quill.session import work_dir
 from quill.sources.tables import read_table
 
@@ -287,10 +287,6 @@ def tagged_wordcount(spark: SparkSession, folder: str, output_prefix: str | None
 
 def tagged_wordcount_of(lines: DataFrame, output_prefix: str, text: str = "line") -> DataFrame:
     """Tagged word counts of ``lines``, checkpointed and written as three text outputs."""
-    from pyspark.sql import Observation
-
-    from quill.operators.sinks import LOG
-
     obs = Observation("tagged_word_count")
     counts = L.tagged_word_count(lines, text).observe(
         obs,
