@@ -77,6 +77,24 @@ def latency_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_gaps(df: DataFrame) -> DataFrame:
+    """Per topic: messages delivered more than once and the seconds between their first and
+    last receipt (largest and mean), to size how long a stream must remember message ids."""
+    per_message = df.groupBy("topic", "message_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        ((_micros(F.max("received_at")) - _micros(F.min("received_at"))) / F.lit(1e6)).alias("gap"),
+    )
+    return (
+        per_message.where(F.col("deliveries") > 1)
+        .groupBy("topic")
+        .agg(
+            F.count(F.lit(1)).alias("redelivered_messages"),
+            F.max("gap").alias("max_gap_seconds"),
+            F.avg("gap").alias("mean_gap_seconds"),
+        )
+    )
+
+
 def late_arrivals(
     df: DataFrame, max_lag_seconds: float = 60.0, bucket_seconds: int = 60
 ) -> DataFrame:

@@ -84,6 +84,20 @@ FROM m GROUP BY topic
 """
 
 
+def redelivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic over both tables: redelivered messages and their first-to-last receipt gaps."""
+    return M.redelivery_gaps(both_message_tables(spark, folder).drop("data"))
+
+
+REDELIVERY_GAPS_SQL = """
+SELECT topic, CAST(count(*) AS BIGINT) AS redelivered_messages, max(gap) AS max_gap_seconds, avg(gap) AS mean_gap_seconds
+FROM (SELECT topic, message_id, (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS gap
+      FROM (SELECT * FROM text_messages UNION ALL SELECT * FROM json_messages)
+      GROUP BY topic, message_id HAVING count(*) > 1)
+GROUP BY topic
+"""
+
+
 def late_arrivals(spark: SparkSession, folder: str, max_lag_seconds: float = 60.0) -> DataFrame:
     """Text messages received after a same-topic message published more than a minute later."""
     return M.late_arrivals(text_messages(spark, folder), max_lag_seconds)

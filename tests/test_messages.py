@@ -16,6 +16,7 @@ EXACT = [
     (P.message_latency_stats, P.MESSAGE_LATENCY_STATS_SQL),
     (P.late_arrivals, P.LATE_ARRIVALS_SQL),
     (P.topic_activity_sessions, P.TOPIC_ACTIVITY_SESSIONS_SQL),
+    (P.redelivery_gaps, P.REDELIVERY_GAPS_SQL),
 ]
 
 
