@@ -163,3 +163,78 @@ def stream_word_monitor(spark: SparkSession, folder: str) -> DataFrame:
     J.word_monitor(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
     return J.word_monitor_result(spark, base)
 
+
+
+# DuckDB statements of the stream results, over the tables read whole (each
+# message id once, its earliest delivery).
+
+_UNICODE_SQL = r"'[\p{L}\p{N}_'']+'"
+_BLANK_SQL = r"'^[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]*$'"
+_DECODED_TEXT = f"(SELECT *, decode(data) AS text FROM {_UNIQUE_TEXT} WHERE try(decode(data)) IS NOT NULL)"
+
+READ_TOPIC_FROM_START_SQL = f"""
+SELECT message_id, publish_time, data FROM {_UNIQUE_TEXT}
+WHERE topic = 'projects/proj-alpha-17/topics/text-feed' AND publish_time >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""
+
+HOURLY_MESSAGE_VOLUME_SQL = """
+SELECT topic, to_timestamp(floor(epoch_us(publish_time) / 3600000000) * 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS messages, CAST(sum(octet_length(data)) AS BIGINT) AS payload_bytes,
+       CAST(count(*) FILTER (WHERE octet_length(data) = 0) AS BIGINT) AS empty_payloads
+FROM (SELECT topic, message_id, arg_min(publish_time, (received_at, data)) AS publish_time,
+             arg_min(data, (received_at, data)) AS data
+      FROM (SELECT * FROM text_messages UNION ALL SELECT * FROM json_messages) GROUP BY topic, message_id)
+GROUP BY 1, 2
+"""
+
+SLIDING_WINDOW_WORD_COUNTS_SQL = f"""
+SELECT to_timestamp((w - k) * 15) AS window_start, to_timestamp((w - k) * 15 + 60) AS window_end, word,
+       CAST(count(*) AS BIGINT) AS n
+FROM (SELECT floor(epoch_us(publish_time) / 15000000) AS w, unnest(regexp_extract_all(text, {_UNICODE_SQL})) AS word
+      FROM {_DECODED_TEXT}), (SELECT unnest([0, 1, 2, 3]) AS k)
+GROUP BY ALL
+"""
+
+WINDOWED_TOP_WORDS_SQL = f"""
+SELECT window_start, CAST(rank AS INTEGER) AS rank, word, n FROM (
+  SELECT window_start, word, n, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, word) AS rank
+  FROM (SELECT to_timestamp(floor(epoch_us(publish_time) / 15000000) * 15) AS window_start, word, CAST(count(*) AS BIGINT) AS n
+        FROM (SELECT publish_time, unnest(regexp_extract_all(text, {_UNICODE_SQL})) AS word FROM {_DECODED_TEXT})
+        GROUP BY ALL))
+WHERE rank <= 3
+"""
+
+RUNNING_WORD_TOTALS_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS n, max(publish_time) AS last_publish_time
+FROM (SELECT publish_time, unnest(regexp_extract_all(text, {_UNICODE_SQL})) AS word FROM {_DECODED_TEXT})
+GROUP BY word
+"""
+
+WINDOWED_WORD_METRICS_SQL = f"""
+WITH m AS (SELECT topic, to_timestamp(floor(epoch_us(publish_time) / 15000000) * 15) AS window_start, text,
+                  regexp_extract_all(text, {_UNICODE_SQL}) AS t FROM {_DECODED_TEXT}),
+     a AS (SELECT topic, window_start, CAST(count(*) AS BIGINT) AS messages,
+                  CAST(count(*) FILTER (WHERE regexp_matches(text, {_BLANK_SQL})) AS BIGINT) AS blank_messages,
+                  CAST(sum(len(t)) AS BIGINT) AS words,
+                  CAST(sum(list_sum(list_transform(t, lambda x: length(x)))) AS BIGINT) AS word_lengths,
+                  CAST(max(list_max(list_transform(t, lambda x: length(x)))) AS BIGINT) AS max_length
+           FROM m GROUP BY 1, 2),
+     d AS (SELECT topic, window_start, CAST(count(DISTINCT w) AS BIGINT) AS distinct_words
+           FROM (SELECT topic, window_start, unnest(t) AS w FROM m) GROUP BY 1, 2)
+SELECT a.topic, a.window_start, messages, blank_messages, words, coalesce(distinct_words, 0) AS distinct_words,
+       coalesce(word_lengths, 0) AS word_lengths, max_length
+FROM a LEFT JOIN d ON a.topic = d.topic AND a.window_start = d.window_start
+"""
+
+STREAM_WORD_MONITOR_SQL = f"""
+WITH m AS (SELECT text, regexp_matches(text, {_BLANK_SQL}) AS blank FROM {_DECODED_TEXT}),
+     w AS (SELECT length(unnest(regexp_extract_all(text, {_UNICODE_SQL}))) AS len FROM m WHERE NOT blank)
+SELECT CAST((SELECT count(*) FILTER (WHERE len <= 3) FROM w) AS BIGINT) AS short_words_count,
+       CAST((SELECT count(*) FILTER (WHERE len > 3) FROM w) AS BIGINT) AS long_words_count,
+       CAST((SELECT count(*) FROM w) AS BIGINT) AS length_count,
+       CAST((SELECT coalesce(sum(len), 0) FROM w) AS BIGINT) AS length_sum,
+       CAST((SELECT min(len) FROM w) AS BIGINT) AS length_min,
+       CAST((SELECT max(len) FROM w) AS BIGINT) AS length_max,
+       (SELECT sum(len) / count(*) FROM w) AS length_mean,
+       CAST((SELECT count(*) FILTER (WHERE blank) FROM m) AS BIGINT) AS empty_messages
+"""

@@ -176,3 +176,21 @@ def test_route_blank_messages(spark, odd_dir):
     assert empties and all(r["position"] is None for r in empties)
     words = [r for r in rows if r["output"] == "words"]
     assert words and min(r["position"] for r in words) == 1
+
+
+def test_route_blank_messages_match_python(spark, odd_dir):
+    import regex
+
+    ws = "".join(chr(c) for c in [*range(9, 14), *range(0x1C, 0x20), 0x85, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+    want = Counter()
+    for m, _, _, _, data in _first_deliveries(odd_dir, "text_messages"):
+        text = _valid_utf8(data)
+        if text is None:
+            continue
+        if text.strip(ws) == "":
+            want[(m, "empty", None, text)] += 1
+        else:
+            for i, w in enumerate(regex.findall(r"[\p{L}\p{N}_']+", text), 1):
+                want[(m, "words", i, w)] += 1
+    got = Counter(tuple(r) for r in P.route_blank_messages(spark, odd_dir).collect())
+    assert got == want

@@ -16,6 +16,13 @@ EXACT = [
     (P.read_subscription_backlog, P.READ_SUBSCRIPTION_BACKLOG_SQL),
     (P.assign_message_windows, P.ASSIGN_MESSAGE_WINDOWS_SQL),
     (P.windowed_word_counts, P.WINDOWED_WORD_COUNTS_SQL),
+    (P.read_topic_from_start, P.READ_TOPIC_FROM_START_SQL),
+    (P.hourly_message_volume, P.HOURLY_MESSAGE_VOLUME_SQL),
+    (P.sliding_window_word_counts, P.SLIDING_WINDOW_WORD_COUNTS_SQL),
+    (P.windowed_top_words, P.WINDOWED_TOP_WORDS_SQL),
+    (P.running_word_totals, P.RUNNING_WORD_TOTALS_SQL),
+    (P.windowed_word_metrics, P.WINDOWED_WORD_METRICS_SQL),
+    (P.stream_word_monitor, P.STREAM_WORD_MONITOR_SQL),
 ]
 
 

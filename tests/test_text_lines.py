@@ -82,3 +82,17 @@ def test_frequent_words_bounds(spark, sf001):
     for word, est in got.items():
         assert exact[word] >= 0.0005 * total
         assert abs(est - exact[word]) <= 0.0005 * total
+
+
+def test_casefold_counts_match_python(spark, sf001):
+    import regex
+    from collections import Counter, defaultdict
+
+    _, lines = duck(sf001, "SELECT line FROM text_lines")
+    counts, spellings = Counter(), defaultdict(set)
+    for (line,) in lines:
+        for w in regex.findall(r"[\p{L}\p{N}_']+", line):
+            counts[w.lower()] += 1
+            spellings[w.lower()].add(w)
+    got = {r["word"]: (r["n"], r["spellings"]) for r in P.casefold_word_counts(spark, sf001).collect()}
+    assert got == {w: (n, len(spellings[w])) for w, n in counts.items()}
