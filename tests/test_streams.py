@@ -114,9 +114,15 @@ def test_approx_distinct_per_hour(spark, sf001):
 def test_json_stream_jobs_match_batch(spark, sf001):
     from quill.plans import messages as M
 
+    from tests.oracle import _norm
+
     table = P.stream_json_to_table(spark, sf001)
     batch = M.parse_json_payloads(spark, sf001)
-    assert table.count() == batch.count() > 0
+    cols = table.columns
+    assert Counter(_norm(tuple(r)) for r in table.collect()) == Counter(
+        _norm(tuple(r)) for r in batch.select(cols).collect()
+    )
+    assert table.count() > 0
     per_minute = P.json_action_counts_per_minute(spark, sf001)
     assert per_minute.agg(F.sum("events")).first()[0] == batch.count()
 
