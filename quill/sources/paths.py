@@ -1,22 +1,34 @@
-"""File system paths as URIs, for the few checks done outside Spark's readers."""
+"""File system access for the few checks done outside Spark's readers."""
 
 from __future__ import annotations
 
 import os
 
 
-def to_uri(path: str) -> str:
-    """``scheme://...`` paths unchanged; ``file:/x`` and plain local paths as ``file:///x``."""
-    if "://" in path:
-        return path
+def local_path(path: str) -> str | None:
+    """The local path of ``path`` (plain or ``file:``), or None for other schemes."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
     if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "file://" + os.path.abspath(path)
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return os.path.abspath(path)
+
+
+def open_filesystem(path: str):
+    """(pyarrow file system, path inside it) for a local path or a ``scheme://`` URI."""
+    from pyarrow import fs as pafs
+
+    local = local_path(path)
+    if local is not None:
+        return pafs.LocalFileSystem(), local
+    return pafs.FileSystem.from_uri(path)
 
 
 def is_directory(path: str) -> bool:
     """True when ``path`` names a directory (a table of part files)."""
     from pyarrow import fs as pafs
 
-    filesystem, inner = pafs.FileSystem.from_uri(to_uri(path))
+    filesystem, inner = open_filesystem(path)
     return filesystem.get_file_info(inner).type == pafs.FileType.Directory
