@@ -14,8 +14,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     inputs already split into many scan tasks and are returned unchanged, so no
     shuffle is added where the scan is parallel.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= max(2, target // 2):
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's layout
+        return df
+    if partitions >= max(2, target // 2):
         return df
     return df.repartition(target)
 
