@@ -157,3 +157,39 @@ def test_decimal_ids_of_any_script(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     got = [r["n"] for r in df.select(decimal_id_value("id").alias("n")).collect()]
     assert got == [12, 12, -3, None, None, 7, None, None]
+
+
+def test_small_fixtures(spark):
+    from quill.operators import records as R
+    from quill.operators import routing as RT
+
+    # Made-up catalogue rows for the test.
+    plants = spark.createDataFrame(
+        [(1, "\U0001F353", "Strawberry", "perennial"), (2, "\U0001F955", "Carrot", "biennial"),
+         (3, "\U0001F346", "Eggplant", "perennial"), (4, "\U0001F345", "Tomato", "annual"),
+         (5, "\U0001F954", "Potato", "perennial")],
+        "plant_id long, icon string, name string, duration string",
+    )
+    cats = [("annual", 0), ("biennial", 1), ("perennial", 2)]
+    parted = {r["name"]: r["partition"] for r in RT.assign_partition(plants, "duration", cats).collect()}
+    assert parted == {"Strawberry": 2, "Carrot": 1, "Eggplant": 2, "Tomato": 0, "Potato": 2}
+    groups = {r["duration"]: r["n"] for r in R.group_by_key(plants, ["duration"], ["plant_id"]).collect()}
+    assert groups == {"annual": 1, "biennial": 1, "perennial": 3}
+
+    strings = spark.createDataFrame(
+        [(i, v) for i, v in enumerate(["Aaa", "Bbb", "Ccc", "no match", "Abcc"])], "input_id long, value string"
+    )
+    routed = RT.with_suffix(RT.route_by_prefix(strings, main=None), "value", ".xxx").collect()
+    assert sorted((r["output"], r["value"]) for r in routed) == [
+        ("A", "Aaa.xxx"), ("A", "Abcc.xxx"), ("B", "Bbb.xxx"), ("C", "Ccc.xxx")
+    ]
+    assert RT.route_by_prefix(strings).where("output = 'main'").count() == 5
+
+    ids = spark.createDataFrame([(x,) for x in ["1", "2", "3", "4", "5", "03", "x"]], "record_id string")
+    people, bad = R.build_person_records(ids)
+    three = people.where("kind = 'kind3'").first()
+    assert (three["fullName"], three["age"], three["gender"], tuple(three["phoneNumber"]), list(three["children"])) == (
+        "fullName3", 30, "male", (300, 300000), ["child31", "child32", "child33"]
+    )
+    assert people.where("kind = 'kind03'").first()["age"] == 30
+    assert [tuple(r) for r in bad.collect()] == [("x", "not_numeric")]

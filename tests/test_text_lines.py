@@ -96,3 +96,24 @@ def test_casefold_counts_match_python(spark, sf001):
             spellings[w.lower()].add(w)
     got = {r["word"]: (r["n"], r["spellings"]) for r in P.casefold_word_counts(spark, sf001).collect()}
     assert got == {w: (n, len(spellings[w])) for w, n in counts.items()}
+
+
+def test_five_line_fixture(spark):
+    from quill.operators import lines as L
+    from quill.operators import words as Wd
+
+    # Made-up lines covering case, apostrophes, blanks, accents, digits and an emoji.
+    lines = ["The king, the king's fool", "", " \t ", "café_2 isn't 42", "the fool ' \U0001F353"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    tagged = {(r["output"], r["word"]): r["n"] for r in L.tagged_word_count(df).collect()}
+    assert tagged == {
+        ("short-words", "The"): 1, ("short-words", "the"): 2, ("short-words", "caf"): 1, ("short-words", "'"): 1,
+        ("words", "king"): 1, ("words", "king's"): 1, ("words", "fool"): 2, ("words", "isn't"): 1,
+        ("chars", None): 55,
+    }
+    metrics = Wd.word_metrics(df).first()
+    assert (metrics["words"], metrics["word_lengths"], metrics["empty_lines"]) == (11, 41, 2)
+    dist = Wd.word_length_distribution(df).first()
+    assert (dist["count"], dist["sum"], dist["min"], dist["max"]) == (11, 41, 1, 6)
+    counters = {r["tokenizer"]: (r["short_words_count"], r["long_words_count"]) for r in Wd.short_long_word_counters(df).collect()}
+    assert counters == {"ascii": (5, 5), "unicode": (5, 6)}
