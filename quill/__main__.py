@@ -4,12 +4,15 @@
     spark-submit --py-files quill.zip -m quill messages.late_arrivals /data/tables /data/out/late
 
 The job is ``<module>.<function>`` of ``quill.plans`` taking ``(spark, folder)``.
+File jobs (``files.*``) read every file under the folder, or the ``--paths`` given,
+and report paths relative to the folder.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import os
 
 from quill.session import build_session
 
@@ -20,13 +23,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding <table>.parquet")
     parser.add_argument("output", help="where to write the result (Parquet)")
     parser.add_argument("--mode", default="errorifexists", help="write mode (overwrite, append, ...)")
+    parser.add_argument("--paths", nargs="*", help="files for files.* jobs (default: all under folder)")
     args = parser.parse_args(argv)
 
     module_name, _, function_name = args.job.rpartition(".")
     module = importlib.import_module(f"quill.plans.{module_name}")
     job = getattr(module, function_name)
     spark = build_session(app_name=f"quill {args.job}")
-    job(spark, args.folder).write.mode(args.mode).parquet(args.output)
+    if module_name == "files":
+        paths = args.paths or [
+            os.path.join(top, name) for top, _, names in os.walk(args.folder) for name in sorted(names)
+        ]
+        result = job(spark, paths, root=args.folder)
+    else:
+        result = job(spark, args.folder)
+    result.write.mode(args.mode).parquet(args.output)
 
 
 if __name__ == "__main__":
