@@ -99,9 +99,12 @@ GROUP BY ALL
 
 
 def sliding_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """(window_start, window_end, word, n) over 60-second windows sliding by 15 seconds."""
-    base = _word_counts_run(spark, folder, "60 seconds", "15 seconds")
-    return J.windowed_word_counts_result(spark, base, by_topic=False)
+    """(window_start, window_end, word, n) over 60-second windows sliding by 15 seconds.
+
+    The stream writes 15-second tumbling partials; each sliding window sums four of them.
+    """
+    tumbling = J.windowed_word_counts_result(spark, _word_counts_run(spark, folder), by_topic=False)
+    return J.sliding_from_tumbling(tumbling, 60, 15)
 
 
 def windowed_top_words(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:

@@ -118,6 +118,31 @@ def windowed_word_counts_result(spark: SparkSession, out: str, by_topic: bool =
     return parts.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
 
 
+def sliding_from_tumbling(counts: DataFrame, length_seconds: int = 60, slide_seconds: int = 15) -> DataFrame:
+    """(window_start, window_end, word, n) of windows ``length`` long starting every ``slide``,
+    from counts over tumbling windows ``slide`` wide.
+
+    A sliding window is the union of ``length / slide`` consecutive tumbling
+    windows, so each tumbling count adds to the sliding windows that start at its
+    own start and at the ``length / slide - 1`` slides before it. Partials stay
+    tumbling (one row per word and slide) and are expanded only when merged.
+    """
+    if length_seconds % slide_seconds:
+        raise ValueError("the window length must be a multiple of the slide")
+    start = F.unix_micros("window_start")
+    slide = slide_seconds * 1_000_000
+    starts = F.array(*[start - F.lit(k * slide) for k in range(length_seconds // slide_seconds)])
+    shifted = counts.select(F.explode(starts).alias("_start"), "word", "n")
+    return shifted.groupBy(F.timestamp_micros("_start").alias("window_start"), "word").agg(
+        F.sum("n").cast("long").alias("n")
+    ).select(
+        "window_start",
+        (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_end"),
+        "word",
+        "n",
+    )
+
+
 def top_words_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
     """(window_start, rank, word, n): the ``k`` most frequent words of each window.
 
