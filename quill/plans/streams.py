@@ -4,7 +4,8 @@ Each job reads ``text_messages.parquet`` or ``json_messages.parquet`` of the
 folder as a file stream, runs until the available input is processed
 (``availableNow``), and returns its output read back as a batch DataFrame.
 Outputs and checkpoints go to a fresh folder under the session's checkpoint
-folder. With a processing-time trigger the same jobs run continuously.
+folder. The ``quill.streaming.jobs`` functions behind them take a trigger; with
+``{"processingTime": "10 seconds"}`` they run continuously instead.
 """
 
 from __future__ import annotations
