@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +28,8 @@ def block_count(docs: DataFrame, text: str = "text", size: int = BLOCK_BYTES) ->
     return max(1, math.ceil(((row[0] or 0) + 64 * row[1]) / size))
 
 
-def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """``docs`` as columns c0, c1, ... plus ``id``, ``body`` (bytes) and ``block``.
+def in_blocks(docs: DataFrame, blocks: int = 1, **more: Column) -> DataFrame:
+    """``docs`` as columns c0, c1, ... plus ``id``, ``body`` (bytes), ``block`` and ``more``.
 
     Positions replace the names, so extra columns can't clash with the ones added
     here. The block depends on the row's id and text alone: a task that is run
@@ -40,8 +40,10 @@ def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
         *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)],
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(int(LAST_ID))).alias("id"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("body"),
-        F.col("text").isNull().alias("no_text"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
+        *[value.alias(name) for name, value in more.items()],
+        (F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) if blocks > 1 else F.lit(0))
+        .cast("int")
+        .alias("block"),
     )
 
 

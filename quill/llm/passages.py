@@ -40,8 +40,8 @@ def word_windows(size: int = WORD_WINDOW) -> Windows:
         marks, found = automaton.marks, []
         for words, doc in zip(runs, ids.tolist()):
             hit = [False] * (len(words) - size + 1)
-            for i, state, length in automaton.matches(words, size):
-                if length == size and marks[state] < doc:
+            for i, state, _ in automaton.matches(words, size, least=size):
+                if marks[state] < doc:
                     hit[i - size + 1] = True
             found += hit
         return np.array(found, bool)

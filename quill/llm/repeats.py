@@ -298,10 +298,8 @@ def without_repeats(
 
     Adds ``n_units``, ``n_removed`` and ``n_spans``; all other columns stay.
     """
-    docs = docs.select("*")
     blocks = B.block_count(docs, size=block_bytes)
     blocked = B.in_blocks(docs, blocks)
-    slim = blocked.select("id", "body", "block")
     added = "text binary, n_units bigint, n_removed bigint, n_spans bigint"
     rest, schema = B.outer_schema(docs, added)
 
@@ -339,6 +337,6 @@ def without_repeats(
             }
         )
 
-    found = later_spans(slim, blocks, rule, hot)
+    found = later_spans(blocked, blocks, rule, hot)  # one shuffle of the texts serves all passes
     both = blocked.groupBy("block").cogroup(found.groupBy("block"))
     return B.named(both.applyInArrow(cut, schema), rest, ["text", "n_units", "n_removed", "n_spans"])

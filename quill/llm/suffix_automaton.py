@@ -60,19 +60,19 @@ class SuffixAutomaton:
             self.marks[last] = mark if old is None else join(old, mark)
         return last
 
-    def spread_marks(self, join=min) -> None:
-        """Give each state the marks of all longer runs that end with its own."""
+    def spread_marks(self, join=min, least: int = 1) -> None:
+        """Give each state of ``least`` words or more the marks of longer runs ending with it."""
         for state in sorted(range(1, len(self)), key=self.length.__getitem__, reverse=True):
             up = self.link[state]
-            if up > 0:
+            if self.length[up] >= least:
                 old = self.marks[up]
                 self.marks[up] = self.marks[state] if old is None else join(old, self.marks[state])
 
-    def matches(self, words: Sequence, longest: int):
-        """Matching statistics: yields (position, state, length) per matched word.
+    def matches(self, words: Sequence, longest: int, least: int = 1):
+        """Matching statistics: yields (position, state, length) of ``least`` words or more.
 
         ``length`` is that of the longest run ending at the word that some sequence
-        contains, cut at ``longest``; words no sequence contains are passed over.
+        contains, cut at ``longest``.
         """
         step, link, lengths = self.step, self.link, self.length
         state = length = 0
@@ -90,4 +90,5 @@ class SuffixAutomaton:
                 while lengths[link[state]] >= longest:
                     state = link[state]
                 length = longest
-            yield i, state, length
+            if length >= least:
+                yield i, state, length
