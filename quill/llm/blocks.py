@@ -39,7 +39,7 @@ def in_blocks(docs: DataFrame, blocks: int = 1, **more: Column) -> DataFrame:
     return docs.select(
         *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(rest)],
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(int(LAST_ID))).alias("id"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("body"),
+        F.col("text").cast("binary").alias("body"),
         *[value.alias(name) for name, value in more.items()],
         (F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) if blocks > 1 else F.lit(0))
         .cast("int")

@@ -32,7 +32,7 @@ class _Tokens:
 
     def __init__(self, docs: pa.Table) -> None:
         self.docs = B.ordered(docs)
-        words = [body.lower().split() for body in self.docs.column("body").to_pylist()]
+        words = [(body or b"").lower().split() for body in self.docs.column("body").to_pylist()]
         self.sizes = np.array([len(w) + 1 for w in words])
         self.ends = np.cumsum(self.sizes)
         word = np.empty(self.ends[-1], np.uint64)

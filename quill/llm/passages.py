@@ -98,7 +98,7 @@ def remove_repeated_words(docs: DataFrame, size: int = WORD_WINDOW, **options) -
     the kept words (runs of anything but ASCII white space) joined by one space, as
     bytes, with ``n_units`` words before, ``n_removed`` and ``n_spans``. Documents
     are ordered by doc_id, a missing one last; rows that share a doc_id never remove
-    words from each other. A missing text counts as empty.
+    words from each other. A missing text stays missing and counts as empty.
     """
     return without_repeats(docs, word_windows(size), **options)
 
@@ -113,6 +113,20 @@ def remove_repeated_bytes(docs: DataFrame, size: int = BYTE_WINDOW, **options) -
     return without_repeats(docs, byte_windows(size), **options)
 
 
+def cut_repeated_text(docs: DataFrame, size: int = BYTE_WINDOW) -> DataFrame:
+    """``docs`` with the strings cut out that :func:`remove_repeated_bytes` finds.
+
+    ``text`` stays a string: characters that a cut leaves half of go with it. Texts
+    without a repeated string stay as they are.
+    """
+    names = ["doc_id" if c == "doc_id" else "text" if c == "text" else f"x{i}" for i, c in enumerate(docs.columns)]
+    cut = remove_repeated_bytes(docs.toDF(*names), size)
+    text = F.col("text").cast("string")
+    whole = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(text))
+    return cut.select(*names).toDF(*docs.columns)
+
+
 def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words, words removed and the digest of what is left."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
@@ -120,7 +134,7 @@ def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         F.col("n_units").alias("n_words"),
         "n_removed",
-        F.sha2("text", 256).alias("kept_sha256"),
+        F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256"),
         "n_spans",
     )
 
@@ -133,5 +147,5 @@ def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n_units").alias("n_bytes"),
         "n_removed",
         "n_spans",
-        F.sha2("text", 256).alias("kept_sha256"),
+        F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256"),
     )

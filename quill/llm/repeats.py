@@ -105,7 +105,7 @@ class _Block:
     def __init__(self, docs: pa.Table, rule: Windows) -> None:
         docs = B.ordered(docs)
         self.ids = docs.column("id").to_numpy()
-        self.bodies = docs.column("body").to_pylist()
+        self.bodies = [body or b"" for body in docs.column("body").to_pylist()]
         found = []
         for i, body in enumerate(self.bodies):
             runs = _anchored_runs(rule.hashes(rule.units(body)), rule)
@@ -312,10 +312,10 @@ def without_repeats(
         at = np.searchsorted(spans[:, 0], np.arange(len(bodies) + 1)).tolist()
         out = []
         for i, body in enumerate(bodies):
-            units = rule.units(body)
+            units = rule.units(body or b"")
             n = len(units)
             if at[i] == at[i + 1]:
-                out.append((rule.text(units, 0, n), n, 0, 0))
+                out.append((None if body is None else rule.text(units, 0, n), n, 0, 0))
                 continue
             own = spans[at[i] : at[i + 1]]
             edge = np.zeros(n + 1, np.int64)

@@ -59,7 +59,7 @@ def test_removes_what_direct_counting_removes(spark, by_words, size, hot, block_
     want = brute_force(rows, size, by_words)
     assert len(got) == len(rows)
     for row in got:
-        assert (row.n_units, row.n_removed, row.n_spans, bytes(row.text)) == want[row.doc_id]
+        assert (row.n_units, row.n_removed, row.n_spans, bytes(row.text or b"")) == want[row.doc_id]
     assert {r.lang for r in got} == {r[2] for r in rows}
 
 
@@ -82,6 +82,14 @@ def test_clashing_names_missing_ids_and_no_rows(spark):
         assert remove(docs.limit(0)).count() == 0
 
 
+def test_cut_text_stays_valid(spark):
+    shared = "".join(chr(0xE0 + i) for i in range(80))  # 160 bytes
+    rows = [(1, f"first {shared} a", "x"), (2, f"b {shared} second\ufffd", "y"), (3, None, "z"), (4, "own\ufffd", "z")]
+    got = passages.cut_repeated_text(spark.createDataFrame(rows, "doc_id int, text string, n_spans string"))
+    assert got.columns == ["doc_id", "text", "n_spans"]
+    assert sorted(got.collect(), key=lambda r: r.doc_id) == [rows[0], (2, "bsecond", "y"), *rows[2:]]
+
+
 def test_suffix_array_orders_suffixes():
     rng = random.Random(3)
     for _ in range(300):
