@@ -2,34 +2,67 @@
 
 from __future__ import annotations
 
-import numpy as np
+import os
+import re
+from array import array
+from itertools import islice
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000  # about 250 bytes each
+TEXTS_AT_ONCE = 100
+
+# Words of lower-case Latin-1 letters, digits and ASCII signs but the apostrophe need no
+# normalising, and split into runs of letters, single digits and runs of signs.
+_PLAIN = re.compile(r"[!-&(-@\[-~ß-öø-ÿ]+")
+_RUNS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class WordEncoder:
-    """Ids of whole texts from a tokenizer whose tokens never cross white space.
+    """Ids of whole texts from a byte-level, lower-casing tokenizer that drops white space.
 
-    Such a tokenizer encodes a text as it encodes its words one after the other, and
+    It encodes a text as it encodes its words one after the other, and
     words repeat far more often than texts do. The cache starts anew when full.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+        self.letters = byte_letters()
 
     def ids(self, bodies: list[bytes]):
-        """For each UTF-8 text its ids, as little-endian 32-bit bytes."""
-        for body in bodies:
-            words = body.split()
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                texts = [w.decode("utf-8", "replace") for w in new]
-                for word, code in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-                    self.known[word] = np.array(code.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+        """For each UTF-8 text its ids, as 32-bit integers in the machine's (little-endian) order."""
+        bodies = iter(bodies)
+        while some := [body.split() for body in islice(bodies, TEXTS_AT_ONCE)]:
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+                self.runs.clear()
+            other = []
+            for word in set().union(*some):
+                if word not in self.known:
+                    text = word.decode("utf-8", "replace")
+                    if _PLAIN.fullmatch(text.lower()) and "<|" not in text:  # special tokens have it
+                        self.known[word] = b"".join(map(self._run, _RUNS.findall(text.lower())))
+                    else:
+                        other.append((word, text))
+            codes = self.tokenizer.encode_batch_fast([text for _, text in other], add_special_tokens=False)
+            for (word, _), code in zip(other, codes):
+                self.known[word] = array("I", code.ids).tobytes()
+            for words in some:
+                yield b"".join(map(self.known.__getitem__, words))
+
+    def _run(self, run: str) -> bytes:
+        """Ids of one run, straight from the tokenizer's merges."""
+        if run not in self.runs:
+            text = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+            self.runs[run] = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
+        return self.runs[run]
