@@ -25,7 +25,7 @@ from quill.sources.tables import read_table
 REPEAT_WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of the words
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000  # about 350 bytes each
 _SYMBOLS = b"#*$%&|<>"
 
 
