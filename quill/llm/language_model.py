@@ -119,15 +119,16 @@ def _mixture_weights(counted: DataFrame, tokens: int, kinds: int) -> np.ndarray:
 
     def histogram(batches):
         for batch in batches:
-            cells = [np.zeros((0, 3), np.int64)]
+            cells = [np.zeros(0, np.int64)]
             for n, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 word, pair, context = _unpacked(n, data)
                 alone = np.maximum(context - 1, 0)
                 by_pair = (pair - 1) / np.maximum(alone, 1) / uniform
                 by_word = (word - 1) / max(tokens - 1, 1) / uniform
-                cells.append(np.stack([_level(alone), bins(by_pair), bins(by_word)], 1))
-            cell, n = np.unique(np.concatenate(cells), axis=0, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, cell.T), pa.array(n)], names=["b", "p", "w", "n"])
+                cells.append((_level(alone) << 24) + (bins(by_pair) + 2000 << 12) + bins(by_word) + 2000)
+            cell, n = np.unique(np.concatenate(cells), return_counts=True)
+            parts = [cell >> 24, (cell >> 12 & 4095) - 2000, (cell & 4095) - 2000, n]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, parts)], names=["b", "p", "w", "n"])
 
     schema = "b bigint, p bigint, w bigint, n bigint"
     known = counted.where("train").select("n_tokens", "counts").mapInArrow(histogram, schema)
