@@ -89,18 +89,22 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def pack_keys(keys: np.ndarray, counts: np.ndarray, parts: int):
-    """Split sorted-unique ``keys`` by part; six bytes a key and four a count.
+    """Split sorted-unique ``keys`` by part; 48 bits a key (besides its part), 32 a count.
 
-    Yields (part, data) for the parts that have keys, and finally the order that
-    sorts the keys by part, in which the answers come back.
+    Returns (part, data) for the parts that have keys, and the order that sorts the
+    keys by part, in which the answers come back. Keys are stored as steps from one
+    to the next, byte by byte, so that the shuffle's compression drops the high bytes.
     """
     part = (keys % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     at = np.searchsorted(part[order], np.arange(parts + 1))
-    short = (keys[order] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+    short = keys[order] >> np.uint64(16)
+    step = np.diff(short, prepend=np.uint64(0))
+    step[at[:-1][np.diff(at) > 0]] = short[at[:-1][np.diff(at) > 0]]
+    step = step.view(np.uint8).reshape(-1, 8)[:, :6]
     counts = counts[order].astype(np.uint32)
     rows = [
-        (p, short[a:b].tobytes() + counts[a:b].tobytes())
+        (p, step[a:b].T.tobytes() + counts[a:b].tobytes())
         for p, (a, b) in enumerate(zip(at[:-1], at[1:]))
         if b > a
     ]
@@ -111,8 +115,8 @@ def unpack_keys(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts that :func:`pack_keys` packed."""
     n = len(data) // 10
     wide = np.zeros((n, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8, 6 * n).reshape(n, 6)
-    return wide.view(np.uint64).ravel(), np.frombuffer(data, np.uint32, n, 6 * n)
+    wide[:, :6] = np.frombuffer(data, np.uint8, 6 * n).reshape(6, n).T
+    return np.cumsum(wide.view(np.uint64).ravel()), np.frombuffer(data, np.uint32, n, 6 * n)
 
 
 def total_counts(asked: pa.Table) -> pa.Table:
