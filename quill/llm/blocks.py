@@ -88,6 +88,19 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def apart(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes first, then the second ones, and so on.
+
+    Most counts are small, so compression drops the high bytes when they stand together.
+    """
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def together(data: bytes) -> np.ndarray:
+    """Undo :func:`apart`."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def pack_keys(keys: np.ndarray, counts: np.ndarray, parts: int):
     """Split sorted-unique ``keys`` by part; 48 bits a key (besides its part), 32 a count.
 
@@ -102,9 +115,9 @@ def pack_keys(keys: np.ndarray, counts: np.ndarray, parts: int):
     step = np.diff(short, prepend=np.uint64(0))
     step[at[:-1][np.diff(at) > 0]] = short[at[:-1][np.diff(at) > 0]]
     step = step.view(np.uint8).reshape(-1, 8)[:, :6]
-    counts = counts[order].astype(np.uint32)
+    counts = counts[order]
     rows = [
-        (p, step[a:b].T.tobytes() + counts[a:b].tobytes())
+        (p, step[a:b].T.tobytes() + apart(counts[a:b]))
         for p, (a, b) in enumerate(zip(at[:-1], at[1:]))
         if b > a
     ]
@@ -116,7 +129,7 @@ def unpack_keys(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     n = len(data) // 10
     wide = np.zeros((n, 8), np.uint8)
     wide[:, :6] = np.frombuffer(data, np.uint8, 6 * n).reshape(6, n).T
-    return np.cumsum(wide.view(np.uint64).ravel()), np.frombuffer(data, np.uint32, n, 6 * n)
+    return np.cumsum(wide.view(np.uint64).ravel()), together(data[6 * n :])
 
 
 def total_counts(asked: pa.Table) -> pa.Table:
@@ -129,7 +142,7 @@ def total_counts(asked: pa.Table) -> pa.Table:
     totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
     at = np.cumsum([0] + [len(k) for k, _ in unpacked])
     part = asked.column("part").to_pylist()
-    return packed_table(part, block, [totals[a:b].tobytes() for a, b in zip(at[:-1], at[1:])])
+    return packed_table(part, block, [apart(totals[a:b]) for a, b in zip(at[:-1], at[1:])])
 
 
 def answers_in_order(answers: pa.Table, order: np.ndarray) -> np.ndarray:
@@ -137,7 +150,7 @@ def answers_in_order(answers: pa.Table, order: np.ndarray) -> np.ndarray:
     pairs = sorted(zip(answers.column("part").to_pylist(), answers.column("data").to_pylist()))
     out = np.zeros(len(order), np.uint32)
     if pairs:
-        out[order] = np.frombuffer(b"".join(d for _, d in pairs), np.uint32)
+        out[order] = np.concatenate([together(data) for _, data in pairs])
     return out
 
 
