@@ -74,9 +74,19 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None
     return reader.parquet(path)
 
 
+def task_logger() -> logging.Logger:
+    """The logger of a task; without settings of its own it writes to the executor's stderr."""
+    logger = logging.getLogger("quill")
+    if not logger.hasHandlers():
+        logger.addHandler(logging.StreamHandler())
+    if logger.getEffectiveLevel() > logging.INFO:
+        logger.setLevel(logging.INFO)
+    return logger
+
+
 def _log_batches(label: str, column: str):
     def log_partition(batches: Iterable):
-        logger = logging.getLogger("quill")
+        logger = task_logger()
         for batch in batches:
             for value in batch.column(batch.schema.get_field_index(column)).to_pylist():
                 if value is not None:

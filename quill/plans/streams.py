@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quill.operators.messages import first_deliveries
 from quill.session import work_dir
 from quill.streaming import jobs as J
 from quill.streaming.runner import append_to_folder
@@ -53,18 +54,22 @@ WHERE s.subscription = 'projects/proj-alpha-17/subscriptions/text-feed-monitor'
 def read_topic_from_start(
     spark: SparkSession, folder: str, topic: str = TEXT_TOPIC, start: str = JOB_START
 ) -> DataFrame:
-    """Each message of ``topic`` published from ``start`` on, once."""
+    """Each message of ``topic`` published from ``start`` on, once.
+
+    The stream keeps every delivery; the earliest received one is chosen on reading, so
+    the result does not depend on the order in which files were read.
+    """
     base = work_dir(spark, "read_topic_from_start")
-    stream = unique_messages(topic_from(_text(spark, folder), topic, start))
-    append_to_folder(stream.select("message_id", "publish_time", "data"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    stream = topic_from(_text(spark, folder), topic, start)
+    append_to_folder(stream.drop("topic"), f"{base}/out", f"{base}/checkpoint")
+    return first_deliveries(spark.read.parquet(f"{base}/out")).select("message_id", "publish_time", "data")
 
 
 def assign_message_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each message once, with the 15-second publish-time window it falls in."""
+    """Each message once, by its earliest delivery, with the 15-second window of its publish time."""
     base = work_dir(spark, "assign_message_windows")
-    append_to_folder(J.assign_windows(unique_messages(_text(spark, folder))), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    append_to_folder(_text(spark, folder), f"{base}/out", f"{base}/checkpoint")
+    return J.assign_windows(first_deliveries(spark.read.parquet(f"{base}/out")))
 
 
 ASSIGN_MESSAGE_WINDOWS_SQL = """
@@ -157,8 +162,13 @@ def stream_json_to_table(
     base = work_dir(spark, "stream_json_to_table")
     table = f"app_events_{uuid.uuid4().hex[:8]}"
     stream = unique_messages(subscription_stream(spark, folder, subscription, _json(spark, folder)))
-    J.json_to_table(spark, stream, table, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", trigger)
-    return spark.table(table).drop("load_batch")
+    query = J.json_to_table(spark, stream, table, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", trigger)
+    if query.isActive:  # a bounded run: load what there is, then stop
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return spark.table(table).drop("load_id", "load_batch")
 
 
 def stream_word_monitor(spark: SparkSession, folder: str) -> DataFrame:

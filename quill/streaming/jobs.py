@@ -376,6 +376,9 @@ def action_counts_per_minute_result(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+LOAD_INTERVAL = {"processingTime": "10 seconds"}
+
+
 def json_to_table(
     spark: SparkSession,
     stream: DataFrame,
@@ -385,16 +388,18 @@ def json_to_table(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append accepted events to ``table`` (created at ``location`` if absent) once per
-    micro-batch, and rejected messages with their reason to ``quarantine``.
+    """Append accepted events to ``table`` (created at ``location`` if absent) every ten
+    seconds, and rejected messages with their reason to ``quarantine``.
 
-    The table is partitioned by ``load_batch``; each micro-batch overwrites only
-    its own partition, so a batch replayed after a restart writes no row twice.
+    The table is partitioned by ``load_id``, which belongs to the checkpoint, and
+    ``load_batch``. Each micro-batch overwrites only its own partition: a batch replayed
+    after a restart writes no row twice, and a load from another checkpoint adds to the
+    table. Without a ``trigger`` the query runs on until it is stopped.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, load_batch BIGINT) USING parquet "
-        f"PARTITIONED BY (load_batch) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {table} ({cols}, load_id STRING, load_batch BIGINT) USING parquet "
+        f"PARTITIONED BY (load_id, load_batch) LOCATION '{location}'"
     )
 
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -403,20 +408,22 @@ def json_to_table(
             accepted = checked.where(F.col("_chk.reason").isNull()).select(
                 *[F.col("_chk.event")[f.name].alias(f.name) for f in EVENT_SCHEMA.fields]
             )
+            load_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             view = f"_{table}_batch_{int(batch_id)}"
             accepted.createOrReplaceTempView(view)
             batch.sparkSession.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (load_batch = {int(batch_id)}) SELECT * FROM {view}"
+                f"INSERT OVERWRITE TABLE {table} PARTITION (load_id = '{load_id}', "
+                f"load_batch = {int(batch_id)}) SELECT * FROM {view}"
             )
             batch.sparkSession.catalog.dropTempView(view)
             rejected = checked.where(F.col("_chk.reason").isNotNull()).select(
                 *QUARANTINE_SCHEMA.fieldNames()[:-1], F.col("_chk.reason").alias("reason")
             )
-            write_batch(rejected, quarantine, batch_id)
+            write_batch(rejected, f"{quarantine}/load_id={load_id}", batch_id)
         finally:
             checked.unpersist()
 
-    return per_batch(stream, body, checkpoint, trigger)
+    return per_batch(stream, body, checkpoint, trigger or LOAD_INTERVAL)
 
 
 # --- running totals and a monitor -------------------------------------------------------
@@ -508,13 +515,27 @@ def word_monitor_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def publish_messages(
-    payloads: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, data: str = "payload"
+    payloads: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    data: str = "payload",
+    topic: str = "published",
 ) -> StreamingQuery:
-    """Publish each binary ``data`` value as one message (data, publish_time) to a topic folder.
+    """Publish each binary ``data`` value as one message of ``topic`` to a topic folder.
 
-    The file sink commits each micro-batch once, so a restart publishes nothing twice.
+    The rows have the columns of every message stream, each with a new message_id, so
+    any subscriber can read them. The file sink commits each micro-batch once, so a
+    restart publishes nothing twice.
     """
-    messages = payloads.select(F.col(data).alias("data"), F.current_timestamp().alias("publish_time"))
+    now = F.current_timestamp()
+    messages = payloads.select(
+        F.expr("uuid()").alias("message_id"),
+        F.lit(topic).alias("topic"),
+        now.alias("publish_time"),
+        now.alias("received_at"),
+        F.col(data).alias("data"),
+    )
     return append_to_folder(messages, folder, checkpoint, trigger)
 
 

@@ -18,6 +18,9 @@ from quill.sources.tables import MESSAGE_SCHEMA, subscription_of
 # Largest input of one micro-batch when no file count is given: a backlog is
 # worked off in bounded micro-batches rather than one batch holding all of it.
 MAX_BYTES_PER_TRIGGER = 8 << 30
+# By default the file source passes over files a week older than the newest one. A
+# publisher may deliver older files late, so every file counts, whatever its age.
+MAX_FILE_AGE = "36500d"
 
 
 def message_stream(
@@ -35,7 +38,7 @@ def message_stream(
     reads at most ``max_files_per_trigger`` files, or else about
     ``max_bytes_per_trigger`` bytes.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     elif max_bytes_per_trigger:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from quill.plans import messages as PM
 from quill.plans import streams as PS
 from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming import jobs as J
-from quill.streaming.sources import message_stream
+from quill.streaming.runner import append_to_folder
+from quill.streaming.sources import message_stream, unique_messages
 
 
 def test_publish_encoded_payloads_once(spark, tmp_path):
@@ -30,6 +33,11 @@ def test_publish_encoded_payloads_once(spark, tmp_path):
     got = sorted(bytes(r["data"]) for r in spark.read.parquet(str(tmp_path / "topic")).collect())
     assert got == [f"W{i}".encode() for i in range(5)]
 
+    # Another subscriber reads every published message once.
+    again = unique_messages(message_stream(spark, str(tmp_path / "topic")))
+    append_to_folder(again, str(tmp_path / "read"), str(tmp_path / "read-ckpt"))
+    assert sorted(bytes(r["data"]) for r in spark.read.parquet(str(tmp_path / "read")).collect()) == got
+
 
 def test_logging_passes_rows_through(spark):
     # made-up rows for the test
@@ -38,6 +46,17 @@ def test_logging_passes_rows_through(spark):
     log_rows(df, "row: ")
 
 
+def test_logged_values_reach_the_output_of_the_tasks():
+    code = (
+        "from quill.session import build_session\n"
+        "from quill.operators.sinks import log_rows\n"
+        "spark = build_session('local[1]')\n"
+        "log_rows(spark.range(2), 'row: ')\n"
+    )
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120, check=True)
+    assert 'row: {"id":0}' in done.stderr and 'row: {"id":1}' in done.stderr
+
+
 def test_batch_and_stream_action_counts_agree(spark, sf001):
     events, _ = E.parse_events(M.first_deliveries(PM.json_messages(spark, sf001)))
     batch = E.action_counts_per_window(events)

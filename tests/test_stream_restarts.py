@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
 from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming import jobs as J
+from quill.streaming.runner import AVAILABLE_NOW, append_to_folder
 from quill.streaming.sources import message_stream, unique_messages
 
 T0 = dt.datetime(2026, 3, 3, 12, 0, tzinfo=dt.timezone.utc)
@@ -46,7 +49,7 @@ def test_json_table_restart(spark, tmp_path):
 
     def run():
         stream = unique_messages(message_stream(spark, str(live) + "/*", max_files_per_trigger=1))
-        J.json_to_table(spark, stream, table, str(tmp_path / "table"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt"))
+        J.json_to_table(spark, stream, table, str(tmp_path / "table"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt"), AVAILABLE_NOW)
 
     shutil.copytree(staged / "part-000", live / "part-000")
     run()
@@ -62,6 +65,38 @@ def test_json_table_restart(spark, tmp_path):
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def test_loads_from_two_checkpoints_add_up(spark, tmp_path):
+    _write_files(spark, str(tmp_path / "in"))
+    table = "added_events"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for load in ("first", "second"):
+        stream = unique_messages(message_stream(spark, str(tmp_path / "in") + "/*"))
+        J.json_to_table(
+            spark, stream, table, str(tmp_path / "table"), str(tmp_path / "quarantine"), str(tmp_path / load), AVAILABLE_NOW
+        )
+    assert sorted(r["event_id"] for r in spark.table(table).collect()) == [1, 1, 2, 2, 3, 3, 5, 5]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 4
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_reads_files_of_any_age(spark, tmp_path):
+    _write_files(spark, str(tmp_path / "staged"))
+    live = tmp_path / "live"
+    live.mkdir()
+
+    def read():
+        append_to_folder(message_stream(spark, f"{live}/*"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        return spark.read.parquet(str(tmp_path / "out")).count()
+
+    shutil.copytree(tmp_path / "staged" / "part-000", live / "part-000")
+    before = read()
+    shutil.copytree(tmp_path / "staged" / "part-001", live / "part-001")
+    old = time.time() - 30 * 86400
+    for path in (live / "part-001").iterdir():
+        os.utime(path, (old, old))
+    assert read() > before
+
+
 def test_running_totals_restart(spark, tmp_path):
     staged = tmp_path / "staged"
     rows = [
