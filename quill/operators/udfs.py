@@ -1,8 +1,8 @@
 """User-code operators: flat maps, tagged flat maps and per-group reductions.
 
 Use these when a step cannot be written with built-in column expressions. The
-user function runs on executors over Arrow batches (``mapInPandas``) or over
-one key's rows (``applyInPandas``). Prefer the built-in operators where they
+user function runs on executors over Arrow batches (``mapInArrow``), which hand it exact
+integers and None for NULL, or over one key's rows (``applyInPandas``). Prefer the built-in operators where they
 exist: they stay in generated JVM code, while these move rows through Python.
 """
 
@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def flat_map_rows(
@@ -24,14 +26,15 @@ def flat_map_rows(
     ``fn`` must be importable on executors or be a closure over picklable values.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    names = out_schema.fieldNames()
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+    arrow = to_arrow_schema(out_schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame(rows, columns=names)
+            rows = [out for rec in batch.to_pylist() for out in fn(rec)]
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def flat_map_tagged(
@@ -51,20 +54,19 @@ def flat_map_tagged(
     slot = {tag: f"v_{i}" for i, tag in enumerate(outputs)}
     schema = T.StructType(fields)
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for rec in batch.to_dict("records"):
+            for rec in batch.to_pylist():
                 for tag, value in fn(rec):
                     if tag not in slot:
                         raise ValueError(f"undeclared output {tag!r}")
-                    row = {f.name: None for f in fields}
-                    row["tag"] = tag
-                    row[slot[tag]] = value
-                    rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in fields])
+                    rows.append({"tag": tag, slot[tag]: value})
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    tagged = df.mapInPandas(run, schema)
+    tagged = df.mapInArrow(run, schema)
     return {tag: tagged.where(F.col("tag") == tag).select(F.col(col).alias("value")) for tag, col in slot.items()}
 
 

@@ -53,3 +53,11 @@ def test_key_by(spark):
     keyed = R.key_by(df, "name").collect()
     assert [r["key"] for r in keyed] == ["a", None] and keyed[0]["value"]["n"] == 1
     assert R.key_by(df, "missing").first()["key"] is None
+
+
+def test_flat_map_keeps_large_integers_and_nulls(spark):
+    big = 9007199254740993  # no double holds it
+    df = spark.createDataFrame([(big,), (None,)], "n bigint")
+    assert {r.n for r in U.flat_map_rows(df, lambda r: [r], "n bigint").collect()} == {big, None}
+    tagged = U.flat_map_tagged(df, lambda r: [("n", r["n"])], {"n": T.LongType()})
+    assert {r.value for r in tagged["n"].collect()} == {big, None}
