@@ -119,8 +119,7 @@ def topic_activity_sessions(spark: SparkSession, folder: str, gap_minutes: int =
     """Per topic, sessions of messages separated by more than ``gap_minutes`` of publish time."""
     firsts = M.first_deliveries(
         both_message_tables(spark, folder).select("topic", "message_id", "publish_time", "received_at"),
-        key=("topic", "message_id"),
-        order=("received_at", "publish_time"),
+        order=("received_at", "publish_time", "topic"),
     )
     sessions = M.gap_sessions(firsts, key="topic", ts="publish_time", gap_seconds=gap_minutes * 60)
     return sessions.select("topic", "session_start", "session_end", F.col("n").alias("messages"))
@@ -141,8 +140,9 @@ FROM g GROUP BY {key}, sid
 
 TOPIC_ACTIVITY_SESSIONS_SQL = _sessions_sql(
     "topic",
-    "(SELECT topic, message_id, epoch_us(arg_min(publish_time, (received_at, data))) AS t FROM "
-    "(SELECT * FROM text_messages UNION ALL SELECT * FROM json_messages) GROUP BY topic, message_id)",
+    "(SELECT arg_min(topic, (received_at, publish_time, topic)) AS topic, message_id, "
+    "epoch_us(arg_min(publish_time, (received_at, publish_time, topic))) AS t FROM "
+    "(SELECT * FROM text_messages UNION ALL SELECT * FROM json_messages) GROUP BY message_id)",
     300_000_000,
 )
 

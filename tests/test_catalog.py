@@ -165,25 +165,25 @@ def test_small_fixtures(spark):
 
     # Made-up catalogue rows for the test.
     plants = spark.createDataFrame(
-        [(1, "\U0001F353", "Strawberry", "perennial"), (2, "\U0001F955", "Carrot", "biennial"),
-         (3, "\U0001F346", "Eggplant", "perennial"), (4, "\U0001F345", "Tomato", "annual"),
-         (5, "\U0001F954", "Potato", "perennial")],
+        [(7, None, "Basil", "annual"), (8, "x", "Thyme", "perennial"), (9, "x", "Dill", "annual"),
+         (10, "y", "Angelica", "biennial"), (11, "y", "Moss", None), (12, "y", "Cress", "ANNUAL")],
         "plant_id long, icon string, name string, duration string",
     )
     cats = [("annual", 0), ("biennial", 1), ("perennial", 2)]
     parted = {r["name"]: r["partition"] for r in RT.assign_partition(plants, "duration", cats).collect()}
-    assert parted == {"Strawberry": 2, "Carrot": 1, "Eggplant": 2, "Tomato": 0, "Potato": 2}
+    assert parted == {"Basil": 0, "Thyme": 2, "Dill": 0, "Angelica": 1, "Moss": None, "Cress": None}
     groups = {r["duration"]: r["n"] for r in R.group_by_key(plants, ["duration"], ["plant_id"]).collect()}
-    assert groups == {"annual": 1, "biennial": 1, "perennial": 3}
+    assert groups == {"annual": 2, "perennial": 1, "biennial": 1, None: 1, "ANNUAL": 1}
 
     strings = spark.createDataFrame(
-        [(i, v) for i, v in enumerate(["Aaa", "Bbb", "Ccc", "no match", "Abcc"])], "input_id long, value string"
+        [(i, v) for i, v in enumerate(["Cedar", "ash", "Birch", "", "Alder", None, "Beech"])],
+        "input_id long, value string",
     )
     routed = RT.with_suffix(RT.route_by_prefix(strings, main=None), "value", ".xxx").collect()
     assert sorted((r["output"], r["value"]) for r in routed) == [
-        ("A", "Aaa.xxx"), ("A", "Abcc.xxx"), ("B", "Bbb.xxx"), ("C", "Ccc.xxx")
+        ("A", "Alder.xxx"), ("B", "Beech.xxx"), ("B", "Birch.xxx"), ("C", "Cedar.xxx")
     ]
-    assert RT.route_by_prefix(strings).where("output = 'main'").count() == 5
+    assert RT.route_by_prefix(strings).where("output = 'main'").count() == 7
 
     ids = spark.createDataFrame([(x,) for x in ["1", "2", "3", "4", "5", "03", "x"]], "record_id string")
     people, bad = R.build_person_records(ids)
