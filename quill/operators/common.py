@@ -12,11 +12,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small file stored as one Parquet row group is read by a single task; the
     per-row work after it (tokenizing, parsing) would then run on one core. Large
     inputs already split into many scan tasks and are returned unchanged, so no
-    shuffle is added where the scan is parallel.
+    shuffle is added where the scan is parallel. Only for frames straight from a
+    scan: after a shuffle Spark has spread the rows already.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
+        partitions = df.rdd.getNumPartitions()  # of a plain scan, so nothing runs for it
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan's layout
         return df
     if partitions >= max(2, target // 2):
@@ -31,11 +32,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def small_column_values(df: DataFrame, column: str, max_rows: int = 10_000) -> list:
-    """Values of one column of a frame that is checked to be small (category lists)."""
-    rows = df.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} rows in a list meant to be small")
-    return [r[0] for r in rows]

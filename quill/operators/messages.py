@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from quill.functions.encoding import is_utf8, utf8_text
 from quill.functions.text import UNICODE_WORD, is_blank, tokens
 
+# Deliveries of a message in order of preference: the smallest of these columns, in turn.
+DELIVERY_ORDER = ("received_at", "data", "publish_time", "topic")
 MESSAGE_COLUMNS = ["message_id", "topic", "publish_time", "received_at", "data"]
 
 
@@ -22,22 +24,67 @@ def _micros(ts: str | Column) -> Column:
 
 
 def first_deliveries(
-    df: DataFrame, key: tuple[str, ...] = ("message_id",), order: tuple[str, ...] = ("received_at", "data")
+    df: DataFrame, key: tuple[str, ...] = ("message_id",), order: tuple[str, ...] = DELIVERY_ORDER
 ) -> DataFrame:
-    """One row per message: the earliest received delivery, ties by smallest data bytes.
+    """One row per message: the earliest received delivery, ties by smallest data bytes,
+    then by publish time and topic.
 
-    Jobs that do not need the payload select it away first and pass an ``order``
-    without ``data``, so payload bytes never travel through the shuffle.
+    The whole row is one ordered struct, so a payload travels once. Jobs that do not need
+    the payload select it away first and pass an ``order`` without ``data``.
     """
     others = [c for c in df.columns if c not in key]
-    chosen = F.min_by(F.struct(*others), F.struct(*order))
+    first = [c for c in order if c in others]
+    chosen = F.min(F.struct(*first, *[c for c in others if c not in first]))
     return df.groupBy(*key).agg(chosen.alias("_m")).select(*key, *[F.col("_m")[c].alias(c) for c in others])
 
 
+def chosen_deliveries(df: DataFrame) -> DataFrame:
+    """:func:`first_deliveries` with ``payloads``, how many different payloads a message has.
+
+    Equal payloads are merged first, so that no task counts distinct values in memory.
+    """
+    per_payload = first_deliveries(df, ("message_id", "data"))
+    return per_payload.groupBy("message_id").agg(
+        F.min(F.struct(*DELIVERY_ORDER)).alias("_m"), F.count(F.lit(1)).alias("payloads")
+    ).select("message_id", *[F.col("_m")[c].alias(c) for c in MESSAGE_COLUMNS[1:]], "payloads")
+
+
+def waiting_per_minute(df: DataFrame) -> DataFrame:
+    """(topic, minute, waiting, oldest_seconds): messages published but not yet received at
+    each whole minute, where there are any.
+
+    Messages that wait over the same minutes are summed before those minutes are listed, so
+    the rows listed depend on the time span, not on the traffic.
+    """
+    minute = 60_000_000
+    per_message = df.groupBy("topic", "message_id").agg(
+        F.min(_micros("publish_time")).alias("published"), F.min(_micros("received_at")).alias("received")
+    )
+    first = F.ceil(F.col("published") / F.lit(minute)).alias("first")
+    last = (F.ceil(F.col("received") / F.lit(minute)) - 1).alias("last")
+    spans = (
+        per_message.select("topic", "published", first, last)
+        .where(F.col("first") <= F.col("last"))
+        .groupBy("topic", "first", "last")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("published").alias("oldest"))
+    )
+    return (
+        spans.select("topic", F.explode(F.sequence("first", "last")).alias("m"), "n", "oldest")
+        .groupBy("topic", "m")
+        .agg(F.sum("n").cast("long").alias("waiting"), F.min("oldest").alias("oldest"))
+        .select(
+            "topic",
+            F.timestamp_micros(F.col("m") * minute).alias("minute"),
+            "waiting",
+            ((F.col("m") * minute - F.col("oldest")) / F.lit(1e6)).alias("oldest_seconds"),
+        )
+    )
+
+
 def dedupe_deliveries(df: DataFrame) -> DataFrame:
     """(message_id, topic, publish_time, data, first_received_at, deliveries) per message id."""
     return df.groupBy("message_id").agg(
-        F.min_by(F.struct("topic", "publish_time", "data"), F.struct("received_at", "data")).alias("_m"),
+        F.min(F.struct(*DELIVERY_ORDER)).alias("_m"),
         F.min("received_at").alias("first_received_at"),
         F.count(F.lit(1)).alias("deliveries"),
     ).select(

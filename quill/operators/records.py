@@ -108,6 +108,25 @@ def conform_person_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejected
 
 
+def merge_person_records(arriving: DataFrame, table: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(merged, rejected): ``table`` with each arriving person's latest valid record put in.
+
+    A record replaces its id's row whole, if it was loaded later; among records loaded at the
+    same time the greatest by its columns stays, so neither the order nor the number of loads
+    matters. Ids that don't arrive keep their row.
+    """
+    tagged = arriving.withColumn("reason", person_violation(arriving))
+    columns = ["loaded_at", "kind", "fullName", "age", "gender", "phoneNumber", "children"]
+    valid = tagged.where(F.col("reason").isNull()).withColumn(
+        "children", F.coalesce("children", F.array().cast("array<string>"))
+    ).select("record_id", *columns)
+    if table is not None:
+        valid = valid.unionByName(table.select(*valid.columns))
+    latest = valid.groupBy("record_id").agg(F.max(F.struct(*columns)).alias("_r"))
+    merged = latest.select("record_id", *[F.col("_r")[c].alias(c) for c in [*columns[1:], "loaded_at"]])
+    return merged, tagged.where(F.col("reason").isNotNull())
+
+
 def assert_person_schema(df: DataFrame) -> DataFrame:
     """Fail the job on the first row that breaks the required or repeated fields.
 

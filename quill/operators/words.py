@@ -90,6 +90,27 @@ def per_file_word_counts(
     )
 
 
+def file_word_weights(
+    df: DataFrame, text: str = "line", file_col: str = "file_path", pattern: str = UNICODE_WORD
+) -> DataFrame:
+    """(file, word, n, tf_idf): how typical each word is of its file.
+
+    ``tf_idf`` is the word's share of the file's words times the logarithm of all files over
+    the files that have the word; a word of every file weighs 0.
+    """
+    counts = per_file_word_counts(df, text, file_col, pattern)
+    sizes = counts.groupBy(F.col(file_col).alias("_file")).agg(F.sum("n").alias("_words"))
+    files = sizes.agg(F.count(F.lit(1)).alias("_files"))
+    spread_of = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_with_word"))
+    share = F.col("n") / F.col("_words")
+    return (
+        counts.join(sizes, F.col(file_col).eqNullSafe(F.col("_file")))
+        .join(spread_of, "word")
+        .withColumn("_files", files.scalar())
+        .select(file_col, "word", "n", (share * F.ln(F.col("_files") / F.col("_with_word"))).alias("tf_idf"))
+    )
+
+
 def word_file_frequency(
     df: DataFrame, text: str = "line", file_col: str = "file_path", pattern: str = UNICODE_WORD
 ) -> DataFrame:

@@ -10,31 +10,31 @@ from pyspark.sql import functions as F
 
 from quill.operators import records as R
 from quill.operators import routing as RT
-from quill.operators.common import small_column_values
-from quill.operators.sinks import logged, overwrite_table, write_side_output
+from quill.operators.sinks import logged, overwrite_table, write_by_status, write_side_output
 from quill.session import work_dir
 from quill.sources.tables import read_table
 
 
-def plant_categories(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    """(duration, position) of the life-cycle list, in position order (checked small)."""
-    cats = read_table(spark, folder, "plant_durations", ["duration", "position"]).orderBy("position")
-    names = small_column_values(cats.select(F.struct("duration", "position").alias("c")), "c")
-    return [(c["duration"], c["position"]) for c in names]
-
-
 def _plants(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "plants", ["plant_id", "icon", "name", "duration"])
 
 
+def partitioned_plants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every plant with ``partition``, its duration's position in the list of durations; NULL
+    when the duration is missing or not listed."""
+    listed = read_table(spark, folder, "plant_durations", ["duration", "position"])
+    listed = listed.groupBy("duration").agg(F.min("position").cast("int").alias("partition"))
+    plants = _plants(spark, folder)
+    return plants.join(listed, "duration", "left").select(*plants.columns, "partition")
+
+
 def partition_plants_by_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Every plant with ``partition`` = the position of its duration, NULL when unlisted.
 
     The rows are also written as one output folder per category
     (``partition=<position>``), the unlisted ones under a separate quarantine.
     """
-    cats = plant_categories(spark, folder)
-    parted = RT.assign_partition(_plants(spark, folder), "duration", cats)
+    parted = partitioned_plants(spark, folder)
     base = work_dir(spark, "partition_plants_by_duration")
     write_side_output(parted.where(F.col("partition").isNotNull()), f"{base}/outputs", ["partition"])
     write_side_output(parted.where(F.col("partition").isNull()), f"{base}/quarantine")
@@ -48,31 +48,36 @@ FROM plants p LEFT JOIN plant_durations d ON p.duration = d.duration
 
 
 def plant_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """One frame per life-cycle category and a ``quarantine`` frame."""
-    cats = plant_categories(spark, folder)
+    """One frame per life-cycle category and a ``quarantine`` frame.
+
+    The caller gets a dict, so the category names come to the driver.
+    """
+    rows = read_table(spark, folder, "plant_durations", ["duration", "position"]).orderBy("position").collect()
+    cats = [(r["duration"], r["position"]) for r in rows]
     return RT.partition_outputs(RT.assign_partition(_plants(spark, folder), "duration", cats), cats)
 
 
-def plant_partition_report(spark: SparkSession, folder: str, log: bool = True) -> DataFrame:
+def plant_partition_report(
+    spark: SparkSession, folder: str, output: str | None = None, log: bool = True
+) -> DataFrame:
     """Partitioned plants rendered as ``label: {"icon":...,"name":...,"duration":...}``.
 
-    Rows with an unlisted or NULL duration are left out (they are the quarantine
-    output of ``plant_outputs``). Each line is logged where it is computed.
+    The lines are written as one output per category, ``<output>/lines/partition=<position>``,
+    and each is logged where it is computed. Plants with a missing or unlisted duration go to
+    ``<output>/quarantine``.
     """
-    cats = plant_categories(spark, folder)
-    labels = F.create_map(*[x for name, pos in cats for x in (F.lit(int(pos)), F.lit(name))]) if cats else None
-    everything = RT.assign_partition(_plants(spark, folder), "duration", cats)
-    write_side_output(everything.where(F.col("partition").isNull()), f"{work_dir(spark, 'plant_partition_report')}/quarantine")
-    parted = everything.where(F.col("partition").isNotNull())
-    label = F.element_at(labels, F.col("partition"))
+    output = output or work_dir(spark, "plant_partition_report")
+    plants = partitioned_plants(spark, folder)
+    write_side_output(plants.where(F.col("partition").isNull()), f"{output}/quarantine")
     body = F.to_json(F.struct("icon", "name", "duration"), {"ignoreNullFields": "false"})
-    report = parted.select(
+    report = plants.where(F.col("partition").isNotNull()).select(
         "plant_id",
         "partition",
-        label.alias("label"),
-        F.concat(label, F.lit(": "), body).alias("line"),
+        F.col("duration").alias("label"),
+        F.concat("duration", F.lit(": "), body).alias("line"),
     )
-    return logged(report, "line") if log else report
+    written = write_by_status(logged(report, "line") if log else report, f"{output}/lines", "partition")
+    return written.select(*report.columns)
 
 
 def plants_grouped_by_duration(spark: SparkSession, folder: str, log: bool = True) -> DataFrame:
@@ -90,8 +95,7 @@ def plants_grouped_by_duration(spark: SparkSession, folder: str, log: bool = Tru
 
 def plant_counts_by_duration(spark: SparkSession, folder: str) -> DataFrame:
     """(category, position, plants, distinct_ids) with unlisted durations counted together."""
-    cats = plant_categories(spark, folder)
-    parted = RT.assign_partition(_plants(spark, folder), "duration", cats)
+    parted = partitioned_plants(spark, folder)
     category = F.when(F.col("partition").isNull(), F.lit("unlisted")).otherwise(F.col("duration"))
     per_id = parted.groupBy(category.alias("category"), F.col("partition").alias("position"), "plant_id").agg(
         F.count(F.lit(1)).alias("rows")
@@ -217,6 +221,22 @@ def load_person_table(
     return overwrite_table(R.assert_person_schema(people), table or f"{base}/person_table", R.PERSON_SCHEMA)
 
 
+def merge_person_table(
+    spark: SparkSession, folder: str, table: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Merge the person records into ``table`` by record id: each id's latest valid record.
+
+    The merged table is written as a new version to ``<output>/table``, so readers of
+    ``table`` (none at first) are not disturbed; invalid records go, with their reason, to
+    ``<output>/quarantine``.
+    """
+    output = output or work_dir(spark, "merge_person_table")
+    current = spark.read.parquet(table) if table else None
+    merged, rejected = R.merge_person_records(_people(spark, folder), current)
+    write_side_output(rejected, f"{output}/quarantine")
+    return overwrite_table(merged, f"{output}/table")
+
+
 def person_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """(reason, records): person records the table schema rejects, by first failing rule."""
     _, rejected = R.conform_person_records(_people(spark, folder))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions.encoding import is_utf8, utf8_text
+from quill.functions.json_discovery import recovered_events
 from quill.operators import events as E
 from quill.operators import messages as M
-from quill.operators.common import spread
 from quill.operators.sinks import write_by_status, write_side_output
-from quill.session import work_dir
+from quill.session import checkpoint_root, work_dir
 from quill.sources.tables import MESSAGE_SCHEMA, read_table
 
 _COLS = [f.name for f in MESSAGE_SCHEMA.fields]
@@ -34,9 +34,9 @@ def both_message_tables(spark: SparkSession, folder: str) -> DataFrame:
     return text_messages(spark, folder).unionByName(json_messages(spark, folder))
 
 
-def decode_text_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """(message_id, received_at, text) of every delivery whose payload is valid UTF-8;
-    the others are written, with their message_id, to a quarantine output."""
+def decode_text_payloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """(message_id, received_at, text) of every delivery whose payload is valid UTF-8; the
+    others are set aside, with their message_id, in ``<output>/status=not_utf8``."""
     ok = is_utf8("data")
     rows = text_messages(spark, folder).select(
         "message_id",
@@ -45,7 +45,7 @@ def decode_text_payloads(spark: SparkSession, folder: str) -> DataFrame:
         F.when(~ok, F.col("data")).alias("data"),
         F.when(ok, F.lit("decoded")).otherwise(F.lit("not_utf8")).alias("status"),
     )
-    written = write_by_status(rows, f"{work_dir(spark, 'decode_text_payloads')}/payloads")
+    written = write_by_status(rows, output or work_dir(spark, "decode_text_payloads"))
     return written.where(F.col("status") == "decoded").select("message_id", "received_at", "text")
 
 
@@ -147,12 +147,12 @@ TOPIC_ACTIVITY_SESSIONS_SQL = _sessions_sql(
 )
 
 
-def route_blank_messages(spark: SparkSession, folder: str) -> DataFrame:
+def route_blank_messages(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Blank messages under ``empty`` unchanged, the words of the others under ``words``;
-    undecodable payloads are written to a quarantine output."""
-    decoded, quarantine = M.decode_payloads(M.first_deliveries(text_messages(spark, folder)))
-    write_side_output(quarantine, f"{work_dir(spark, 'route_blank_messages')}/quarantine")
-    return M.blank_and_words(spread(decoded))
+    undecodable payloads are written to ``quarantine``."""
+    decoded, bad = M.decode_payloads(M.first_deliveries(text_messages(spark, folder)))
+    write_side_output(bad, quarantine or f"{work_dir(spark, 'route_blank_messages')}/quarantine")
+    return M.blank_and_words(decoded)
 
 
 def _accepted_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,9 +160,9 @@ def _accepted_events(spark: SparkSession, folder: str) -> DataFrame:
     return accepted
 
 
-def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def parse_json_payloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed event records of the accepted JSON messages, one per message id; rejected
-    messages are written with their reason to a quarantine output."""
+    messages are set aside by their reason in ``<output>/status=<reason>``."""
     checked = E.checked_events(M.first_deliveries(json_messages(spark, folder)))
     reason = F.col("_chk.reason")
     rows = checked.select(
@@ -174,7 +174,7 @@ def parse_json_payloads(spark: SparkSession, folder: str) -> DataFrame:
         F.when(reason.isNotNull(), F.col("data")).alias("data"),
         F.coalesce(reason, F.lit("accepted")).alias("status"),
     )
-    written = write_by_status(rows, f"{work_dir(spark, 'parse_json_payloads')}/events")
+    written = write_by_status(rows, output or work_dir(spark, "parse_json_payloads"))
     return written.where(F.col("status") == "accepted").select("message_id", "publish_time", *E.EVENT_COLUMNS)
 
 
@@ -196,3 +196,42 @@ def user_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 def user_event_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Per user, sessions of accepted events separated by more than ``gap_minutes`` of publish time."""
     return E.user_sessions(_accepted_events(spark, folder), gap_minutes)
+
+
+def message_backlog_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and minute, the messages still waiting to be received and the age of the oldest."""
+    return M.waiting_per_minute(both_message_tables(spark, folder).drop("data"))
+
+
+MESSAGE_BACKLOG_BY_MINUTE_SQL = """
+SELECT topic, to_timestamp(m * 60) AS minute, CAST(count(*) AS BIGINT) AS waiting, max(m * 60 - p / 1e6) AS oldest_seconds
+FROM (SELECT topic, p, unnest(range(CAST(ceil(p / 6e7) AS BIGINT), CAST(ceil(r / 6e7) AS BIGINT))) AS m
+      FROM (SELECT topic, message_id, epoch_us(min(publish_time)) AS p, epoch_us(min(received_at)) AS r
+            FROM (SELECT * FROM text_messages UNION ALL SELECT * FROM json_messages) GROUP BY topic, message_id))
+GROUP BY topic, m
+"""
+
+
+def user_retention_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """(first_day, day, users, share): users by the day they were first active, on each later day."""
+    return E.retention_by_day(_accepted_events(spark, folder))
+
+
+def infer_event_table_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, type, mode, misfits): a nested table schema that fits the JSON payloads."""
+    checkpoint_root(spark)
+    return E.table_schema(M.first_deliveries(json_messages(spark, folder)))
+
+
+def recover_rejected_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Events found inside JSON messages that :func:`parse_json_payloads` rejects, with their
+    place among the message's events. Messages without any go to ``<output>/status=no_event``."""
+    found = M.first_deliveries(json_messages(spark, folder)).withColumn("events", recovered_events("data"))
+    rows = found.where(F.col("events").isNotNull()).withColumn(
+        "status", F.when(F.size("events") > 0, "recovered").otherwise("no_event")
+    )
+    written = write_by_status(rows, output or work_dir(spark, "recover_rejected_events"))
+    events = written.where("status = 'recovered'").select("message_id", "publish_time", F.posexplode("events").alias("at", "e"))
+    return events.select(
+        "message_id", (F.col("at") + 1).alias("position"), "publish_time", *[F.col("e")[c].alias(c) for c in E.EVENT_COLUMNS]
+    )

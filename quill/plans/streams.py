@@ -6,16 +6,25 @@ folder as a file stream, runs until the available input is processed
 Outputs and checkpoints go to a fresh folder under the session's checkpoint
 folder. The ``quill.streaming.jobs`` functions behind them take a trigger; with
 ``{"processingTime": "10 seconds"}`` they run continuously instead.
+
+A message may be delivered several times with different payloads. Jobs that count
+messages first let every delivery land, then go on with each message's earliest
+one, so that no result depends on the order in which files were read.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from quill.operators.messages import first_deliveries
+from quill.functions.encoding import is_utf8, utf8_bytes, utf8_text
+from quill.functions.text import UNICODE_WORD, is_blank, tokens, total_length
+from quill.operators.messages import chosen_deliveries, first_deliveries
+from quill.operators.sinks import LOG, write_by_status
 from quill.session import work_dir
+from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming import jobs as J
 from quill.streaming.runner import append_to_folder
 from quill.streaming.sources import message_stream, subscription_stream, topic_from, unique_messages
@@ -24,6 +33,7 @@ TEXT_TOPIC = "projects/proj-alpha-17/topics/text-feed"
 MONITOR_SUBSCRIPTION = "projects/proj-alpha-17/subscriptions/text-feed-monitor"
 COUNTER_SUBSCRIPTION = "projects/proj-alpha-17/subscriptions/text-feed-counter"
 LOADER_SUBSCRIPTION = "projects/proj-alpha-17/subscriptions/app-telemetry-loader"
+COUNTS_TOPIC = "projects/proj-alpha-17/topics/word-counts"
 JOB_START = "2026-03-05T00:00:00Z"
 
 
@@ -35,6 +45,34 @@ def _json(spark: SparkSession, folder: str) -> DataFrame:
     return message_stream(spark, folder, "json_messages")
 
 
+def _landed(stream: DataFrame, base: str) -> DataFrame:
+    """All deliveries of the stream so far, kept in ``base``; a restart goes on where it stopped."""
+    append_to_folder(stream.select(*MESSAGE_SCHEMA.names), f"{base}/deliveries", f"{base}/deliveries-checkpoint")
+    return stream.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/deliveries")
+
+
+def _messages(stream: DataFrame, base: str, key: tuple[str, ...] = ("message_id",)) -> DataFrame:
+    """A stream of each message once, by its earliest delivery."""
+    first_deliveries(_landed(stream, base), key).write.parquet(f"{base}/messages")
+    return message_stream(stream.sparkSession, f"{base}/messages")
+
+
+def stream_dedupe_choice(spark: SparkSession, folder: str, source: str = "text_messages") -> DataFrame:
+    """One delivery per message id, the same in every run, and how many payloads the id came with."""
+    if source not in ("text_messages", "json_messages"):
+        raise ValueError(f"unknown message table {source!r}")
+    stream = message_stream(spark, folder, source)
+    return chosen_deliveries(_landed(stream, work_dir(spark, "stream_dedupe_choice")))
+
+
+STREAM_DEDUPE_CHOICE_SQL = """
+SELECT message_id, d.topic AS topic, d.publish_time AS publish_time, d.received_at AS received_at, d.data AS data, payloads
+FROM (SELECT message_id, min({'received_at': received_at, 'data': data, 'publish_time': publish_time, 'topic': topic}) AS d,
+             CAST(count(DISTINCT data) AS BIGINT) AS payloads
+      FROM text_messages GROUP BY message_id)
+"""
+
+
 def read_subscription_backlog(
     spark: SparkSession, folder: str, subscription: str = MONITOR_SUBSCRIPTION
 ) -> DataFrame:
@@ -59,30 +97,28 @@ def read_topic_from_start(
     The stream keeps every delivery; the earliest received one is chosen on reading, so
     the result does not depend on the order in which files were read.
     """
-    base = work_dir(spark, "read_topic_from_start")
-    stream = topic_from(_text(spark, folder), topic, start)
-    append_to_folder(stream.drop("topic"), f"{base}/out", f"{base}/checkpoint")
-    return first_deliveries(spark.read.parquet(f"{base}/out")).select("message_id", "publish_time", "data")
+    landed = _landed(topic_from(_text(spark, folder), topic, start), work_dir(spark, "read_topic_from_start"))
+    return first_deliveries(landed).select("message_id", "publish_time", "data")
 
 
 def assign_message_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each message once, by its earliest delivery, with the 15-second window of its publish time."""
-    base = work_dir(spark, "assign_message_windows")
-    append_to_folder(_text(spark, folder), f"{base}/out", f"{base}/checkpoint")
-    return J.assign_windows(first_deliveries(spark.read.parquet(f"{base}/out")))
+    landed = _landed(_text(spark, folder), work_dir(spark, "assign_message_windows"))
+    return J.assign_windows(first_deliveries(landed))
 
 
 ASSIGN_MESSAGE_WINDOWS_SQL = """
-SELECT message_id, arg_min(topic, received_at) AS topic, arg_min(publish_time, received_at) AS publish_time,
-       to_timestamp(floor(epoch_us(arg_min(publish_time, received_at)) / 15000000) * 15) AS window_start,
-       to_timestamp(floor(epoch_us(arg_min(publish_time, received_at)) / 15000000) * 15 + 15) AS window_end
+SELECT message_id, arg_min(topic, (received_at, data)) AS topic, arg_min(publish_time, (received_at, data)) AS publish_time,
+       to_timestamp(floor(epoch_us(arg_min(publish_time, (received_at, data))) / 15000000) * 15) AS window_start,
+       to_timestamp(floor(epoch_us(arg_min(publish_time, (received_at, data))) / 15000000) * 15 + 15) AS window_end
 FROM text_messages GROUP BY message_id
 """
 
 
 def _word_counts_run(spark: SparkSession, folder: str, window: str = "15 seconds", slide: str | None = None) -> str:
     base = work_dir(spark, "windowed_word_counts")
-    J.windowed_word_counts(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint", window=window, slide=slide)
+    messages = _messages(_text(spark, folder), base)
+    J.windowed_word_counts(messages, base, f"{base}/checkpoint", window=window, slide=slide)
     return base
 
 
@@ -122,14 +158,19 @@ def windowed_top_words(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 def windowed_word_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """(topic, window) message, blank-message and word metrics over 15-second windows."""
     base = work_dir(spark, "windowed_word_metrics")
-    J.windowed_word_metrics(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
+    J.windowed_word_metrics(_messages(_text(spark, folder), base), base, f"{base}/checkpoint")
     return J.windowed_word_metrics_result(spark, base)
 
 
-def running_word_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The running (word, n, last_publish_time) table after the whole stream."""
-    base = work_dir(spark, "running_word_totals")
-    J.running_word_totals(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
+def running_word_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The running (word, n, last_publish_time) table after the whole stream.
+
+    Payloads that are not UTF-8 go to ``<output>/quarantine``.
+    """
+    base = output or work_dir(spark, "running_word_totals")
+    messages = _messages(_text(spark, folder), base)
+    J.quarantine_stream(messages, f"{base}/quarantine", f"{base}/quarantine-checkpoint")
+    J.running_word_totals(messages, base, f"{base}/checkpoint")
     return J.running_word_totals_result(spark, base)
 
 
@@ -137,21 +178,21 @@ def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, payload bytes and empty payloads per topic and UTC hour over both streams."""
     base = work_dir(spark, "hourly_message_volume")
     both = _text(spark, folder).unionByName(_json(spark, folder))
-    J.hourly_volume(unique_messages(both, ("topic", "message_id")), base, f"{base}/checkpoint")
+    J.hourly_volume(_messages(both, base, ("topic", "message_id")), base, f"{base}/checkpoint")
     return J.hourly_volume_result(spark, base)
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct words per topic and hour, with exact message counts."""
     base = work_dir(spark, "approx_distinct_words_per_hour")
-    J.distinct_words_per_hour(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
+    J.distinct_words_per_hour(_messages(_text(spark, folder), base), base, f"{base}/checkpoint")
     return J.distinct_words_per_hour_result(spark, base)
 
 
 def json_action_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted events, distinct users and finite value totals per action and minute."""
     base = work_dir(spark, "json_action_counts_per_minute")
-    J.action_counts_per_minute(unique_messages(_json(spark, folder)), base, f"{base}/checkpoint")
+    J.action_counts_per_minute(_messages(_json(spark, folder), base), base, f"{base}/checkpoint")
     return J.action_counts_per_minute_result(spark, base)
 
 
@@ -161,7 +202,7 @@ def stream_json_to_table(
     """Accepted events of the subscription appended to an event table; rejected ones quarantined."""
     base = work_dir(spark, "stream_json_to_table")
     table = f"app_events_{uuid.uuid4().hex[:8]}"
-    stream = unique_messages(subscription_stream(spark, folder, subscription, _json(spark, folder)))
+    stream = _messages(subscription_stream(spark, folder, subscription, _json(spark, folder)), base)
     query = J.json_to_table(spark, stream, table, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", trigger)
     if query.isActive:  # a bounded run: load what there is, then stop
         try:
@@ -171,10 +212,116 @@ def stream_json_to_table(
     return spark.table(table).drop("load_id", "load_batch")
 
 
+def _publish_counts(spark: SparkSession, stream: DataFrame, output: str, topic: str) -> DataFrame:
+    """Count the stream's words per 15-second window and publish each count to ``<output>/topic``.
+
+    Returns the counts (window_start, window_end, word, n, payload). Undecodable messages
+    are kept in ``<output>/messages/status=not_utf8`` and word metrics in ``<output>/metrics``.
+    Called again with the same ``output`` after a stop, it reads on from the checkpoint and
+    publishes only windows and words that were not published yet.
+    """
+    ok, toks = is_utf8("data"), tokens("text", UNICODE_WORD)
+    metrics = Observation("word_metrics")
+    messages = (
+        first_deliveries(_landed(stream, output))
+        .withColumn("status", F.when(ok, "decoded").otherwise("not_utf8"))
+        .withColumn("text", F.when(ok, utf8_text("data")))
+        .observe(
+            metrics,
+            F.coalesce(F.sum(F.when(ok, F.size(toks))), F.lit(0)).alias("words"),
+            F.coalesce(F.sum(F.when(ok, total_length(toks))), F.lit(0)).alias("word_lengths"),
+            F.count_if(ok & is_blank("text")).alias("empty_messages"),
+        )
+    )
+    messages = write_by_status(messages, f"{output}/messages")
+    LOG.info("word metrics: %s", metrics.get)
+    spark.createDataFrame([metrics.get]).write.mode("overwrite").json(f"{output}/metrics")
+    w = F.window("publish_time", "15 seconds")
+    counts = (
+        messages.where("status = 'decoded'")
+        .select(w.alias("w"), F.explode(toks).alias("word"))
+        .groupBy("w", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "word",
+            "n",
+            utf8_bytes(F.concat("word", F.lit(": "), F.col("n").cast("string"))).alias("payload"),
+        )
+    )
+    message_id = F.concat_ws("/", F.unix_seconds("window_start").cast("string"), "word")
+    J.publish_once(counts.withColumn("message_id", message_id), f"{output}/topic", topic)
+    return counts
+
+
+def streaming_wordcount(
+    spark: SparkSession, folder: str, subscription: str = COUNTER_SUBSCRIPTION, output: str | None = None
+) -> DataFrame:
+    """Count a subscription's words per 15-second window and publish each count as a message.
+
+    Every message counts, however late it came. See :func:`publish_word_counts` for the
+    published messages themselves.
+    """
+    stream = subscription_stream(spark, folder, subscription, _text(spark, folder))
+    return _publish_counts(spark, stream, output or work_dir(spark, "streaming_wordcount"), COUNTS_TOPIC)
+
+
+STREAMING_WORDCOUNT_SQL = f"""
+SELECT to_timestamp(w * 15) AS window_start, to_timestamp(w * 15 + 15) AS window_end, word, CAST(count(*) AS BIGINT) AS n,
+       encode(word || ': ' || count(*)) AS payload
+FROM (SELECT floor(epoch_us(publish_time) / 15000000) AS w, unnest(regexp_extract_all(decode(data), '[\\p{{L}}\\p{{N}}_'']+')) AS word
+      FROM (SELECT message_id, arg_min(publish_time, (received_at, data)) AS publish_time, arg_min(data, (received_at, data)) AS data
+            FROM text_messages m JOIN subscriptions s ON m.topic = s.topic AND m.publish_time >= s.created_at
+            WHERE s.subscription = 'projects/proj-alpha-17/subscriptions/text-feed-counter' GROUP BY message_id)
+      WHERE try(decode(data)) IS NOT NULL)
+GROUP BY w, word
+"""
+
+
+def publish_word_counts(
+    spark: SparkSession,
+    folder: str,
+    topic: str | None = None,
+    subscription: str | None = None,
+    start: str = JOB_START,
+    output_topic: str = COUNTS_TOPIC,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish a topic's or a subscription's word counts; returns what a new subscriber reads.
+
+    A topic is read from ``start`` on, a subscription from its creation. Without either the
+    text topic is read.
+    """
+    if topic and subscription:
+        raise ValueError("give a topic or a subscription, not both")
+    output = output or work_dir(spark, "publish_word_counts")
+    if subscription:
+        stream = subscription_stream(spark, folder, subscription, _text(spark, folder))
+    else:
+        stream = topic_from(_text(spark, folder), topic or TEXT_TOPIC, start)
+    _publish_counts(spark, stream, output, output_topic)
+    received = topic_from(message_stream(spark, f"{output}/topic"), output_topic)
+    return _landed(received, work_dir(spark, "word_counts_subscriber"))
+
+
+def late_message_drop(spark: SparkSession, messages: str, lateness: str = "10 minutes") -> DataFrame:
+    """(window_start, window_end, word, n) of the message files in ``messages``, read one by one.
+
+    A 15-second window is emitted once, when a message published ``lateness`` after its end
+    has come; messages for it that come later are dropped. Windows still open at the end of
+    the input are not emitted.
+    """
+    base = work_dir(spark, "late_message_drop")
+    stream = unique_messages(message_stream(spark, messages, max_files_per_trigger=1))
+    J.closed_window_counts(stream, f"{base}/counts", f"{base}/checkpoint", lateness)
+    return spark.read.parquet(f"{base}/counts").select("window_start", "window_end", "word", "n")
+
+
 def stream_word_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Word-length metrics of non-blank messages; blank ones routed to an ``empty`` output."""
     base = work_dir(spark, "stream_word_monitor")
-    J.word_monitor(unique_messages(_text(spark, folder)), base, f"{base}/checkpoint")
+    J.word_monitor(_messages(_text(spark, folder), base), base, f"{base}/checkpoint")
     return J.word_monitor_result(spark, base)
 
 

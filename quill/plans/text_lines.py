@@ -14,7 +14,7 @@ from quill.functions.text import ASCII_WORD
 from quill.operators import lines as L
 from quill.operators import words as W
 from quill.operators.common import spread
-from quill.operators.sinks import LOG, write_text_outputs
+from quill.operators.sinks import LOG, write_by_status, write_text_outputs
 from quill.session import work_dir
 from quill.sources.tables import read_table
 
@@ -114,6 +114,21 @@ GROUP BY file_path, word
 """
 
 
+def file_word_tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, word, n, tf_idf): the weight of each word of each file, to find what files are about."""
+    return W.file_word_weights(text_lines(spark, folder, ["file_path", "line"]))
+
+
+FILE_WORD_TFIDF_SQL = f"""
+WITH c AS (SELECT file_path, word, CAST(count(*) AS BIGINT) AS n
+           FROM (SELECT file_path, unnest(regexp_extract_all(line, {_UNICODE})) AS word FROM text_lines) GROUP BY 1, 2)
+SELECT file_path, word, n,
+       n / sum(n) OVER (PARTITION BY file_path)
+         * ln((SELECT count(*) FROM (SELECT DISTINCT file_path FROM c)) / count(*) OVER (PARTITION BY word)) AS tf_idf
+FROM c
+"""
+
+
 def word_file_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """(word, files, n): files containing each Unicode word and its total count."""
     return W.word_file_frequency(text_lines(spark, folder, ["file_path", "line"]))
@@ -259,10 +274,16 @@ GROUP BY file_path
 """
 
 
-def split_words_by_length(spark: SparkSession, folder: str) -> DataFrame:
-    """Per line a ``chars`` row, then each ASCII token tagged ``short`` or ``words``; counters observed."""
-    tagged, _ = L.short_long_metrics(L.split_words_by_length(text_lines(spark, folder)))
-    return tagged
+def split_words_by_length(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Per line a ``chars`` row, then each ASCII token tagged ``short`` or ``words``.
+
+    The three are written as ``<output>/output=<tag>``; the number of short and of long words
+    is logged.
+    """
+    tagged, metrics = L.short_long_metrics(L.split_words_by_length(text_lines(spark, folder)))
+    written = write_by_status(tagged, output or work_dir(spark, "split_words_by_length"), "output")
+    LOG.info("split words metrics: %s", metrics.get)
+    return written.select(*tagged.columns)
 
 
 SPLIT_WORDS_BY_LENGTH_SQL = f"""

@@ -23,9 +23,10 @@ from quill.functions.encoding import is_utf8, utf8_bytes, utf8_text
 from quill.functions.json_events import EVENT_SCHEMA, check_event_payload, finite_or_null
 from quill.functions.text import UNICODE_WORD, is_blank, tokens, total_length
 from quill.operators.sinks import logged
+from quill.sources.paths import is_directory
+from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming.runner import (
     append_to_folder,
-    latest_per_key,
     per_batch,
     read_batches,
     write_batch,
@@ -433,23 +434,38 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("word", T.StringType()),
         T.StructField("n", T.LongType()),
         T.StructField("last_publish_time", T.TimestampType()),
+        T.StructField("version", T.LongType()),
     ]
 )
 
 
 def running_word_totals(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running (word, n, last_publish_time) kept in the state store; each micro-batch writes
-    the new totals of the words it changed (update mode)."""
+    """Running (word, n, last_publish_time) kept in the state store; each micro-batch replaces
+    the words it changed in the totals table.
+
+    The table is kept as two versions: a micro-batch reads the last one and overwrites the
+    one before, so a replayed batch finds its input unchanged and old totals don't pile up.
+    """
     good = stream.where(is_utf8("data")).select("publish_time", F.explode(tokens(utf8_text("data"), UNICODE_WORD)).alias("word"))
     totals = good.groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.max("publish_time").alias("last_publish_time")
     )
-    return per_batch(totals, lambda df, i: write_batch(df, f"{out}/updates", i), checkpoint, trigger, "update")
+
+    def replace(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("version", F.lit(batch_id).cast("long"))
+        if batch_id:
+            last = changed.sparkSession.read.schema(TOTALS_SCHEMA).parquet(f"{out}/totals/{(batch_id - 1) % 2}")
+            changed = last.join(changed, "word", "left_anti").withColumn("version", F.lit(batch_id).cast("long")).union(changed)
+        changed.write.mode("overwrite").parquet(f"{out}/totals/{batch_id % 2}")
+
+    return per_batch(totals, _with_batch_cache(replace), checkpoint, trigger, "update")
 
 
 def running_word_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    """The totals table: the newest update of every word."""
-    return latest_per_key(read_batches(spark, f"{out}/updates", TOTALS_SCHEMA), ["word"])
+    """The newest version of the totals table."""
+    versions = spark.read.schema(TOTALS_SCHEMA).parquet(f"{out}/totals/*")
+    newest = versions.agg(F.max("version")).scalar()
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 MONITOR_PARTIAL = T.StructType(
@@ -539,6 +555,23 @@ def publish_messages(
     return append_to_folder(messages, folder, checkpoint, trigger)
 
 
+def publish_once(counts: DataFrame, folder: str, topic: str) -> None:
+    """Append rows (message_id, payload) as messages of ``topic`` to a topic folder, leaving
+    out ids that the folder has already."""
+    now = F.current_timestamp()
+    messages = counts.select(
+        "message_id",
+        F.lit(topic).alias("topic"),
+        now.alias("publish_time"),
+        now.alias("received_at"),
+        F.col("payload").alias("data"),
+    )
+    if is_directory(folder):
+        published = counts.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(folder)
+        messages = messages.join(published.select("message_id"), "message_id", "left_anti")
+    messages.write.mode("append").parquet(folder)
+
+
 def encode_messages(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``payload`` = the UTF-8 bytes of ``text``."""
     return df.withColumn("payload", utf8_bytes(text))
@@ -592,16 +625,3 @@ def closed_window_counts(
         utf8_bytes(F.format_string("%s: %d", F.col("word"), F.col("n"))).alias("payload"),
     )
     return append_to_folder(published, out, checkpoint, trigger)
-
-
-def observed_totals(query: StreamingQuery, name: str = "word_metrics") -> dict:
-    """Sum the per-micro-batch observed metrics of a finished query."""
-    totals: dict = {}
-    for progress in query.recentProgress:
-        row = (progress.observedMetrics or {}).get(name)
-        if row is None:
-            continue
-        for k, v in row.asDict().items():
-            totals[k] = totals.get(k, 0) + (v or 0)
-    return totals
-

@@ -1,23 +1,21 @@
 """Starting streaming queries and the sinks they write to.
 
-Three sink shapes cover the jobs:
+These sinks cover the jobs:
 
 * ``append_to_folder``: Spark's file sink. Its commit log makes each micro-batch
   land exactly once, also across restarts from the checkpoint.
 * ``per_batch``: ``foreachBatch`` writing each micro-batch's output under
   ``<folder>/batch_id=<id>`` with overwrite. A micro-batch replayed after a failure
   has the same id and the same input, so it replaces its own earlier files.
-* ``read_batches`` / ``latest_per_key``: read those folders back, either all
-  rows (partial aggregates that a batch query merges) or the newest row per key
-  (tables updated in place).
+* ``read_batches``: reads those folders back, for example partial aggregates that a
+  batch query merges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,13 +72,3 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], full)
         raise
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the newest micro-batch for each key (a table updated in place).
-
-    ``max_by`` is a combinable aggregate, so no key's history is sorted or collected.
-    """
-    others = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    newest = F.max_by(F.struct(*others), F.col("batch_id"))
-    return rows.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col("_v")[c].alias(c) for c in others])

@@ -7,7 +7,6 @@ import os
 import shutil
 import time
 
-from pyspark.sql import functions as F
 
 from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming import jobs as J
@@ -124,7 +123,9 @@ def test_running_totals_restart(spark, tmp_path):
     for name in ("part-001", "part-002"):
         shutil.copytree(staged / name, live / name)
     run()
-    got = {r["word"]: (r["n"], r["last_publish_time"]) for r in J.running_word_totals_result(spark, str(tmp_path / "out")).collect()}
+    rows = J.running_word_totals_result(spark, str(tmp_path / "out")).collect()
+    got = {r["word"]: (r["n"], r["last_publish_time"]) for r in rows}
+    assert len(got) == len(rows)
     assert {w: n for w, (n, _) in got.items()} == {"x": 2, "y": 2, "z": 1}
     assert got["x"][1] == (T0 + dt.timedelta(seconds=9)).replace(tzinfo=None)
-    assert spark.read.parquet(str(tmp_path / "out" / "updates")).where(F.col("word") == "y").count() == 2
+    assert len(list((tmp_path / "out" / "totals").iterdir())) == 2  # the current version and the one before

@@ -13,6 +13,8 @@ from tests.oracle import assert_same, duck
 
 
 EXACT = [
+    (P.stream_dedupe_choice, P.STREAM_DEDUPE_CHOICE_SQL),
+    (P.streaming_wordcount, P.STREAMING_WORDCOUNT_SQL),
     (P.read_subscription_backlog, P.READ_SUBSCRIPTION_BACKLOG_SQL),
     (P.assign_message_windows, P.ASSIGN_MESSAGE_WINDOWS_SQL),
     (P.windowed_word_counts, P.WINDOWED_WORD_COUNTS_SQL),
@@ -31,6 +33,22 @@ def test_matches_duckdb(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), sf001, sql) > 0
 
 
+@pytest.mark.parametrize("job,sql", EXACT[:4] + EXACT[6:7] + EXACT[9:10], ids=lambda x: getattr(x, "__name__", ""))
+def test_matches_duckdb_where_redeliveries_differ(spark, odd_dir, job, sql):
+    assert assert_same(job(spark, odd_dir), odd_dir, sql) > 0
+
+
+def test_published_counts_are_read_back_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    first = P.publish_word_counts(spark, sf001, output=out)
+    ids = {r["message_id"] for r in first.select("message_id").collect()}
+    again = P.publish_word_counts(spark, sf001, output=out)  # a restart
+    assert len(ids) == first.count() == again.count() > 0
+    assert not again.where("message_id IS NULL OR topic IS NULL OR publish_time IS NULL OR data IS NULL").count()
+    with pytest.raises(ValueError):
+        P.publish_word_counts(spark, sf001, topic="a", subscription="b")
+
+
 def _unique_text(folder):
     _, rows = duck(folder, "SELECT message_id, topic, publish_time, received_at, data FROM text_messages ORDER BY received_at")
     seen = {}
