@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from quill.llm import blocks as B
 
 HOT = 20_000
-SHARD_BYTES = 4 << 20  # run text indexed at once
+SHARD_BYTES = 1 << 20  # run text indexed at once; an index takes about 90 times its text
 RUNS = "part int, block int, runs binary, texts binary, done binary"
 SPANS = "block int, spans binary"
 _BASE = 0x9E3779B97F4A7C15
