@@ -1,9 +1,8 @@
-"""Helpers shared by operators: parallelism for narrow inputs and checked broadcasts."""
+"""A helper shared by operators: parallelism for narrow inputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -23,12 +22,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if partitions >= max(2, target // 2):
         return df
     return df.repartition(target)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for ``df`` only after counting that it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned as is and the join shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

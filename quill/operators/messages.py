@@ -142,44 +142,43 @@ def redelivery_gaps(df: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(
-    df: DataFrame, max_lag_seconds: float = 60.0, bucket_seconds: int = 60
-) -> DataFrame:
+def late_arrivals(df: DataFrame, max_lag_seconds: float = 60.0) -> DataFrame:
     """Messages received after a message of the same topic published more than
     ``max_lag_seconds`` later.
 
-    P(m) = greatest publish_time among messages of m's topic received strictly
-    before m. The running maximum is split in two: inside m's own
-    (topic, arrival bucket) a window gives the running maximum and the bucket's
-    maximum in one pass; one row per bucket then carries the maximum of all
-    earlier buckets of the topic, and is joined back. Both branches read the same
-    (topic, bucket) shuffle, and only bucket rows are ordered per topic.
+    What a message is compared with, the greatest publish time received before it, depends
+    on its topic and time of receipt alone. So it is worked out on one row per time of
+    receipt: from the earlier ones of its second, the earlier seconds of its minute and the
+    earlier minutes of its topic. A second has at most a million of them, in microseconds,
+    however busy the topic is.
     """
     firsts = first_deliveries(
         df.select("message_id", "topic", "publish_time", "received_at"),
         order=("received_at", "publish_time", "topic"),
     )
-    width = int(bucket_seconds * 1_000_000)
     rows = firsts.select(
-        "message_id", "topic", "publish_time", "received_at",
-        _micros("received_at").alias("rx"), _micros("publish_time").alias("px"),
-    ).withColumn("bucket", F.floor(F.col("rx") / width))
-    bucket = Window.partitionBy("topic", "bucket")
-    inside = bucket.orderBy("rx").rangeBetween(Window.unboundedPreceding, -1)
-    windowed = rows.select(
         "*",
-        F.max("px").over(inside).alias("inner_max"),
-        F.max("px").over(bucket).alias("bucket_max"),
-        F.row_number().over(bucket.orderBy("rx", "message_id")).alias("_first"),
-    )
-    before = Window.partitionBy("topic").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = windowed.where(F.col("_first") == 1).select(
-        "topic", "bucket", F.max("bucket_max").over(before).alias("prior_max")
-    )
-    joined = windowed.join(prior, ["topic", "bucket"], "left")
-    p = F.greatest(F.col("prior_max"), F.col("inner_max"))
-    lag = (p - F.col("px")) / F.lit(1e6)
-    return joined.where(p.isNotNull() & (lag > max_lag_seconds)).select(
+        F.struct("topic").alias("feed"),  # unlike a bare NULL, it equals itself in joins
+        _micros("received_at").alias("rx"),
+        _micros("publish_time").alias("px"),
+    ).where("rx IS NOT NULL")
+
+    def newest_before(within: list[str], at: str) -> Column:
+        order = Window.partitionBy(*within).orderBy(at)
+        return F.max("px").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    newest = F.max("px").alias("px")
+    second = F.floor(F.col("rx") / F.lit(1_000_000))
+    times = rows.groupBy("feed", F.floor(second / F.lit(60)).alias("minute"), second.alias("second"), "rx").agg(newest)
+    seconds = times.groupBy("feed", "minute", "second").agg(newest)
+    minutes = seconds.groupBy("feed", "minute").agg(newest)
+    times = times.select("feed", "minute", "second", "rx", newest_before(["feed", "minute", "second"], "rx").alias("a"))
+    seconds = seconds.select("feed", "minute", "second", newest_before(["feed", "minute"], "second").alias("b"))
+    minutes = minutes.select("feed", "minute", newest_before(["feed"], "minute").alias("c"))
+    before = times.join(seconds.join(minutes, ["feed", "minute"]), ["feed", "minute", "second"])
+    before = before.select("feed", "rx", F.greatest("a", "b", "c").alias("newest"))
+    lag = (F.col("newest") - F.col("px")) / F.lit(1e6)
+    return rows.join(before, ["feed", "rx"]).where(lag > max_lag_seconds).select(
         "message_id", "topic", "publish_time", "received_at", lag.alias("lateness_seconds")
     )
 

@@ -115,16 +115,19 @@ FROM text_messages GROUP BY message_id
 """
 
 
-def _word_counts_run(spark: SparkSession, folder: str, window: str = "15 seconds", slide: str | None = None) -> str:
-    base = work_dir(spark, "windowed_word_counts")
+def _word_counts_run(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    base = output or work_dir(spark, "windowed_word_counts")
     messages = _messages(_text(spark, folder), base)
-    J.windowed_word_counts(messages, base, f"{base}/checkpoint", window=window, slide=slide)
+    J.windowed_word_counts(messages, base, f"{base}/checkpoint", window="15 seconds")
     return base
 
 
-def windowed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """(topic, window_start, window_end, word, n) over 15-second publish-time windows."""
-    return J.windowed_word_counts_result(spark, _word_counts_run(spark, folder), by_topic=True)
+def windowed_word_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """(topic, window_start, window_end, word, n) over 15-second publish-time windows.
+
+    What the stream writes, payloads set aside included, goes to ``output``.
+    """
+    return J.windowed_word_counts_result(spark, _word_counts_run(spark, folder, output), by_topic=True)
 
 
 _UNIQUE_TEXT = """(SELECT message_id, arg_min(topic, (received_at, data)) AS topic,

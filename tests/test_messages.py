@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quill.functions.json_events import check_event
+from quill.operators import messages as M
 from quill.plans import messages as P
 from tests.oracle import assert_same, duck
 
@@ -194,3 +195,20 @@ def test_route_blank_messages_match_python(spark, odd_dir):
                 want[(m, "words", i, w)] += 1
     got = Counter(tuple(r) for r in P.route_blank_messages(spark, odd_dir).collect())
     assert got == want
+
+
+def test_late_arrivals_within_one_busy_second(spark):
+    # Made-up messages: all received in one second, two of them at the same microsecond.
+    rows = [
+        ("new", "t", "2026-03-05 12:05:00", "2026-03-05 12:06:00.000001"),
+        ("old", "t", "2026-03-05 12:00:00", "2026-03-05 12:06:00.000002"),
+        ("tie", "t", "2026-03-05 12:00:00", "2026-03-05 12:06:00.000001"),
+        ("other", "u", "2026-03-05 12:00:00", "2026-03-05 12:06:00.000002"),
+        ("n1", None, "2026-03-05 12:05:00", "2026-03-05 12:06:00"),
+        ("n2", None, "2026-03-05 12:03:00", "2026-03-05 12:08:00"),
+    ]
+    frame = spark.createDataFrame(rows, "message_id string, topic string, p string, r string").selectExpr(
+        "message_id", "topic", "CAST(p AS timestamp) AS publish_time", "CAST(r AS timestamp) AS received_at"
+    )
+    late = {r["message_id"]: r["lateness_seconds"] for r in M.late_arrivals(frame).collect()}
+    assert late == {"old": 300.0, "n2": 120.0}
