@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quill.session import work_dir
 from quill.sources.tables import read_table
 
 SHARDS = 16
@@ -21,18 +22,26 @@ def shuffle_into_shards(
     First pass: seeded hashes scatter the rows evenly over buckets that fit in
     memory. Second pass: a Fisher-Yates shuffle of each bucket. The buckets one after
     the other are the new order; row p goes to shard p mod ``shards``, slot p div
-    ``shards``, so shard counts differ by one at most. Rows that are equal in every
-    column are numbered first, so that they scatter too.
+    ``shards``, so shard counts differ by one at most. Whole rows move once, to their
+    bucket. Where rows that are equal in every column would overfill one, they are
+    numbered first, so that they scatter too.
     """
     columns = rows.columns
     equal = rows.select(F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)]).alias("row"))
-    counted = equal.groupBy("row").agg(F.count(F.lit(1)).alias("n"))
+    keyed = equal.withColumn("key", F.xxhash64("row"))
     size = F.octet_length(F.to_json("row")) + 32
-    total = counted.agg(F.sum(size * F.col("n"))).first()[0] or 0
-    buckets = max(1, math.ceil(total / bucket_bytes))
-    copy = F.explode(F.sequence(F.lit(1), F.col("n")))
-    scattered = counted.select("row", copy.alias("copy")).withColumn(
-        "bucket", F.pmod(F.xxhash64("row", "copy", F.lit(seed)), F.lit(buckets))
+    alike = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes"))
+    crowded = (F.col("n") > 1) & (F.col("bytes") > bucket_bytes // 4)
+    found = alike.agg(F.sum("bytes").alias("bytes"), F.count_if(crowded).alias("crowded")).first()
+    buckets = max(1, math.ceil((found["bytes"] or 0) / bucket_bytes))
+    numbered = keyed.select("row", "key", F.lit(1).cast("bigint").alias("copy"))
+    if found["crowded"]:
+        keys = F.broadcast(alike.where(crowded).select("key"))  # four per bucket at most
+        counted = keyed.join(keys, "key", "left_semi").groupBy("row", "key").agg(F.count(F.lit(1)).alias("n"))
+        copies = counted.select("row", "key", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("copy"))
+        numbered = numbered.join(keys, "key", "left_anti").select("row", "key", "copy").union(copies)
+    scattered = numbered.withColumn(
+        "bucket", F.pmod(F.xxhash64("key", "copy", F.lit(seed)), F.lit(buckets)).cast("int")
     )
     # One small row per bucket: where it starts in the new order.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,11 +52,13 @@ def shuffle_into_shards(
     )
     # Sorted before the shuffle, and nothing is exchanged after it: a task that runs
     # again after a lost executor repeats the same order.
-    gathered = scattered.groupBy("bucket").agg(
-        F.sort_array(F.collect_list(F.struct(F.xxhash64("row", "copy").alias("h"), "copy", "row"))).alias("rows")
+    gathered = (
+        scattered.repartitionById(buckets, "bucket")
+        .groupBy("bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "copy", "row"))).alias("rows"))
     )
     shuffled = (
-        gathered.join(starts, "bucket")
+        gathered.join(F.broadcast(starts), "bucket")
         .sortWithinPartitions("bucket")
         .select("start", F.shuffle("rows", seed).alias("rows"))
         .select("start", F.posexplode("rows").alias("place", "one"))
@@ -61,24 +72,21 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard, rows by slot."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder of Parquet files per shard: a file per bucket, in the order of slots."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's size, text checksum, shard and slot."""
+    """Write the documents as shards; every written document's size, text checksum, shard and slot."""
+    path = work_dir(spark, "shards")
+    write_shards(shuffle_into_shards(read_table(spark, folder, "documents")), path)
     text = F.coalesce(F.col("text"), F.lit(""))
-    slim = read_table(spark, folder, "documents", ["doc_id", "text"]).select(
+    return spark.read.parquet(path).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(slim).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
-        "shard",
+        F.col("shard").cast("int").alias("shard"),
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
