@@ -42,7 +42,7 @@ def cut_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' places in training sequences."""
+    """The training sequences: the documents' token ids at their places."""
     return packing.pack_documents(docs)
 
 

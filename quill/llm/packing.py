@@ -2,7 +2,8 @@
 
 The plan is made over the histogram of lengths, which has at most one entry per
 possible length however many documents there are. Documents then take the planned
-places by their rank among the documents of equal length.
+places by their rank among the documents of equal length, and their token ids move
+there, so that the pieces of each sequence stand together in order.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quill.llm.blocks import apart, together
 from quill.llm.wordpieces import WordEncoder
-from quill.session import checkpoint_root
+from quill.session import work_dir
 from quill.sources.tables import read_table
 
 SEQUENCE = 2048
 END_ID = 0
 RANKED_AT_ONCE = 500_000  # pieces of one length that one task numbers
+UNPACKED_AT_ONCE = 1000  # pieces whose ids a task holds unpacked
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -62,8 +65,18 @@ def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool) -> DataFrame:
-    """Each document's ids and a closing id 0, cut only where longer than ``capacity``."""
+def packed_ids(ids: bytes) -> bytes:
+    """32-bit ids compressed for the way to their sequence, to about a third."""
+    return pa.compress(apart(np.frombuffer(ids, "<u4")), codec="zstd", asbytes=True)
+
+
+def unpacked_ids(data: bytes, length: int) -> bytes:
+    """Undo :func:`packed_ids` for ``length`` ids."""
+    return together(pa.decompress(data, 4 * length, codec="zstd", asbytes=True)).tobytes()
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
+    """Each document's packed ids and a closing id 0, cut only where longer than ``capacity``."""
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
     def encode(batches):
@@ -74,9 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool)
                 ids += END_ID.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append(
-                        (doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None)
-                    )
+                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), packed_ids(part)))
             if rows:
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
@@ -91,18 +102,23 @@ def pack_documents(
     docs: DataFrame,
     tokenizer: str | None = None,
     capacity: int = SEQUENCE,
-    keep_ids: bool = False,
+    keep_ids: bool = True,
 ) -> DataFrame:
-    """One row per piece: where in which training sequence it stands.
+    """The training sequences, one row per piece: its ids and where in which sequence they stand.
 
     ``docs`` has ``doc_id`` and ``text``; a missing text is an empty one, which is
     the closing id alone. Rows that share a doc_id are packed each on their own.
     ``tokenizer`` is a ``tokenizers`` file (default: word_bpe_49k.json in the folder
-    named by TOKENIZER_DIR). ``keep_ids`` adds the ids as little-endian 32-bit bytes.
+    named by TOKENIZER_DIR). ``ids`` are little-endian 32-bit bytes and ``ids_crc32``
+    is their checksum, taken at their place. The ids always move there; without
+    ``keep_ids`` only the result leaves them out.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    checkpoint_root(docs.sparkSession)
-    pieces = token_pieces(docs, tokenizer, capacity, keep_ids).checkpoint()
+    path = work_dir(docs.sparkSession, "pieces")
+    whole = token_pieces(docs, tokenizer, capacity).withColumn("key", F.monotonically_increasing_id())
+    whole.write.parquet(path)
+    whole = docs.sparkSession.read.parquet(path)
+    pieces = whole.select("key", "doc_id", "piece", "length", "ids_crc32")
     most = pieces.groupBy("length").count().collect()  # at most ``capacity`` rows
     plan = best_fit({r["length"]: r["count"] for r in most}, capacity)
     deals = max([1, *(-(-r["count"] // RANKED_AT_ONCE) for r in most)])
@@ -115,9 +131,8 @@ def pack_documents(
     held = held.select("length", "deal", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     order = Window.partitionBy("length", "deal").orderBy("doc_id", "piece", "ids_crc32")
     ranked = dealt.withColumn("rank", F.row_number().over(order) - 1).join(held, ["length", "deal"])
-    ranked = ranked.select(*pieces.columns, (F.col("rank") + F.col("before")).alias("rank"))
-    places = [T.StructField(c, T.LongType()) for c in ("sequence_id", "offset")]
-    schema = T.StructType(pieces.schema.fields + places)
+    ranked = ranked.select("key", "length", (F.col("rank") + F.col("before")).alias("rank"))
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("key", "sequence_id", "offset")])
     step = max(r["count"] for r in most) + 1 if most else 1
 
     def place(batches):
@@ -130,13 +145,28 @@ def pack_documents(
             nth = rank - row[:, 1]
             sequence = row[:, 3] + nth // row[:, 2]
             offset = row[:, 4] + nth % row[:, 2] * length
-            columns = batch.columns[:-1] + [pa.array(sequence), pa.array(offset)]
+            columns = [batch.column("key"), pa.array(sequence), pa.array(offset)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    placed = ranked.mapInArrow(place, schema)
+    def unpack(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, UNPACKED_AT_ONCE):
+                some = batch.slice(at, UNPACKED_AT_ONCE)
+                ids = list(map(unpacked_ids, some.column("ids").to_pylist(), some.column("length").to_pylist()))
+                columns = dict(zip(some.schema.names, some.columns))
+                columns |= {"ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()), "ids": pa.array(ids, pa.binary())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    sequences = (
+        whole.join(ranked.mapInArrow(place, schema), "key")
+        .select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
+        .repartition("sequence_id")
+        .sortWithinPartitions("sequence_id", "offset")
+    )
+    placed = sequences.mapInArrow(unpack, sequences.schema)
     return placed if keep_ids else placed.drop("ids")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces with their training sequence and place in it."""
-    return pack_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    """Build the training sequences; every piece's place in them and the checksum of the ids there."""
+    return pack_documents(read_table(spark, folder, "documents", ["doc_id", "text"]), keep_ids=False)

@@ -79,3 +79,24 @@ def test_round_trip(spark, sf001, monkeypatch, ranked_at_once):
             end += length
         assert end <= 500
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 500 + 1
+
+
+@needs_tokenizer
+def test_sequences_stand_together_in_order(spark, sf001, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+    monkeypatch.setattr(packing, "UNPACKED_AT_ONCE", 7)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(300)
+    ended, current = set(), (None, 0)
+    for r in packing.pack_documents(docs).collect():
+        if r.sequence_id != current[0]:
+            ended.add(current[0])
+            current = (r.sequence_id, 0)
+        assert r.sequence_id not in ended and r.offset == current[1]
+        current = (r.sequence_id, r.offset + len(r["ids"]) // 4)
+
+
+@needs_tokenizer
+def test_checksums_are_those_of_the_placed_ids(spark, sf001, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+    monkeypatch.setattr(packing, "unpacked_ids", lambda data, length: b"placed")
+    assert {r.ids_crc32 for r in packing.packed_sequences(spark, sf001).collect()} == {zlib.crc32(b"placed")}

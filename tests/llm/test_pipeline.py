@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import pytest
 
@@ -22,3 +23,5 @@ def test_stages_keep_columns_and_shrink_the_corpus(spark, odd_dir, tmp_path):
             assert 0.5 * before < docs.count() <= before
             before = docs.count()
     assert docs.where("piece = 0").count() == before
+    for r in docs.collect():
+        assert len(r["ids"]) == 4 * r.length and zlib.crc32(r["ids"]) == r.ids_crc32
