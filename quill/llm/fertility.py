@@ -9,6 +9,7 @@ scripts, so each script has its own bands.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -47,10 +48,28 @@ SCRIPTS = (
     (0x41, 0x24F, "latin"),
     (0x370, 0x3FF, "greek"),
     (0x400, 0x52F, "cyrillic"),
+    (0x530, 0x58F, "armenian"),
+    (0x590, 0x5FF, "hebrew"),
     (0x600, 0x6FF, "arabic"),
+    (0x900, 0x97F, "devanagari"),
+    (0x980, 0x9FF, "bengali"),
+    (0xA00, 0xA7F, "gurmukhi"),
+    (0xA80, 0xAFF, "gujarati"),
+    (0xB80, 0xBFF, "tamil"),
+    (0xC00, 0xC7F, "telugu"),
+    (0xC80, 0xCFF, "kannada"),
+    (0xD00, 0xD7F, "malayalam"),
+    (0xE00, 0xE7F, "thai"),
+    (0x1000, 0x109F, "burmese"),
+    (0x10A0, 0x10FF, "georgian"),
+    (0x1200, 0x139F, "ethiopic"),
+    (0x1780, 0x17FF, "khmer"),
     (0x3040, 0x30FF, "kana"),
     (0x4E00, 0x9FFF, "han"),
     (0xAC00, 0xD7AF, "hangul"),
+    (0xE000, 0xF8FF, "broken"),  # private use
+    (0xFFFD, 0xFFFF, "broken"),  # what decoders put for bytes they can't read
+    (0xF0000, 0x10FFFF, "broken"),  # private use
 )
 BANDS = {
     "latin": Band((1.2, 12.0), 0.15, 0.42),
@@ -60,9 +79,33 @@ BANDS = {
     "kana": Band((0.3, 4.0), 0.8, 0.35),
     "han": Band((0.25, 4.0), 0.9, 0.35),
     "hangul": Band((0.25, 4.0), 0.95, 0.3),
+    # Mostly single letters to the tokenizer, so that entropy falls with a text's length.
+    "armenian": Band((0.5, 8.0), 0.45, 0.25),
+    "hebrew": Band((0.5, 8.0), 0.2, 0.25),
+    "devanagari": Band((0.5, 8.0), 0.3, 0.25),
+    "bengali": Band((0.5, 8.0), 0.35, 0.25),
+    "tamil": Band((0.5, 8.0), 0.35, 0.25),
+    "telugu": Band((0.35, 8.0), 0.75, 0.25),
+    "kannada": Band((0.35, 8.0), 0.75, 0.25),
+    "malayalam": Band((0.27, 4.0), 0.95, 0.2),
+    "burmese": Band((0.4, 8.0), 0.75, 0.25),
+    "thai": Band((0.5, 8.0), 0.3, 0.25),
+    "georgian": Band((0.5, 8.0), 0.2, 0.25),
+    "khmer": Band((0.45, 8.0), 0.6, 0.25),
+    # Mostly bytes to the tokenizer.
+    "gurmukhi": Band((0.27, 4.0), 0.95, 0.2),
+    "gujarati": Band((0.27, 4.0), 0.95, 0.2),
+    "ethiopic": Band((0.27, 4.0), 0.92, 0.2),
+    # No prose consists of broken characters: what Latin prose must meet, they can't.
+    "broken": Band((1.2, 12.0), 0.15, 0.42),
+    # Sums or emoji vary; dumps of numbers are a dozen tokens over and over.
+    "signs": Band((0.25, 8.0), 0.75, 0.5),
+    # Letters of rare scripts, which the tokenizer knows as bytes only: entropy decides.
     "other": Band((0.2, 12.0), 1.0, 0.25),
 }
-_EDGES = np.array([edge for first, last, _ in SCRIPTS for edge in (first, last + 1)])
+_RANGE_OF = np.zeros(0x110000, np.uint8)  # by code point: 1 and up for the ranges of SCRIPTS
+for _number, (_first, _last, _) in enumerate(SCRIPTS, 1):
+    _RANGE_OF[_first : _last + 1] = _number
 
 RULES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -84,10 +127,15 @@ def repeated_words(hashes: np.ndarray, window: int = REPEAT_WINDOW) -> int:
 
 
 def main_script(text: str) -> str:
-    """The script that most characters of ``text`` belong to."""
+    """The script that most characters of ``text`` belong to.
+
+    Without any of a known script it is "other" if letters prevail, else "signs".
+    """
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    within = np.bincount(np.searchsorted(_EDGES, points, "right"), minlength=len(_EDGES) + 1)[1::2]
-    return SCRIPTS[int(within.argmax())][2] if within.any() else "other"
+    within = np.bincount(_RANGE_OF[points], minlength=len(SCRIPTS) + 1)[1:]
+    if within.any():
+        return SCRIPTS[int(within.argmax())][2]
+    return "other" if 2 * sum(unicodedata.category(c)[0] in "LM" for c in text) > len(text) else "signs"
 
 
 class _Measures:
