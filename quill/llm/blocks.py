@@ -88,17 +88,17 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def apart(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with their first bytes first, then the second ones, and so on.
+def apart(numbers: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of ``width`` bytes with their first bytes first, then the second ones, and so on.
 
     Most counts are small, so compression drops the high bytes when they stand together.
     """
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def together(data: bytes) -> np.ndarray:
+def together(data: bytes, width: int = 4) -> np.ndarray:
     """Undo :func:`apart`."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def pack_keys(keys: np.ndarray, counts: np.ndarray, parts: int):
@@ -138,19 +138,18 @@ def total_counts(asked: pa.Table) -> pa.Table:
     unpacked = [unpack_keys(x) for x in data]
     _, back = np.unique(np.concatenate([k for k, _ in unpacked]), return_inverse=True)
     counts = np.concatenate([c for _, c in unpacked])
-    totals = np.bincount(back, weights=counts)[back]
-    totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
+    totals = np.bincount(back, weights=counts)[back]  # exact up to 2 ** 53
     at = np.cumsum([0] + [len(k) for k, _ in unpacked])
     part = asked.column("part").to_pylist()
-    return packed_table(part, block, [apart(totals[a:b]) for a, b in zip(at[:-1], at[1:])])
+    return packed_table(part, block, [apart(totals[a:b], 8) for a, b in zip(at[:-1], at[1:])])
 
 
 def answers_in_order(answers: pa.Table, order: np.ndarray) -> np.ndarray:
     """The totals for the keys of one block, in the keys' own order."""
     pairs = sorted(zip(answers.column("part").to_pylist(), answers.column("data").to_pylist()))
-    out = np.zeros(len(order), np.uint32)
+    out = np.zeros(len(order), np.int64)
     if pairs:
-        out[order] = np.concatenate([together(data) for _, data in pairs])
+        out[order] = np.concatenate([together(data, 8) for _, data in pairs])
     return out
 
 

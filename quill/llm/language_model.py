@@ -23,7 +23,7 @@ from quill.sources.tables import read_table
 
 _END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line break
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
-BUCKETS = 34  # contexts by the power of two of their count
+BUCKETS = 64  # contexts by the power of two of their count
 STEPS = 4  # histogram bins per factor of two
 
 
@@ -73,7 +73,7 @@ def _counted_tokens(docs: DataFrame, train: Column) -> tuple[DataFrame, list[str
         sums = lambda x: np.add.reduceat(x, start)
         packer = zstandard.ZstdCompressor(1)
         counts = [
-            packer.compress(word[a:b].tobytes() + pair[a:b].tobytes())
+            packer.compress(B.apart(np.concatenate([word[a:b], pair[a:b]]), 8))
             for a, b in zip(start.tolist(), one.ends.tolist())
         ]
         return pa.table(
@@ -97,7 +97,7 @@ def _counted_tokens(docs: DataFrame, train: Column) -> tuple[DataFrame, list[str
 
 def _unpacked(n_tokens: int, data: bytes):
     """(word, pair, context) counts of one document's tokens."""
-    word, pair = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint32).reshape(2, -1)
+    word, pair = B.together(zstandard.ZstdDecompressor().decompress(data), 8).reshape(2, -1)
     return word.astype(np.float64), pair.astype(np.float64), np.roll(word, 1).astype(np.float64)
 
 
