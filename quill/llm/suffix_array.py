@@ -2,9 +2,10 @@
 
 Suffixes are classified as smaller (S) or larger (L) than their right neighbour.
 Only the leftmost S suffixes are sorted, by naming the substrings between them and
-sorting the string of names in the same way; all other suffixes are then induced
-from their order in two sweeps over the first characters. A sweep handles one
-bucket of equal first characters at a time as array operations.
+sorting the string of names; all other suffixes are then induced from their order
+in two sweeps over the first characters. A sweep handles one bucket of equal first
+characters at a time as array operations. That is slow with many different
+characters, so strings of over 2,048 names are sorted by prefix doubling instead.
 """
 
 from __future__ import annotations
