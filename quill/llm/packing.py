@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quill.llm.blocks import apart, together
-from quill.llm.wordpieces import WordEncoder
+from quill.llm.wordpieces import encoder, ids_and_texts, texts_by_size
 from quill.session import work_dir
 from quill.sources.tables import read_table
 
@@ -65,14 +65,17 @@ def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
-def packed_ids(ids: bytes) -> bytes:
-    """32-bit ids compressed for the way to their sequence, to about a third."""
-    return pa.compress(apart(np.frombuffer(ids, "<u4")), codec="zstd", asbytes=True)
+def packed_ids(ids: np.ndarray) -> bytes:
+    """32-bit ids compressed for the way to their sequence; the first byte says how wide they are."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + pa.compress(apart(ids, width), codec="zstd", asbytes=True)
 
 
 def unpacked_ids(data: bytes, length: int) -> bytes:
     """Undo :func:`packed_ids` for ``length`` ids."""
-    return together(pa.decompress(data, 4 * length, codec="zstd", asbytes=True)).tobytes()
+    width = data[0]
+    ids = together(pa.decompress(data[1:], width * length, codec="zstd", asbytes=True), width)
+    return ids.astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
@@ -80,22 +83,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
     def encode(batches):
-        encoder = WordEncoder(tokenizer)
-        for batch in batches:
+        for doc, texts in texts_by_size(batches):
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.ids(batch.column(1).to_pylist())):
-                ids += END_ID.to_bytes(4, "little")
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), packed_ids(part)))
+            for doc_id, ids in zip(doc, encoder(tokenizer).ids(texts)):
+                ids = np.append(ids, np.uint32(END_ID))
+                for piece, at in enumerate(range(0, len(ids), capacity)):
+                    part = ids[at : at + capacity]
+                    rows.append((doc_id, piece, at, len(part), zlib.crc32(part), packed_ids(part)))
             if rows:
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
                 arrays = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    body = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.select(F.col("doc_id").cast("bigint"), body.alias("text")).mapInArrow(encode, schema)
+    return ids_and_texts(docs).mapInArrow(encode, schema)
 
 
 def pack_documents(

@@ -8,9 +8,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quill.llm import packing
+from quill.llm.wordpieces import texts_by_size
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer file")
@@ -38,15 +40,25 @@ def test_plan_places_each_piece_once():
 
 
 @needs_tokenizer
-def test_word_cache_gives_the_tokenizers_ids():
+def test_texts_get_the_tokenizers_ids():
     from tokenizers import Tokenizer
 
-    from quill.llm.wordpieces import WordEncoder
+    from quill.llm.wordpieces import TextEncoder
 
-    texts = ["It's ONE two x y\x1cz", "é ́a ΣΑΣ  ΟΔΟΣ.", "a<|endoftext|>b", "", " 12 ''s don't", "ﬁ İ 漢字"]
+    texts = ["It's ONE two x y\x1cz", "é ́a ΣΑΣ  ΟΔΟΣ.", "a<|endoftext|>b", "", " 12 ''s don't", "ﬁ İ 漢字", None]
+    texts += ["  A1b2!!é??\t", "K Å ÷×", "ß ẞ ÿ ÞORN", "a\x0bb", "a" * 5000, "x\x85y\xa0z", "$$$.%5", "\n"]
     plain = Tokenizer.from_file(TOKENIZER)
-    for text, ids in zip(texts, WordEncoder(TOKENIZER).ids([t.encode() for t in texts])):
-        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts, TextEncoder(TOKENIZER).ids(pa.array(texts)), strict=True):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
+def test_batches_are_sliced_by_size():
+    batch = pa.record_batch([pa.array([1, 2, 3, 4]), pa.array(["abc", "", "defgh", "i"])], names=["doc_id", "text"])
+    assert [(ids, texts.to_pylist()) for ids, texts in texts_by_size([batch], 3)] == [
+        ([1, 2], ["abc", ""]),
+        ([3], ["defgh"]),
+        ([4], ["i"]),
+    ]
 
 
 @needs_tokenizer
