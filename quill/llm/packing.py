@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quill.llm.blocks import apart, together
-from quill.llm.wordpieces import encoder, ids_and_texts, texts_by_size
+from quill.llm.wordpieces import TextEncoder, ids_and_texts, texts_by_size
 from quill.session import work_dir
 from quill.sources.tables import read_table
 
@@ -83,9 +83,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
     def encode(batches):
+        encoder = TextEncoder(tokenizer)
         for doc, texts in texts_by_size(batches):
             rows = []
-            for doc_id, ids in zip(doc, encoder(tokenizer).ids(texts)):
+            for doc_id, ids in zip(doc, encoder.ids(texts)):
                 ids = np.append(ids, np.uint32(END_ID))
                 for piece, at in enumerate(range(0, len(ids), capacity)):
                     part = ids[at : at + capacity]

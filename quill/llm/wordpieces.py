@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,9 +89,3 @@ class TextEncoder:
         ends = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
         nth = np.cumsum([0] + [r != "" for r in runs])
         return pa.ListArray.from_arrays(pa.array(ends[nth], pa.int32()), pa.array(ids))
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, kept for the tasks that follow in the same Python worker."""
-    return TextEncoder(path)
