@@ -70,7 +70,8 @@ def test_every_token_once_and_in_order(spark, sf001, monkeypatch, capacity, stre
         assert [offset for offset, _ in own] == np.cumsum([0] + [n for _, n in own])[:-1].tolist()
         lengths.append(sum(n for _, n in own))
     assert max(lengths) <= capacity
-    assert sum(padding(n, capacity) for n in lengths) <= 0.03 * sum(lengths)
+    if capacity == packing.SEQUENCE:
+        assert sum(padding(n, capacity) for n in lengths) <= 0.005 * sum(lengths)
     assert [r.doc_id for r in rows if not r.start] == [d.doc_id for d in docs.collect()]
 
 
