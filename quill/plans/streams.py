@@ -3,26 +3,25 @@
 Each job reads ``text_messages.parquet`` or ``json_messages.parquet`` of the
 folder as a file stream, runs until the available input is processed
 (``availableNow``), and returns its output read back as a batch DataFrame.
-Outputs and checkpoints go to a fresh folder under the session's checkpoint
-folder. The ``quill.streaming.jobs`` functions behind them take a trigger; with
-``{"processingTime": "10 seconds"}`` they run continuously instead.
-
-A message may be delivered several times with different payloads. Jobs that count
-messages first let every delivery land, then go on with each message's earliest
-one, so that no result depends on the order in which files were read.
+Outputs and checkpoints go to the folder ``output``. Called again with the same
+``output``, a job goes on where it stopped: it reads the new messages only, and its
+result covers all. Without ``output`` it gets a fresh folder under the session's
+checkpoint folder. The ``quill.streaming.jobs`` functions behind them take a trigger;
+with ``{"processingTime": "10 seconds"}`` they run continuously instead.
+
+A message may be delivered several times with different payloads. Each counts once, by
+its earliest delivery, so that no result depends on the order in which files were read.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.functions.encoding import is_utf8, utf8_bytes, utf8_text
-from quill.functions.text import UNICODE_WORD, is_blank, tokens, total_length
+from quill.functions.encoding import utf8_bytes
 from quill.operators.messages import chosen_deliveries, first_deliveries
-from quill.operators.sinks import LOG, write_by_status
 from quill.session import work_dir
 from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming import jobs as J
@@ -51,18 +50,18 @@ def _landed(stream: DataFrame, base: str) -> DataFrame:
     return stream.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(f"{base}/deliveries")
 
 
-def _messages(stream: DataFrame, base: str, key: tuple[str, ...] = ("message_id",)) -> DataFrame:
-    """A stream of each message once, by its earliest delivery."""
-    first_deliveries(_landed(stream, base), key).write.parquet(f"{base}/messages")
-    return message_stream(stream.sparkSession, f"{base}/messages")
+def _output(spark: SparkSession, job: str, output: str | None) -> str:
+    return output.rstrip("/") if output else work_dir(spark, job)
 
 
-def stream_dedupe_choice(spark: SparkSession, folder: str, source: str = "text_messages") -> DataFrame:
+def stream_dedupe_choice(
+    spark: SparkSession, folder: str, source: str = "text_messages", output: str | None = None
+) -> DataFrame:
     """One delivery per message id, the same in every run, and how many payloads the id came with."""
     if source not in ("text_messages", "json_messages"):
         raise ValueError(f"unknown message table {source!r}")
     stream = message_stream(spark, folder, source)
-    return chosen_deliveries(_landed(stream, work_dir(spark, "stream_dedupe_choice")))
+    return chosen_deliveries(_landed(stream, _output(spark, "stream_dedupe_choice", output)))
 
 
 STREAM_DEDUPE_CHOICE_SQL = """
@@ -74,10 +73,10 @@ FROM (SELECT message_id, min({'received_at': received_at, 'data': data, 'publish
 
 
 def read_subscription_backlog(
-    spark: SparkSession, folder: str, subscription: str = MONITOR_SUBSCRIPTION
+    spark: SparkSession, folder: str, subscription: str = MONITOR_SUBSCRIPTION, output: str | None = None
 ) -> DataFrame:
     """Every delivery of the subscription's messages, backlog included."""
-    base = work_dir(spark, "read_subscription_backlog")
+    base = _output(spark, "read_subscription_backlog", output)
     received = subscription_stream(spark, folder, subscription, _text(spark, folder))
     append_to_folder(received.select("message_id", "publish_time", "data"), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
@@ -90,20 +89,20 @@ WHERE s.subscription = 'projects/proj-alpha-17/subscriptions/text-feed-monitor'
 
 
 def read_topic_from_start(
-    spark: SparkSession, folder: str, topic: str = TEXT_TOPIC, start: str = JOB_START
+    spark: SparkSession, folder: str, topic: str = TEXT_TOPIC, start: str = JOB_START, output: str | None = None
 ) -> DataFrame:
     """Each message of ``topic`` published from ``start`` on, once.
 
     The stream keeps every delivery; the earliest received one is chosen on reading, so
     the result does not depend on the order in which files were read.
     """
-    landed = _landed(topic_from(_text(spark, folder), topic, start), work_dir(spark, "read_topic_from_start"))
+    landed = _landed(topic_from(_text(spark, folder), topic, start), _output(spark, "read_topic_from_start", output))
     return first_deliveries(landed).select("message_id", "publish_time", "data")
 
 
-def assign_message_windows(spark: SparkSession, folder: str) -> DataFrame:
+def assign_message_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each message once, by its earliest delivery, with the 15-second window of its publish time."""
-    landed = _landed(_text(spark, folder), work_dir(spark, "assign_message_windows"))
+    landed = _landed(_text(spark, folder), _output(spark, "assign_message_windows", output))
     return J.assign_windows(first_deliveries(landed))
 
 
@@ -115,10 +114,12 @@ FROM text_messages GROUP BY message_id
 """
 
 
-def _word_counts_run(spark: SparkSession, folder: str, output: str | None = None) -> str:
-    base = output or work_dir(spark, "windowed_word_counts")
-    messages = _messages(_text(spark, folder), base)
-    J.windowed_word_counts(messages, base, f"{base}/checkpoint", window="15 seconds")
+MESSAGE = ("message_id",)
+
+
+def _word_counts_run(spark: SparkSession, folder: str, output: str | None) -> str:
+    base = _output(spark, "windowed_word_counts", output)
+    J.windowed_word_counts(_text(spark, folder), base, f"{base}/checkpoint", message_key=MESSAGE)
     return base
 
 
@@ -143,26 +144,24 @@ GROUP BY ALL
 """
 
 
-def sliding_window_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def sliding_window_word_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """(window_start, window_end, word, n) over 60-second windows sliding by 15 seconds.
 
     The stream writes 15-second tumbling partials; each sliding window sums four of them.
     """
-    tumbling = J.windowed_word_counts_result(spark, _word_counts_run(spark, folder), by_topic=False)
+    tumbling = J.windowed_word_counts_result(spark, _word_counts_run(spark, folder, output), by_topic=False)
     return J.sliding_from_tumbling(tumbling, 60, 15)
 
 
-def windowed_top_words(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+def windowed_top_words(spark: SparkSession, folder: str, k: int = 3, output: str | None = None) -> DataFrame:
     """(window_start, rank, word, n): the top ``k`` words of each 15-second window."""
-    counts = J.windowed_word_counts_result(spark, _word_counts_run(spark, folder), by_topic=False)
+    counts = J.windowed_word_counts_result(spark, _word_counts_run(spark, folder, output), by_topic=False)
     return J.top_words_per_window(counts, k)
 
 
-def windowed_word_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def windowed_word_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """(topic, window) message, blank-message and word metrics over 15-second windows."""
-    base = work_dir(spark, "windowed_word_metrics")
-    J.windowed_word_metrics(_messages(_text(spark, folder), base), base, f"{base}/checkpoint")
-    return J.windowed_word_metrics_result(spark, base)
+    return J.windowed_word_metrics_result(spark, _word_counts_run(spark, folder, output))
 
 
 def running_word_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -170,43 +169,52 @@ def running_word_totals(spark: SparkSession, folder: str, output: str | None = N
 
     Payloads that are not UTF-8 go to ``<output>/quarantine``.
     """
-    base = output or work_dir(spark, "running_word_totals")
-    messages = _messages(_text(spark, folder), base)
-    J.quarantine_stream(messages, f"{base}/quarantine", f"{base}/quarantine-checkpoint")
-    J.running_word_totals(messages, base, f"{base}/checkpoint")
+    base = _output(spark, "running_word_totals", output)
+    J.running_word_totals(_text(spark, folder), base, f"{base}/checkpoint", message_key=MESSAGE)
     return J.running_word_totals_result(spark, base)
 
 
-def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_message_volume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Messages, payload bytes and empty payloads per topic and UTC hour over both streams."""
-    base = work_dir(spark, "hourly_message_volume")
+    base = _output(spark, "hourly_message_volume", output)
     both = _text(spark, folder).unionByName(_json(spark, folder))
-    J.hourly_volume(_messages(both, base, ("topic", "message_id")), base, f"{base}/checkpoint")
+    J.hourly_volume(both, base, f"{base}/checkpoint", message_key=("topic", "message_id"))
     return J.hourly_volume_result(spark, base)
 
 
-def approx_distinct_words_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_words_per_hour(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """HyperLogLog estimate of distinct words per topic and hour, with exact message counts."""
-    base = work_dir(spark, "approx_distinct_words_per_hour")
-    J.distinct_words_per_hour(_messages(_text(spark, folder), base), base, f"{base}/checkpoint")
+    base = _output(spark, "approx_distinct_words_per_hour", output)
+    J.distinct_words_per_hour(_text(spark, folder), base, f"{base}/checkpoint", message_key=MESSAGE)
     return J.distinct_words_per_hour_result(spark, base)
 
 
-def json_action_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+def json_action_counts_per_minute(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accepted events, distinct users and finite value totals per action and minute."""
-    base = work_dir(spark, "json_action_counts_per_minute")
-    J.action_counts_per_minute(_messages(_json(spark, folder), base), base, f"{base}/checkpoint")
+    base = _output(spark, "json_action_counts_per_minute", output)
+    J.action_counts_per_minute(_json(spark, folder), base, f"{base}/checkpoint", message_key=MESSAGE)
     return J.action_counts_per_minute_result(spark, base)
 
 
 def stream_json_to_table(
-    spark: SparkSession, folder: str, subscription: str = LOADER_SUBSCRIPTION, trigger: dict | None = None
+    spark: SparkSession,
+    folder: str,
+    subscription: str = LOADER_SUBSCRIPTION,
+    trigger: dict | None = None,
+    table: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Accepted events of the subscription appended to an event table; rejected ones quarantined."""
-    base = work_dir(spark, "stream_json_to_table")
-    table = f"app_events_{uuid.uuid4().hex[:8]}"
-    stream = _messages(subscription_stream(spark, folder, subscription, _json(spark, folder)), base)
-    query = J.json_to_table(spark, stream, table, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", trigger)
+    """Accepted events of the subscription appended to ``table``; rejected ones quarantined.
+
+    The table is created under ``output`` if it does not exist. Without ``table`` it gets a
+    name of its own. Without ``trigger`` events are loaded every 10 seconds until there are no more.
+    """
+    base = _output(spark, "stream_json_to_table", output)
+    table = table or f"app_events_{uuid.uuid4().hex[:8]}"
+    stream = subscription_stream(spark, folder, subscription, _json(spark, folder))
+    query = J.json_to_table(
+        spark, stream, table, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", trigger, message_key=MESSAGE
+    )
     if query.isActive:  # a bounded run: load what there is, then stop
         try:
             query.processAllAvailable()
@@ -219,43 +227,17 @@ def _publish_counts(spark: SparkSession, stream: DataFrame, output: str, topic:
     """Count the stream's words per 15-second window and publish each count to ``<output>/topic``.
 
     Returns the counts (window_start, window_end, word, n, payload). Undecodable messages
-    are kept in ``<output>/messages/status=not_utf8`` and word metrics in ``<output>/metrics``.
-    Called again with the same ``output`` after a stop, it reads on from the checkpoint and
-    publishes only windows and words that were not published yet.
+    are kept in ``<output>/quarantine`` and word metrics in ``<output>/metrics``.
+    Called again with the same ``output`` after a stop, it counts the new messages and
+    publishes the counts that are new or have changed.
     """
-    ok, toks = is_utf8("data"), tokens("text", UNICODE_WORD)
-    metrics = Observation("word_metrics")
-    messages = (
-        first_deliveries(_landed(stream, output))
-        .withColumn("status", F.when(ok, "decoded").otherwise("not_utf8"))
-        .withColumn("text", F.when(ok, utf8_text("data")))
-        .observe(
-            metrics,
-            F.coalesce(F.sum(F.when(ok, F.size(toks))), F.lit(0)).alias("words"),
-            F.coalesce(F.sum(F.when(ok, total_length(toks))), F.lit(0)).alias("word_lengths"),
-            F.count_if(ok & is_blank("text")).alias("empty_messages"),
-        )
-    )
-    messages = write_by_status(messages, f"{output}/messages")
-    LOG.info("word metrics: %s", metrics.get)
-    spark.createDataFrame([metrics.get]).write.mode("overwrite").json(f"{output}/metrics")
-    w = F.window("publish_time", "15 seconds")
-    counts = (
-        messages.where("status = 'decoded'")
-        .select(w.alias("w"), F.explode(toks).alias("word"))
-        .groupBy("w", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "word",
-            "n",
-            utf8_bytes(F.concat("word", F.lit(": "), F.col("n").cast("string"))).alias("payload"),
-        )
-    )
-    message_id = F.concat_ws("/", F.unix_seconds("window_start").cast("string"), "word")
-    J.publish_once(counts.withColumn("message_id", message_id), f"{output}/topic", topic)
-    return counts
+    J.windowed_word_counts(stream, output, f"{output}/checkpoint", message_key=MESSAGE)
+    counts = J.windowed_word_counts_result(spark, output, by_topic=False)
+    J.publish_counts(counts, f"{output}/topic", topic)
+    J.windowed_word_metrics_result(spark, output).agg(
+        *[F.sum(c).alias(name) for c, name in (("words", "words"), ("word_lengths", "word_lengths"), ("blank_messages", "empty_messages"))]
+    ).write.mode("overwrite").json(f"{output}/metrics")
+    return counts.withColumn("payload", utf8_bytes(F.concat("word", F.lit(": "), F.col("n").cast("string"))))
 
 
 def streaming_wordcount(
@@ -267,7 +249,7 @@ def streaming_wordcount(
     published messages themselves.
     """
     stream = subscription_stream(spark, folder, subscription, _text(spark, folder))
-    return _publish_counts(spark, stream, output or work_dir(spark, "streaming_wordcount"), COUNTS_TOPIC)
+    return _publish_counts(spark, stream, _output(spark, "streaming_wordcount", output), COUNTS_TOPIC)
 
 
 STREAMING_WORDCOUNT_SQL = f"""
@@ -298,7 +280,7 @@ def publish_word_counts(
     """
     if topic and subscription:
         raise ValueError("give a topic or a subscription, not both")
-    output = output or work_dir(spark, "publish_word_counts")
+    output = _output(spark, "publish_word_counts", output)
     if subscription:
         stream = subscription_stream(spark, folder, subscription, _text(spark, folder))
     else:
@@ -321,14 +303,13 @@ def late_message_drop(spark: SparkSession, messages: str, lateness: str = "10 mi
     return spark.read.parquet(f"{base}/counts").select("window_start", "window_end", "word", "n")
 
 
-def stream_word_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_monitor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Word-length metrics of non-blank messages; blank ones routed to an ``empty`` output."""
-    base = work_dir(spark, "stream_word_monitor")
-    J.word_monitor(_messages(_text(spark, folder), base), base, f"{base}/checkpoint")
+    base = _output(spark, "stream_word_monitor", output)
+    J.word_monitor(_text(spark, folder), base, f"{base}/checkpoint", message_key=MESSAGE)
     return J.word_monitor_result(spark, base)
 
 
-
 # DuckDB statements of the stream results, over the tables read whole (each
 # message id once, its earliest delivery).
 

@@ -7,14 +7,16 @@ checkpoint folders and a trigger, and returns the started query. A matching
 Counting jobs that must not lose late messages aggregate each micro-batch
 into partial results (``write_batch``) and merge the partials when read:
 nothing waits in state for a watermark, a late message simply lands in a later
-partial, and a replayed micro-batch overwrites its own partial. Jobs whose
+partial, and a replayed micro-batch overwrites its own partial. With a
+``message_key``, the deliveries of one message count once (see ``deliveries``);
+without one every row does. Jobs whose
 point is to emit a window once, when the watermark passes it, use Spark's
 stateful windowed aggregation in append mode instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,15 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quill.functions.encoding import is_utf8, utf8_bytes, utf8_text
 from quill.functions.json_events import EVENT_SCHEMA, check_event_payload, finite_or_null
 from quill.functions.text import UNICODE_WORD, is_blank, tokens, total_length
+from quill.operators.merged_table import merge_changes, read_merged
 from quill.operators.sinks import logged
 from quill.sources.paths import is_directory
 from quill.sources.tables import MESSAGE_SCHEMA
-from quill.streaming.runner import (
-    append_to_folder,
-    per_batch,
-    read_batches,
-    write_batch,
-)
+from quill.streaming.deliveries import per_message_batch
+from quill.streaming.runner import append_to_folder, batch_folder, read_batches, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -45,25 +44,19 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def _split_utf8(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    flagged = batch.withColumn("_ok", is_utf8("data"))
-    good = flagged.where("_ok").withColumn("text", utf8_text("data")).drop("_ok")
-    bad = flagged.where(~F.col("_ok")).select(
+    good = batch.where(is_utf8("data")).withColumn("text", utf8_text("data"))
+    bad = batch.where(~is_utf8("data") & (F.col("change") > 0)).select(
         "message_id", "topic", "publish_time", "received_at", "data", F.lit("not_utf8").alias("reason")
     )
     return good, bad
 
 
-def _with_batch_cache(body):
-    """Wrap a foreachBatch body so the micro-batch is computed once for all its outputs."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            body(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return handle
+def _changes(*values: Column) -> Column:
+    """Sum of the product of ``change`` and ``values``."""
+    product = F.col("change")
+    for value in values:
+        product = product * value
+    return F.coalesce(F.sum(product), F.lit(0)).cast("long")
 
 
 # --- plain streams written to a folder -------------------------------------------------
@@ -94,29 +87,30 @@ def windowed_word_counts(
     checkpoint: str,
     trigger: dict | None = None,
     window: str = "15 seconds",
-    slide: str | None = None,
+    message_key: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
-    """Partial (topic, window, word) counts per micro-batch; bad UTF-8 to ``out/quarantine``."""
+    """Partial word and message counts per (topic, window) of each micro-batch; bad UTF-8 to ``out/quarantine``."""
 
     def body(batch: DataFrame, batch_id: int) -> None:
         good, bad = _split_utf8(batch)
         write_batch(bad, f"{out}/quarantine", batch_id)
-        w = F.window("publish_time", window, slide) if slide else F.window("publish_time", window)
-        counts = (
-            good.select("topic", w.alias("w"), F.explode(tokens("text", UNICODE_WORD)).alias("word"))
-            .groupBy("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word")
-            .agg(F.count(F.lit(1)).alias("n"))
+        w = F.window("publish_time", window)
+        words = good.select("topic", w.alias("w"), F.explode(tokens("text", UNICODE_WORD)).alias("word"), "change")
+        counts = words.groupBy("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word")
+        write_batch(counts.agg(_changes().alias("n")), f"{out}/partials", batch_id)
+        messages = good.groupBy("topic", w.start.alias("window_start")).agg(
+            _changes().alias("messages"), _changes(is_blank("text").cast("int")).alias("blank_messages")
         )
-        write_batch(counts, f"{out}/partials", batch_id)
+        write_batch(messages, f"{out}/window_messages", batch_id)
 
-    return per_batch(stream, _with_batch_cache(body), checkpoint, trigger)
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
 
 
 def windowed_word_counts_result(spark: SparkSession, out: str, by_topic: bool = True) -> DataFrame:
     """(topic?, window_start, window_end, word, n) merged over all micro-batches."""
     keys = (["topic"] if by_topic else []) + ["window_start", "window_end", "word"]
     parts = read_batches(spark, f"{out}/partials", WORD_COUNT_PARTIAL)
-    return parts.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
+    return parts.groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).where("n > 0")
 
 
 def sliding_from_tumbling(counts: DataFrame, length_seconds: int = 60, slide_seconds: int = 15) -> DataFrame:
@@ -157,74 +151,33 @@ def top_words_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
 
 # --- per-window message and word metrics ------------------------------------------------
 
-WINDOW_METRIC_PARTIAL = T.StructType(
+WINDOW_MESSAGES_PARTIAL = T.StructType(
     [
         T.StructField("topic", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("messages", T.LongType()),
         T.StructField("blank_messages", T.LongType()),
-        T.StructField("words", T.LongType()),
-        T.StructField("word_lengths", T.LongType()),
-        T.StructField("max_length", T.LongType()),
     ]
 )
-WINDOW_WORDS_PARTIAL = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("word", T.StringType()),
-    ]
-)
-
-
-def windowed_word_metrics(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, window: str = "15 seconds"
-) -> StreamingQuery:
-    """Per micro-batch: message-level partial metrics and the distinct words per window."""
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        good, bad = _split_utf8(batch)
-        write_batch(bad, f"{out}/quarantine", batch_id)
-        toks = tokens("text", UNICODE_WORD)
-        per_msg = good.select(
-            "topic",
-            F.window("publish_time", window).start.alias("window_start"),
-            is_blank("text").alias("blank"),
-            toks.alias("toks"),
-        )
-        metrics = per_msg.groupBy("topic", "window_start").agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if("blank").cast("long").alias("blank_messages"),
-            F.sum(F.size("toks")).cast("long").alias("words"),
-            F.sum(total_length("toks")).cast("long").alias("word_lengths"),
-            F.max(F.array_max(F.transform("toks", lambda w: F.length(w)))).cast("long").alias("max_length"),
-        )
-        write_batch(metrics, f"{out}/metrics", batch_id)
-        distinct = per_msg.select("topic", "window_start", F.explode("toks").alias("word")).distinct()
-        write_batch(distinct, f"{out}/words", batch_id)
-
-    return per_batch(stream, _with_batch_cache(body), checkpoint, trigger)
 
 
 def windowed_word_metrics_result(spark: SparkSession, out: str) -> DataFrame:
-    """Merge the metric and word partials into one row per (topic, window)."""
-    metrics = read_batches(spark, f"{out}/metrics", WINDOW_METRIC_PARTIAL).groupBy("topic", "window_start").agg(
-        F.sum("messages").cast("long").alias("messages"),
-        F.sum("blank_messages").cast("long").alias("blank_messages"),
-        F.sum("words").cast("long").alias("words"),
-        F.sum("word_lengths").cast("long").alias("word_lengths"),
-        F.max("max_length").cast("long").alias("max_length"),
+    """Message and word metrics per (topic, window), from what ``windowed_word_counts`` wrote."""
+    keys = ["topic", "window_start"]
+    messages = read_batches(spark, f"{out}/window_messages", WINDOW_MESSAGES_PARTIAL).groupBy(*keys).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("messages", "blank_messages")]
     )
-    distinct = (
-        read_batches(spark, f"{out}/words", WINDOW_WORDS_PARTIAL)
-        .groupBy("topic", "window_start", "word").agg(F.lit(1).alias("_one"))
-        .groupBy("topic", "window_start").agg(F.count(F.lit(1)).alias("distinct_words"))
+    length = F.length("word").cast("long")
+    words = windowed_word_counts_result(spark, out).groupBy(*keys).agg(
+        F.sum("n").alias("words"),
+        F.count(F.lit(1)).alias("distinct_words"),
+        F.sum(F.col("n") * length).alias("word_lengths"),
+        F.max(length).alias("max_length"),
     )
-    joined = metrics.join(distinct, ["topic", "window_start"], "left")
-    return joined.select(
-        "topic", "window_start", "messages", "blank_messages", "words",
-        F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"),
-        "word_lengths", "max_length",
+    same = messages["topic"].eqNullSafe(words["topic"]) & (messages["window_start"] == words["window_start"])
+    counters = [F.coalesce(words[c], F.lit(0)).cast("long").alias(c) for c in ("words", "distinct_words", "word_lengths")]
+    return messages.where("messages > 0").join(words, same, "left").select(
+        messages["topic"], messages["window_start"], "messages", "blank_messages", *counters, "max_length"
     )
 
 
@@ -241,24 +194,27 @@ VOLUME_PARTIAL = T.StructType(
 )
 
 
-def hourly_volume(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def hourly_volume(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, message_key: tuple[str, ...] | None = None
+) -> StreamingQuery:
     """Partial (topic, hour) message, byte and empty-payload counts per micro-batch."""
+
     def body(batch: DataFrame, batch_id: int) -> None:
         volume = batch.groupBy("topic", F.window("publish_time", "1 hour").start.alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.sum(F.octet_length("data")).cast("long").alias("payload_bytes"),
-            F.count_if(F.octet_length("data") == 0).cast("long").alias("empty_payloads"),
+            _changes().alias("messages"),
+            _changes(F.octet_length("data")).alias("payload_bytes"),
+            _changes((F.octet_length("data") == 0).cast("int")).alias("empty_payloads"),
         )
         write_batch(volume, f"{out}/partials", batch_id)
 
-    return per_batch(stream, body, checkpoint, trigger)
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
 
 
 def hourly_volume_result(spark: SparkSession, out: str) -> DataFrame:
     """Sum the hourly partials."""
     return read_batches(spark, f"{out}/partials", VOLUME_PARTIAL).groupBy("topic", "hour_start").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("messages", "payload_bytes", "empty_payloads")]
-    )
+    ).where("messages > 0")
 
 
 # --- approximate distinct words per hour (mergeable sketches) ---------------------------
@@ -274,12 +230,18 @@ SKETCH_PARTIAL = T.StructType(
 
 
 def distinct_words_per_hour(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, lg_k: int = 14
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    lg_k: int = 14,
+    message_key: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
     """A HyperLogLog sketch of the words per (topic, hour) for each micro-batch.
 
     With ``lg_k`` 14 the relative standard error is under 1%; sketches of later
-    micro-batches merge into earlier ones when read.
+    micro-batches merge into earlier ones when read. A sketch can't forget: words of a
+    payload that no longer counts stay in the estimate, though not in the message count.
     """
 
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -288,14 +250,15 @@ def distinct_words_per_hour(
             "topic",
             F.window("publish_time", "1 hour").start.alias("hour_start"),
             F.posexplode(tokens("text", UNICODE_WORD)).alias("pos", "word"),
+            "change",
         )
         sketches = words.groupBy("topic", "hour_start").agg(
-            F.hll_sketch_agg("word", lg_k).alias("sketch"),
-            F.count_if(F.col("pos") == 0).cast("long").alias("messages"),
+            F.hll_sketch_agg(F.when(F.col("change") > 0, F.col("word")), lg_k).alias("sketch"),
+            _changes((F.col("pos") == 0).cast("int")).alias("messages"),
         )
         write_batch(sketches, f"{out}/partials", batch_id)
 
-    return per_batch(stream, _with_batch_cache(body), checkpoint, trigger)
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
 
 
 def distinct_words_per_hour_result(spark: SparkSession, out: str) -> DataFrame:
@@ -304,7 +267,7 @@ def distinct_words_per_hour_result(spark: SparkSession, out: str) -> DataFrame:
     return parts.groupBy("topic", "hour_start").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("distinct_estimate"),
         F.sum("messages").cast("long").alias("messages"),
-    )
+    ).where("messages > 0")
 
 
 # --- JSON events -----------------------------------------------------------------------
@@ -322,6 +285,7 @@ ACTION_USERS_PARTIAL = T.StructType(
         T.StructField("window_start", T.TimestampType()),
         T.StructField("action", T.StringType()),
         T.StructField("user_id", T.LongType()),
+        T.StructField("n", T.LongType()),
     ]
 )
 
@@ -331,9 +295,15 @@ def _checked(batch: DataFrame) -> DataFrame:
 
 
 def action_counts_per_minute(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, window: str = "1 minute"
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    window: str = "1 minute",
+    message_key: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
     """Per micro-batch: accepted events and values per (minute, action), users seen, and rejects."""
+
     def body(batch: DataFrame, batch_id: int) -> None:
         checked = _checked(batch).persist()
         try:
@@ -342,32 +312,33 @@ def action_counts_per_minute(
                 F.col("_chk.event.action").alias("action"),
                 F.col("_chk.event.user_id").alias("user_id"),
                 F.col("_chk.event.value").alias("value"),
+                "change",
             )
             counts = events.groupBy("window_start", "action").agg(
-                F.count(F.lit(1)).alias("events"), F.sum(finite_or_null("value")).alias("value_sum")
+                _changes().alias("events"), F.sum(F.col("change") * finite_or_null("value")).alias("value_sum")
             )
             write_batch(counts, f"{out}/partials", batch_id)
-            users = events.where(F.col("user_id").isNotNull()).select("window_start", "action", "user_id").distinct()
-            write_batch(users, f"{out}/users", batch_id)
+            users = events.where(F.col("user_id").isNotNull()).groupBy("window_start", "action", "user_id")
+            write_batch(users.agg(_changes().alias("n")), f"{out}/users", batch_id)
             write_batch(
-                checked.where(F.col("_chk.reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()[:-1], F.col("_chk.reason").alias("reason")),
+                checked.where((F.col("change") > 0) & F.col("_chk.reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()[:-1], F.col("_chk.reason").alias("reason")),
                 f"{out}/quarantine",
                 batch_id,
             )
         finally:
             checked.unpersist()
 
-    return per_batch(stream, body, checkpoint, trigger)
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
 
 
 def action_counts_per_minute_result(spark: SparkSession, out: str) -> DataFrame:
     """Merge the event partials with the distinct users of each (minute, action)."""
     counts = read_batches(spark, f"{out}/partials", ACTION_PARTIAL).groupBy("window_start", "action").agg(
         F.sum("events").cast("long").alias("events"), F.sum("value_sum").alias("value_sum")
-    )
+    ).where("events > 0")
     users = (
         read_batches(spark, f"{out}/users", ACTION_USERS_PARTIAL)
-        .groupBy("window_start", "action", "user_id").agg(F.lit(1).alias("_one"))
+        .groupBy("window_start", "action", "user_id").agg(F.sum("n").alias("n")).where("n > 0")
         .groupBy("window_start", "action").agg(F.count(F.lit(1)).alias("users"))
     )
     joined = counts.join(users, counts["window_start"].eqNullSafe(users["window_start"]) & counts["action"].eqNullSafe(users["action"]), "left")
@@ -388,10 +359,14 @@ def json_to_table(
     quarantine: str,
     checkpoint: str,
     trigger: dict | None = None,
+    message_key: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
     """Append accepted events to ``table`` (created at ``location`` if absent) every ten
     seconds, and rejected messages with their reason to ``quarantine``.
 
+    Rows that were loaded are never changed: with a ``message_key``, the earliest delivery
+    of the micro-batch in which a message first comes is the one loaded.
+
     The table is partitioned by ``load_id``, which belongs to the checkpoint, and
     ``load_batch``. Each micro-batch overwrites only its own partition: a batch replayed
     after a restart writes no row twice, and a load from another checkpoint adds to the
@@ -404,13 +379,13 @@ def json_to_table(
     )
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        checked = _checked(batch).persist()
+        checked = _checked(batch.where(~F.col("revised"))).persist()
         try:
             accepted = checked.where(F.col("_chk.reason").isNull()).select(
                 *[F.col("_chk.event")[f.name].alias(f.name) for f in EVENT_SCHEMA.fields]
             )
             load_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            view = f"_{table}_batch_{int(batch_id)}"
+            view = f"_load_{load_id.replace('-', '_')}_{int(batch_id)}"
             accepted.createOrReplaceTempView(view)
             batch.sparkSession.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (load_id = '{load_id}', "
@@ -424,7 +399,7 @@ def json_to_table(
         finally:
             checked.unpersist()
 
-    return per_batch(stream, body, checkpoint, trigger or LOAD_INTERVAL)
+    return per_message_batch(stream, body, quarantine, checkpoint, trigger or LOAD_INTERVAL, message_key)
 
 
 # --- running totals and a monitor -------------------------------------------------------
@@ -434,96 +409,90 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("word", T.StringType()),
         T.StructField("n", T.LongType()),
         T.StructField("last_publish_time", T.TimestampType()),
-        T.StructField("version", T.LongType()),
     ]
 )
 
 
-def running_word_totals(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running (word, n, last_publish_time) kept in the state store; each micro-batch replaces
-    the words it changed in the totals table.
+def running_word_totals(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, message_key: tuple[str, ...] | None = None
+) -> StreamingQuery:
+    """Keep the table of (word, n, last_publish_time) at ``out/totals`` up to date; payloads that
+    are not UTF-8 go to ``out/quarantine``.
 
-    The table is kept as two versions: a micro-batch reads the last one and overwrites the
-    one before, so a replayed batch finds its input unchanged and old totals don't pile up.
+    Each micro-batch rewrites only the buckets of the table that hold its words, and one that
+    is replayed after a stop starts from the totals before it. The publish time of a delivery
+    that no longer counts may stay a word's last one.
     """
-    good = stream.where(is_utf8("data")).select("publish_time", F.explode(tokens(utf8_text("data"), UNICODE_WORD)).alias("word"))
-    totals = good.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.max("publish_time").alias("last_publish_time")
-    )
 
-    def replace(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("version", F.lit(batch_id).cast("long"))
-        if batch_id:
-            last = changed.sparkSession.read.schema(TOTALS_SCHEMA).parquet(f"{out}/totals/{(batch_id - 1) % 2}")
-            changed = last.join(changed, "word", "left_anti").withColumn("version", F.lit(batch_id).cast("long")).union(changed)
-        changed.write.mode("overwrite").parquet(f"{out}/totals/{batch_id % 2}")
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.unionByName(new).groupBy("word").agg(
+            F.sum("n").cast("long").alias("n"), F.max("last_publish_time").alias("last_publish_time")
+        )
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        good, bad = _split_utf8(batch)
+        write_batch(bad, f"{out}/quarantine", batch_id)
+        words = good.select("publish_time", "change", F.explode(tokens("text", UNICODE_WORD)).alias("word"))
+        last = F.max(F.when(F.col("change") > 0, F.col("publish_time"))).alias("last_publish_time")
+        write_batch(words.groupBy("word").agg(_changes().alias("n"), last), f"{out}/changes", batch_id)
+        changed = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(batch_folder(f"{out}/changes", batch_id))
+        merge_changes(changed, f"{out}/totals", TOTALS_SCHEMA, ["word"], merge, batch_id)
 
-    return per_batch(totals, _with_batch_cache(replace), checkpoint, trigger, "update")
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
 
 
 def running_word_totals_result(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of the totals table."""
-    versions = spark.read.schema(TOTALS_SCHEMA).parquet(f"{out}/totals/*")
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).drop("version")
+    """The totals table as it is now."""
+    return read_merged(spark, f"{out}/totals", TOTALS_SCHEMA).where("n > 0")
 
 
-MONITOR_PARTIAL = T.StructType(
-    [
-        T.StructField("short_words_count", T.LongType()),
-        T.StructField("long_words_count", T.LongType()),
-        T.StructField("length_sum", T.LongType()),
-        T.StructField("length_min", T.LongType()),
-        T.StructField("length_max", T.LongType()),
-        T.StructField("empty_messages", T.LongType()),
-    ]
-)
+MONITOR_PARTIAL = T.StructType([T.StructField("length", T.IntegerType()), T.StructField("n", T.LongType())])
 
 
 def word_monitor(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, log_words: bool = True, max_short: int = 3
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    log_words: bool = True,
+    message_key: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
-    """Blank messages, unchanged, to ``out/empty``; word-length metrics of the others as one
-    partial row per micro-batch; every word logged where it is processed."""
+    """Blank messages, unchanged, to ``out/empty``; how many words of each length the others have,
+    as partial rows per micro-batch; every word logged where it is processed."""
 
     def body(batch: DataFrame, batch_id: int) -> None:
         good, bad = _split_utf8(batch)
         write_batch(bad, f"{out}/quarantine", batch_id)
-        flagged = good.withColumn("_blank", is_blank("text"))
-        write_batch(flagged.where("_blank").drop("_blank"), f"{out}/empty", batch_id)
+        blank = is_blank("text")
+        write_batch(good.where(blank & (F.col("change") > 0)).drop("change", "revised"), f"{out}/empty", batch_id)
         # A blank message keeps one row with no word, so one aggregate counts both.
-        toks = F.when(F.col("_blank"), F.array().cast("array<string>")).otherwise(tokens("text", UNICODE_WORD))
-        words = flagged.select("_blank", F.explode_outer(toks).alias("word"))
+        toks = F.when(blank, F.array().cast("array<string>")).otherwise(tokens("text", UNICODE_WORD))
+        words = good.where(blank | (F.size(toks) > 0)).select("change", F.explode_outer(toks).alias("word"))
         if log_words:
             words = logged(words, "word", "word: ")
-        length = F.length("word").cast("long")
-        metrics = words.agg(
-            F.count_if(length <= max_short).cast("long").alias("short_words_count"),
-            F.count_if(length > max_short).cast("long").alias("long_words_count"),
-            F.coalesce(F.sum(length), F.lit(0)).cast("long").alias("length_sum"),
-            F.min(length).alias("length_min"),
-            F.max(length).alias("length_max"),
-            F.count_if("_blank").cast("long").alias("empty_messages"),
-        )
-        write_batch(metrics, f"{out}/metrics", batch_id)
+        write_batch(words.groupBy(F.length("word").alias("length")).agg(_changes().alias("n")), f"{out}/lengths", batch_id)
 
-    return per_batch(stream, _with_batch_cache(body), checkpoint, trigger)
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
 
 
-def word_monitor_result(spark: SparkSession, out: str) -> DataFrame:
-    """Merge the per-micro-batch metrics into the final word-length summary."""
-    parts = read_batches(spark, f"{out}/metrics", MONITOR_PARTIAL)
-    count = (F.coalesce(F.sum("short_words_count"), F.lit(0)) + F.coalesce(F.sum("long_words_count"), F.lit(0))).cast("long")
-    total = F.coalesce(F.sum("length_sum"), F.lit(0)).cast("long")
-    return parts.agg(
-        F.coalesce(F.sum("short_words_count"), F.lit(0)).cast("long").alias("short_words_count"),
-        F.coalesce(F.sum("long_words_count"), F.lit(0)).cast("long").alias("long_words_count"),
+def word_monitor_result(spark: SparkSession, out: str, max_short: int = 3) -> DataFrame:
+    """Merge the lengths of all micro-batches into the word-length summary."""
+    lengths = read_batches(spark, f"{out}/lengths", MONITOR_PARTIAL).groupBy("length").agg(F.sum("n").cast("long").alias("n"))
+    length, n = F.col("length").cast("long"), F.col("n")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    count, length_sum = total(F.when(length >= 0, n)), total(length * n)
+    return lengths.where("n > 0").agg(
+        total(F.when(length <= max_short, n)).alias("short_words_count"),
+        total(F.when(length > max_short, n)).alias("long_words_count"),
         count.alias("length_count"),
-        total.alias("length_sum"),
-        F.min("length_min").alias("length_min"),
-        F.max("length_max").alias("length_max"),
-        F.try_divide(total.cast("double"), F.nullif(count, F.lit(0))).alias("length_mean"),
-        F.coalesce(F.sum("empty_messages"), F.lit(0)).cast("long").alias("empty_messages"),
+        length_sum.alias("length_sum"),
+        F.min(length).alias("length_min"),
+        F.max(length).alias("length_max"),
+        F.try_divide(length_sum.cast("double"), F.nullif(count, F.lit(0))).alias("length_mean"),
+        total(F.when(length.isNull(), n)).alias("empty_messages"),
     )
 
 
@@ -555,20 +524,35 @@ def publish_messages(
     return append_to_folder(messages, folder, checkpoint, trigger)
 
 
-def publish_once(counts: DataFrame, folder: str, topic: str) -> None:
-    """Append rows (message_id, payload) as messages of ``topic`` to a topic folder, leaving
-    out ids that the folder has already."""
+def publish_counts(counts: DataFrame, folder: str, topic: str) -> None:
+    """Publish each count (window_start, word, n) as a message ``word: n`` of ``topic``.
+
+    A count that the topic has already is not published again; one that has changed since is
+    published as a correction. Message ids are ``<window>/<word>``, with ``/<number>`` for
+    corrections, so the newest message of a window and word holds what counts.
+    """
     now = F.current_timestamp()
-    messages = counts.select(
-        "message_id",
+    place = F.concat_ws("/", F.unix_seconds("window_start").cast("string"), "word").alias("place")
+    due = counts.select(place, utf8_bytes(F.concat("word", F.lit(": "), F.col("n").cast("string"))).alias("data"))
+    number = F.lit(0)
+    if is_directory(folder):
+        parts = F.split("message_id", "/")
+        published = (
+            due.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(folder).where(F.col("topic") == topic)
+            .select(F.concat_ws("/", parts[0], parts[1]).alias("place"), F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)).alias("number"), "data")
+            .groupBy("place").agg(F.max_by("data", "number").alias("last"), F.max("number").alias("number"))
+        )
+        word = F.encode(F.concat(F.split("place", "/")[1], F.lit(": 0")), "UTF-8")  # it no longer occurs
+        due = due.join(published, "place", "full").withColumn("data", F.coalesce("data", word))
+        due = due.where(F.col("last").isNull() | (F.col("last") != F.col("data")))
+        number = F.coalesce(F.col("number") + 1, F.lit(0))
+    messages = due.select(
+        F.when(number > 0, F.concat_ws("/", "place", number.cast("string"))).otherwise(F.col("place")).alias("message_id"),
         F.lit(topic).alias("topic"),
         now.alias("publish_time"),
         now.alias("received_at"),
-        F.col("payload").alias("data"),
+        "data",
     )
-    if is_directory(folder):
-        published = counts.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(folder)
-        messages = messages.join(published.select("message_id"), "message_id", "left_anti")
     messages.write.mode("append").parquet(folder)
 
 
@@ -580,16 +564,6 @@ def encode_messages(df: DataFrame, text: str = "text") -> DataFrame:
 # --- windows emitted once, when the watermark passes them --------------------------------
 
 
-def quarantine_stream(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Append the messages whose payload is not UTF-8, with reason ``not_utf8``, to a folder."""
-    bad = stream.where(~is_utf8("data")).select(
-        "message_id", "topic", "publish_time", "received_at", "data", F.lit("not_utf8").alias("reason")
-    )
-    return append_to_folder(bad, out, checkpoint, trigger)
-
-
 def closed_window_counts(
     stream: DataFrame,
     out: str,
