@@ -38,6 +38,14 @@ def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return _stored(spark, path, schema).select(*schema.names)
 
 
+def next_merge_id(spark: SparkSession, path: str) -> int:
+    """An id above those of all merges so far."""
+    if not is_directory(path):
+        return 0
+    last = spark.read.schema(T.StructType(_LAYOUT)).parquet(path).agg(F.max("merge_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def merge_changes(
     changes: DataFrame,
     path: str,

@@ -11,11 +11,12 @@ import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quill.functions.text import strip_white_space
+from quill.operators.merged_table import merge_changes, next_merge_id
 
 PHONE = T.StructType(
     [T.StructField("areaCode", T.LongType(), True), T.StructField("number", T.LongType(), True)]
@@ -127,6 +128,41 @@ def merge_person_records(arriving: DataFrame, table: DataFrame | None = None) ->
     return merged, tagged.where(F.col("reason").isNotNull())
 
 
+VERSION_COLUMNS = ["kind", "fullName", "age", "gender", "phoneNumber", "children"]
+PERSON_RECORD_SCHEMA = T.StructType([T.StructField("record_id", T.StringType()), *PERSON_SCHEMA, T.StructField("loaded_at", T.TimestampType())])
+
+
+def keep_person_records(arriving: DataFrame, table: str) -> DataFrame:
+    """Add each person's valid records to the table at ``table``, one per loading time; returns the
+    rejected ones. Only the buckets of the table that hold arriving people are rewritten."""
+
+    def one_each(old: DataFrame, new: DataFrame) -> DataFrame:
+        record = F.max(F.struct(*VERSION_COLUMNS)).alias("r")
+        return old.unionByName(new).groupBy("record_id", "loaded_at").agg(record).select("record_id", "loaded_at", "r.*")
+
+    tagged = arriving.withColumn("reason", person_violation(arriving))
+    valid = tagged.where(F.col("reason").isNull()).withColumn("children", F.coalesce("children", F.array().cast("array<string>")))
+    valid = valid.select(*PERSON_RECORD_SCHEMA.names)
+    merge_id = next_merge_id(arriving.sparkSession, table)
+    merge_changes(valid, table, PERSON_RECORD_SCHEMA, ["record_id"], one_each, merge_id)
+    return tagged.where(F.col("reason").isNotNull())
+
+
+def person_versions(records: DataFrame) -> DataFrame:
+    """(record_id, version, columns, valid_from, valid_to): a person's records without those that
+    repeat the one before, each with the time from which and until which it was valid."""
+    person = Window.partitionBy("record_id").orderBy("loaded_at")
+    now = F.struct(*VERSION_COLUMNS)
+    changed = records.withColumn("_before", F.lag(now).over(person)).where(~F.col("_before").eqNullSafe(now))
+    return changed.select(
+        "record_id",
+        F.row_number().over(person).cast("bigint").alias("version"),
+        *VERSION_COLUMNS,
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(person).alias("valid_to"),
+    )
+
+
 def assert_person_schema(df: DataFrame) -> DataFrame:
     """Fail the job on the first row that breaks the required or repeated fields.
 

@@ -8,6 +8,7 @@ exist: they stay in generated JVM code, while these move rows through Python.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
@@ -82,3 +83,42 @@ def reduce_groups(
     counts, sums and the like; this is for reductions no aggregate expresses.
     """
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+TEXT_OUTPUTS = {"characters": "bigint", "numbers": "bigint", "words": "string"}
+
+
+def text_values(text: str) -> Iterable[tuple[str, object]]:
+    """A text's length, then its words in order, those of 1 to 18 digits as integers."""
+    yield "characters", len(text)
+    word = ""
+    for sign in text + " ":
+        if sign in "_'" or unicodedata.category(sign)[0] in "LN":
+            word += sign
+        elif word:
+            whole = len(word) <= 18 and word.isascii() and word.isdigit()
+            yield ("numbers", int(word)) if whole else ("words", word)
+            word = ""
+
+
+def emit_to_outputs(
+    df: DataFrame, column: str, function: Callable[..., Iterable[tuple[str, object]]], outputs: dict[str, str], settings: dict | None = None
+) -> DataFrame:
+    """Each row joined with what ``function(value, **settings)`` emits for its ``column``.
+
+    The function runs as a table function in a lateral join. It yields (output, value) pairs;
+    ``outputs`` gives the type of each output, ``string`` or ``bigint``. Added columns: ``output``,
+    ``position`` from 1, and ``value_text`` or ``value_integer``. Rows it emits nothing for go.
+    """
+    settings = settings or {}
+
+    class Emit:
+        def eval(self, value):
+            for position, (output, emitted) in enumerate(function(value, **settings), 1):
+                kind = outputs.get(output)
+                if kind is None:
+                    raise ValueError(f"undeclared output {output!r}")
+                yield (output, position, emitted, None) if kind == "string" else (output, position, None, emitted)
+
+    emit = F.udtf(Emit, returnType="output string, position bigint, value_text string, value_integer bigint", useArrow=True)
+    return df.lateralJoin(emit(F.col(column).outer()))

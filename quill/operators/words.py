@@ -253,3 +253,21 @@ def frequent_words(
     return counts.where(F.col("n") >= F.lit(support) * total).select(
         "word", F.col("n").alias("n_estimate")
     )
+
+
+def collocations(lines: DataFrame, text: str = "line", pattern: str = UNICODE_WORD) -> DataFrame:
+    """(first, second, n, strength) for words that follow each other in a line.
+
+    ``strength`` is ln(n * P / (a * b)) with P pairs in all, a of them with the same first and
+    b with the same second word: 0 where words meet as often as by chance.
+    """
+    words = lines.select(tokens(text, pattern).alias("w")).where(F.size("w") > 1)
+    after = F.slice("w", F.lit(2), F.size("w") - 1)
+    pair = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), after.alias("second")))
+    pairs = words.select(pair.alias("p")).groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+    pairs = pairs.agg(F.count(F.lit(1)).alias("n"))
+    firsts = pairs.groupBy("first").agg(F.sum("n").alias("a"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").alias("b"))
+    total = words.agg(F.sum(F.size("w") - 1).cast("double")).scalar()
+    strength = F.log(F.col("n") * total / (F.col("a").cast("double") * F.col("b")))
+    return pairs.join(firsts, "first").join(seconds, "second").select("first", "second", "n", strength.alias("strength"))

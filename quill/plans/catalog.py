@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import records as R
+from quill.operators.merged_table import read_merged
 from quill.operators import routing as RT
 from quill.operators.sinks import logged, overwrite_table, write_by_status, write_side_output
 from quill.session import work_dir
@@ -237,6 +238,19 @@ def merge_person_table(
     return overwrite_table(merged, f"{output}/table")
 
 
+def person_record_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every version of each person's record, with the time it was valid.
+
+    Valid records are kept in ``<output>/records``. Called again with the same ``output``, the
+    job adds what the folder holds then, so the history covers all loads, in whatever order
+    they came. Rejected records of each load go, with their reason, to ``<output>/quarantine``.
+    """
+    output = output or work_dir(spark, "person_record_history")
+    rejected = R.keep_person_records(_people(spark, folder), f"{output}/records")
+    rejected.write.mode("append").parquet(f"{output}/quarantine")
+    return R.person_versions(read_merged(spark, f"{output}/records", R.PERSON_RECORD_SCHEMA))
+
+
 def person_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """(reason, records): person records the table schema rejects, by first failing rule."""
     _, rejected = R.conform_person_records(_people(spark, folder))

@@ -5,14 +5,19 @@ Each job takes ``(spark, folder)`` and reads the named tables of the folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions.encoding import is_utf8, utf8_text
 from quill.functions.json_discovery import recovered_events
+from quill.functions.json_values import payload_values
 from quill.operators import events as E
 from quill.operators import messages as M
+from quill.operators.batching import in_batches
 from quill.operators.sinks import write_by_status, write_side_output
+from quill.operators.udfs import TEXT_OUTPUTS, emit_to_outputs, text_values
 from quill.session import checkpoint_root, work_dir
 from quill.sources.tables import MESSAGE_SCHEMA, read_table
 
@@ -235,3 +240,76 @@ def recover_rejected_events(spark: SparkSession, folder: str, output: str | None
     return events.select(
         "message_id", (F.col("at") + 1).alias("position"), "publish_time", *[F.col("e")[c].alias(c) for c in E.EVENT_COLUMNS]
     )
+
+
+def batch_messages_for_export(
+    spark: SparkSession, folder: str, max_messages: int = 1000, max_bytes: int = 65_536, output: str | None = None
+) -> DataFrame:
+    """(topic, batch, message_ids, data, bytes): each topic's messages, in order of publish time, as
+    requests of at most ``max_messages`` messages and ``max_bytes`` bytes; a larger message goes alone."""
+    path = output or f"{work_dir(spark, 'batch_messages_for_export')}/sorted"
+    messages = M.first_deliveries(text_messages(spark, folder)).select(
+        "topic", "publish_time", "message_id", "data", F.octet_length("data").alias("size")
+    )
+    rows = in_batches(messages, "topic", ["publish_time", "message_id"], "size", path, max_messages, max_bytes)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "message_id", "data"))).alias("m")
+    batches = rows.groupBy("topic", "batch").agg(in_order, F.sum("size").cast("bigint").alias("bytes"))
+    return batches.select("topic", "batch", F.col("m.message_id").alias("message_ids"), F.col("m.data").alias("data"), "bytes")
+
+
+def json_payload_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """(message_id, path, kind, text, number, integer, flag): every single value in the JSON messages.
+
+    Payloads that are not one JSON value are set aside by their reason in ``<output>/status=<reason>``.
+    """
+    found = M.first_deliveries(json_messages(spark, folder)).withColumn("found", payload_values("data"))
+    reason = F.col("found.reason")
+    rows = found.select(
+        "message_id",
+        F.col("found.found").alias("found"),
+        F.when(reason.isNotNull(), F.col("data")).alias("data"),
+        F.coalesce(reason, F.lit("accepted")).alias("status"),
+    )
+    written = write_by_status(rows, output or work_dir(spark, "json_payload_values"))
+    return written.where(F.col("status") == "accepted").select("message_id", F.inline("found"))
+
+
+def run_custom_function(
+    spark: SparkSession,
+    folder: str,
+    function=text_values,
+    settings: dict | None = None,
+    outputs: dict[str, str] | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """(message_id, topic, output, position, text, integer): what ``function(text, **settings)`` emits
+    for each message.
+
+    It yields (output name, value) pairs, each value text or an integer. ``outputs`` gives the
+    type of each output, ``string`` or ``bigint``. Each output is also written as a table of its
+    own type to ``<output>/<name>``; payloads that are not UTF-8 go to ``<output>/quarantine``.
+    """
+    base = output or work_dir(spark, "run_custom_function")
+    outputs = outputs or TEXT_OUTPUTS
+    decoded, bad = M.decode_payloads(M.first_deliveries(text_messages(spark, folder)))
+    write_side_output(bad, f"{base}/quarantine")
+    emitted = emit_to_outputs(decoded.select("message_id", "topic", "text"), "text", function, outputs, settings)
+    emitted.select("message_id", "topic", "output", "position", "value_text", "value_integer").write.mode("overwrite").partitionBy(
+        "output"
+    ).parquet(f"{base}/emitted")
+    schema = "message_id string, topic string, position bigint, value_text string, value_integer bigint, output string"
+    rows = spark.read.schema(schema).parquet(f"{base}/emitted")
+    for name, kind in outputs.items():
+        value = F.col("value_integer" if kind == "bigint" else "value_text").alias("value")
+        write_side_output(rows.where(F.col("output") == name).select("message_id", "topic", "position", value), f"{base}/{name}")
+    text, integer = F.col("value_text").alias("text"), F.col("value_integer").alias("integer")
+    return rows.select("message_id", "topic", "output", "position", text, integer)
+
+
+def user_action_funnel(
+    spark: SparkSession, folder: str, steps: Sequence[str] = ("open", "view", "click", "purchase"), output: str | None = None
+) -> DataFrame:
+    """(step, action, users, share): users who take the first ``step`` actions of ``steps``, one after the other."""
+    path = output or f"{work_dir(spark, 'user_action_funnel')}/events"
+    _accepted_events(spark, folder).select("user_id", "action", "publish_time").write.mode("overwrite").parquet(path)
+    return E.action_funnel(spark.read.parquet(path), steps)

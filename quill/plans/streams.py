@@ -164,6 +164,44 @@ def windowed_word_metrics(spark: SparkSession, folder: str, output: str | None =
     return J.windowed_word_metrics_result(spark, _word_counts_run(spark, folder, output))
 
 
+def trending_words(
+    spark: SparkSession, folder: str, min_count: int = 5, min_growth: float = 2, output: str | None = None
+) -> DataFrame:
+    """(topic, hour, word, n, before, growth): words used far more in an hour than in the day before."""
+    base = _output(spark, "trending_words", output)
+    J.windowed_word_counts(_text(spark, folder), base, f"{base}/checkpoint", window="1 hour", message_key=MESSAGE)
+    return J.trending(J.windowed_word_counts_result(spark, base), min_count, min_growth)
+
+
+TRENDING_WORDS_SQL = r"""
+WITH w AS (SELECT topic, date_trunc('hour', publish_time) AS hour, unnest(regexp_extract_all(decode(data), '[\p{L}\p{N}_'']+')) AS word
+           FROM (SELECT arg_min(topic, (received_at, data)) AS topic, arg_min(publish_time, (received_at, data)) AS publish_time,
+                        arg_min(data, (received_at, data)) AS data FROM text_messages GROUP BY message_id) WHERE try(decode(data)) IS NOT NULL),
+     c AS (SELECT topic, hour, word, count(*) AS n FROM w GROUP BY ALL),
+     t AS (SELECT topic, hour, sum(n) AS total FROM c GROUP BY ALL),
+     s AS (SELECT a.topic, a.hour, any_value(a.total) AS total, sum(b.total) AS total_before FROM t a JOIN t b
+           ON a.topic = b.topic AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 24 HOUR GROUP BY a.topic, a.hour),
+     r AS (SELECT a.topic, a.hour, a.word, any_value(a.n) AS n, coalesce(sum(b.n), 0) AS before FROM c a LEFT JOIN c b
+           ON a.topic = b.topic AND a.word = b.word AND b.hour < a.hour AND b.hour >= a.hour - INTERVAL 24 HOUR
+           WHERE a.n >= 5 GROUP BY a.topic, a.hour, a.word)
+SELECT r.topic, r.hour, word, CAST(n AS BIGINT) AS n, CAST(before AS BIGINT) AS before,
+       CASE WHEN before > 0 THEN CAST(n * total_before AS DOUBLE) / (before * total) END AS growth
+FROM r JOIN s ON r.topic = s.topic AND r.hour = s.hour WHERE before = 0 OR n * total_before >= 2 * before * total
+"""
+
+
+def word_length_quantiles_by_range(
+    spark: SparkSession, folder: str, ranges: list[tuple] | None = None, output: str | None = None
+) -> DataFrame:
+    """(range_start, range_end, q, words, length): word length quantiles of any ranges of hours.
+
+    They are answered from one small summary per hour, kept in ``<output>/hours``.
+    """
+    base = _output(spark, "word_length_quantiles_by_range", output)
+    J.hourly_word_lengths(_text(spark, folder), base, f"{base}/checkpoint", message_key=MESSAGE)
+    return J.word_length_quantiles(spark, base, ranges)
+
+
 def running_word_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The running (word, n, last_publish_time) table after the whole stream.
 

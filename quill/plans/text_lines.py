@@ -341,3 +341,18 @@ WORD_LENGTH_HISTOGRAM_SQL = f"""
 SELECT CAST(length(w) AS BIGINT) AS length, CAST(count(*) AS BIGINT) AS words
 FROM (SELECT unnest(regexp_extract_all(line, {_UNICODE})) AS w FROM text_lines) GROUP BY 1
 """
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """(first, second, n, strength): how strongly neighbouring words of the lines attract each other."""
+    return W.collocations(text_lines(spark, folder, ["line"]))
+
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH w AS (SELECT regexp_extract_all(line, {_UNICODE}) AS w FROM text_lines),
+     p AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM w WHERE len(w) > 1),
+     c AS (SELECT first, second, count(*) AS n FROM p GROUP BY ALL)
+SELECT first, second, CAST(n AS BIGINT) AS n,
+       ln(n * CAST((SELECT count(*) FROM p) AS DOUBLE) / (CAST(sum(n) OVER (PARTITION BY first) AS DOUBLE) * sum(n) OVER (PARTITION BY second))) AS strength
+FROM c
+"""

@@ -16,6 +16,8 @@ stateful windowed aggregation in append mode instead.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -270,6 +272,96 @@ def distinct_words_per_hour_result(spark: SparkSession, out: str) -> DataFrame:
     ).where("messages > 0")
 
 
+# --- word lengths of any range of hours, from one summary per hour -----------------------
+
+LENGTHS_SCHEMA = T.StructType(
+    [
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("words", T.LongType()),
+        T.StructField("sketch", T.BinaryType()),
+    ]
+)
+SKETCH_SIZE = 1000  # entries at a level; keeps rank errors below half a percent
+
+
+def hourly_word_lengths(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, message_key: tuple[str, ...] | None = None
+) -> StreamingQuery:
+    """Keep one summary of bounded size per hour at ``out/hours``: its words and a quantile sketch
+    of their lengths. Late messages are added to the summary of their hour; bad UTF-8 goes to
+    ``out/quarantine``. Words of a payload that no longer counts stay in the sketch."""
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        sketch = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")
+        return old.unionByName(new).groupBy("hour").agg(F.sum("words").alias("words"), sketch)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        good, bad = _split_utf8(batch)
+        write_batch(bad, f"{out}/quarantine", batch_id)
+        hour = F.window("publish_time", "1 hour").start.alias("hour")
+        words = good.select(hour, "change", F.explode(tokens("text", UNICODE_WORD)).alias("word"))
+        length = F.when(F.col("change") > 0, F.length("word").cast("bigint"))
+        summaries = words.groupBy("hour").agg(_changes().alias("words"), F.kll_sketch_agg_bigint(length, SKETCH_SIZE).alias("sketch"))
+        write_batch(summaries, f"{out}/changes", batch_id)
+        changes = batch.sparkSession.read.schema(LENGTHS_SCHEMA).parquet(batch_folder(f"{out}/changes", batch_id))
+        merge_changes(changes, f"{out}/hours", LENGTHS_SCHEMA, ["hour"], merge, batch_id)
+
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
+
+
+def word_length_quantiles(
+    spark: SparkSession, out: str, ranges: list[tuple] | None = None, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)
+) -> DataFrame:
+    """(range_start, range_end, q, words, length) for ranges of hours, from the stored summaries alone.
+
+    ``ranges`` are (start, end) pairs of UTC instants, the end not included. By default each date
+    with words, and the whole span if it has several dates.
+    """
+    hours = read_merged(spark, f"{out}/hours", LENGTHS_SCHEMA).where("words > 0")
+    if ranges is None:
+        day = F.date_trunc("day", "hour")
+        dates = hours.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+        next_day = F.make_dt_interval(days=F.lit(1))
+        spans = hours.select(day.alias("range_start"), (day + next_day).alias("range_end")).distinct()
+        whole = dates.where("first < last").select("first", F.col("last") + next_day)
+        spans = spans.union(whole)
+    else:
+        spans = spark.createDataFrame(ranges, "range_start timestamp, range_end timestamp").distinct()
+    within = (F.col("hour") >= F.col("range_start")) & (F.col("hour") < F.col("range_end"))
+    merged = hours.join(F.broadcast(spans), within).groupBy("range_start", "range_end").agg(
+        F.sum("words").alias("words"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch")
+    )
+    answers = [
+        F.struct(F.lit(q).alias("q"), "words", F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias("length"))
+        for q in map(float, quantiles)
+    ]
+    return merged.select("range_start", "range_end", F.inline(F.array(*answers)))
+
+
+def trending(hourly: DataFrame, min_count: int = 5, min_growth: float = 2) -> DataFrame:
+    """(topic, hour, word, n, before, growth): words of a topic that make up a larger share of an
+    hour's words than of the day before.
+
+    ``hourly`` holds (topic, window_start, word, n). Words with ``n`` of at least ``min_count``
+    are listed if that share grew ``min_growth`` times or more, or if they are new.
+    """
+    hour = F.unix_seconds("window_start")
+
+    def day_before(*keys: str) -> Column:
+        earlier = Window.partitionBy("topic", *keys).orderBy(hour).rangeBetween(-24 * 3600, -3600)
+        return F.coalesce(F.sum("n").over(earlier), F.lit(0))
+
+    totals = hourly.groupBy("topic", "window_start").agg(F.sum("n").alias("n"))
+    totals = totals.select(F.struct("topic", "window_start").alias("at"), F.col("n").alias("all"), day_before().alias("all_before"))
+    words = hourly.select(F.struct("topic", "window_start").alias("at"), "word", "n", day_before("word").alias("before"))
+    share, share_before = [F.col(a).cast("decimal(19,0)") * F.col(b) for a, b in (("n", "all_before"), ("before", "all"))]
+    growth = F.when(F.col("before") > 0, share.cast("double") / share_before.cast("double"))
+    grown = (F.col("before") == 0) | (share >= share_before * F.lit(Decimal(str(min_growth))))
+    return words.where(F.col("n") >= min_count).join(totals.where("all_before > 0"), "at").where(grown).select(
+        "at.topic", F.col("at.window_start").alias("hour"), "word", "n", "before", growth.alias("growth")
+    )
+
+
 # --- JSON events -----------------------------------------------------------------------
 
 ACTION_PARTIAL = T.StructType(
