@@ -24,9 +24,10 @@ from quill.functions.encoding import utf8_bytes
 from quill.operators.messages import chosen_deliveries, first_deliveries
 from quill.session import work_dir
 from quill.sources.tables import MESSAGE_SCHEMA
+from quill.sources.topic_log import subscribe
 from quill.streaming import jobs as J
 from quill.streaming.runner import append_to_folder
-from quill.streaming.sources import message_stream, subscription_stream, topic_from, unique_messages
+from quill.streaming.sources import message_stream, subscription_stream, topic_from
 
 TEXT_TOPIC = "projects/proj-alpha-17/topics/text-feed"
 MONITOR_SUBSCRIPTION = "projects/proj-alpha-17/subscriptions/text-feed-monitor"
@@ -324,21 +325,23 @@ def publish_word_counts(
     else:
         stream = topic_from(_text(spark, folder), topic or TEXT_TOPIC, start)
     _publish_counts(spark, stream, output, output_topic)
-    received = topic_from(message_stream(spark, f"{output}/topic"), output_topic)
+    received = topic_from(subscribe(spark, f"{output}/topic"), output_topic)
     return _landed(received, work_dir(spark, "word_counts_subscriber"))
 
 
-def late_message_drop(spark: SparkSession, messages: str, lateness: str = "10 minutes") -> DataFrame:
+def late_message_drop(
+    spark: SparkSession, messages: str, lateness: str = "10 minutes", output: str | None = None
+) -> DataFrame:
     """(window_start, window_end, word, n) of the message files in ``messages``, read one by one.
 
-    A 15-second window is emitted once, when a message published ``lateness`` after its end
-    has come; messages for it that come later are dropped. Windows still open at the end of
-    the input are not emitted.
+    A 15-second window is emitted once, after a message published ``lateness`` after its end
+    has come. Messages for it that come later are not counted, but listed in ``<output>/set_aside``.
+    Windows still open at the end of the input are not emitted.
     """
-    base = work_dir(spark, "late_message_drop")
-    stream = unique_messages(message_stream(spark, messages, max_files_per_trigger=1))
-    J.closed_window_counts(stream, f"{base}/counts", f"{base}/checkpoint", lateness)
-    return spark.read.parquet(f"{base}/counts").select("window_start", "window_end", "word", "n")
+    base = _output(spark, "late_message_drop", output)
+    stream = message_stream(spark, messages, max_files_per_trigger=1)
+    J.closed_window_counts(stream, base, f"{base}/checkpoint", lateness, message_key=MESSAGE)
+    return J.closed_window_counts_result(spark, base)
 
 
 def stream_word_monitor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

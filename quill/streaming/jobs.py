@@ -28,8 +28,7 @@ from quill.functions.json_events import EVENT_SCHEMA, check_event_payload, finit
 from quill.functions.text import UNICODE_WORD, is_blank, tokens, total_length
 from quill.operators.merged_table import merge_changes, read_merged
 from quill.operators.sinks import logged
-from quill.sources.paths import is_directory
-from quill.sources.tables import MESSAGE_SCHEMA
+from quill.sources.topic_log import publish, publish_stream, published
 from quill.streaming.deliveries import per_message_batch
 from quill.streaming.runner import append_to_folder, batch_folder, read_batches, write_batch
 
@@ -602,8 +601,7 @@ def publish_messages(
     """Publish each binary ``data`` value as one message of ``topic`` to a topic folder.
 
     The rows have the columns of every message stream, each with a new message_id, so
-    any subscriber can read them. The file sink commits each micro-batch once, so a
-    restart publishes nothing twice.
+    any subscriber can read them. Neither a failed task nor a restart publishes anything twice.
     """
     now = F.current_timestamp()
     messages = payloads.select(
@@ -613,7 +611,7 @@ def publish_messages(
         now.alias("received_at"),
         F.col(data).alias("data"),
     )
-    return append_to_folder(messages, folder, checkpoint, trigger)
+    return publish_stream(messages, folder, checkpoint, trigger)
 
 
 def publish_counts(counts: DataFrame, folder: str, topic: str) -> None:
@@ -626,18 +624,17 @@ def publish_counts(counts: DataFrame, folder: str, topic: str) -> None:
     now = F.current_timestamp()
     place = F.concat_ws("/", F.unix_seconds("window_start").cast("string"), "word").alias("place")
     due = counts.select(place, utf8_bytes(F.concat("word", F.lit(": "), F.col("n").cast("string"))).alias("data"))
-    number = F.lit(0)
-    if is_directory(folder):
-        parts = F.split("message_id", "/")
-        published = (
-            due.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(folder).where(F.col("topic") == topic)
-            .select(F.concat_ws("/", parts[0], parts[1]).alias("place"), F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)).alias("number"), "data")
-            .groupBy("place").agg(F.max_by("data", "number").alias("last"), F.max("number").alias("number"))
-        )
-        word = F.encode(F.concat(F.split("place", "/")[1], F.lit(": 0")), "UTF-8")  # it no longer occurs
-        due = due.join(published, "place", "full").withColumn("data", F.coalesce("data", word))
-        due = due.where(F.col("last").isNull() | (F.col("last") != F.col("data")))
-        number = F.coalesce(F.col("number") + 1, F.lit(0))
+    parts = F.split("message_id", "/")
+    earlier = published(due.sparkSession, folder).where(F.col("topic") == topic).select(
+        F.concat_ws("/", parts[0], parts[1]).alias("place"),
+        F.coalesce(F.try_element_at(parts, F.lit(3)).cast("int"), F.lit(0)).alias("number"),
+        F.col("data").alias("last"),
+    )
+    earlier = earlier.groupBy("place").agg(F.max_by("last", "number").alias("last"), F.max("number").alias("number"))
+    gone = F.encode(F.concat(F.split("place", "/")[1], F.lit(": 0")), "UTF-8")  # the word no longer occurs
+    due = due.join(earlier, "place", "full").withColumn("data", F.coalesce("data", gone))
+    due = due.where(F.col("last").isNull() | (F.col("last") != F.col("data")))
+    number = F.coalesce(F.col("number") + 1, F.lit(0))
     messages = due.select(
         F.when(number > 0, F.concat_ws("/", "place", number.cast("string"))).otherwise(F.col("place")).alias("message_id"),
         F.lit(topic).alias("topic"),
@@ -645,7 +642,7 @@ def publish_counts(counts: DataFrame, folder: str, topic: str) -> None:
         now.alias("received_at"),
         "data",
     )
-    messages.write.mode("append").parquet(folder)
+    publish(messages, folder)
 
 
 def encode_messages(df: DataFrame, text: str = "text") -> DataFrame:
@@ -653,7 +650,10 @@ def encode_messages(df: DataFrame, text: str = "text") -> DataFrame:
     return df.withColumn("payload", utf8_bytes(text))
 
 
-# --- windows emitted once, when the watermark passes them --------------------------------
+# --- windows emitted once, when they close ------------------------------------------------
+
+CLOSED_SCHEMA = T.StructType([T.StructField("closed_until", T.TimestampType())])
+WINDOW_SCHEMA = T.StructType([*WORD_COUNT_PARTIAL.fields[1:], T.StructField("final", T.BooleanType())])
 
 
 def closed_window_counts(
@@ -663,31 +663,44 @@ def closed_window_counts(
     lateness: str,
     trigger: dict | None = None,
     window: str = "15 seconds",
-    metrics_name: str | None = "word_metrics",
+    message_key: tuple[str, ...] | None = None,
 ) -> StreamingQuery:
-    """Publish (window_start, window_end, word, n, payload) once per window and word.
+    """Count words per window; a window's counts are final, and emitted once, when it closes.
 
-    The watermark trails the newest publish time by ``lateness``; a window is
-    emitted when the watermark passes its end, and messages arriving for a
-    window already emitted are dropped. ``payload`` is the UTF-8 of ``word: n``.
-    Words, word lengths and empty lines are observed per micro-batch.
+    After each micro-batch, windows close that end ``lateness`` or more before the newest publish
+    time so far. Every message is either counted or set aside in ``out/set_aside``, with the reason
+    ``late`` if its window had closed, or ``not_utf8``. With a ``message_key`` only the first
+    delivery of a message is looked at. Read the counts with :func:`closed_window_counts_result`.
     """
-    decoded = stream.withWatermark("publish_time", lateness).where(is_utf8("data")).withColumn("text", utf8_text("data"))
-    toks = tokens("text", UNICODE_WORD)
-    if metrics_name:
-        decoded = decoded.observe(
-            metrics_name,
-            F.coalesce(F.sum(F.size(toks)), F.lit(0)).cast("long").alias("words"),
-            F.coalesce(F.sum(total_length(toks)), F.lit(0)).cast("long").alias("word_lengths"),
-            F.count_if(is_blank("text")).cast("long").alias("empty_lines"),
-        )
-    words = decoded.select("publish_time", F.explode(toks).alias("word"))
-    counts = words.groupBy(F.window("publish_time", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-    published = counts.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "word",
-        "n",
-        utf8_bytes(F.format_string("%s: %d", F.col("word"), F.col("n"))).alias("payload"),
-    )
-    return append_to_folder(published, out, checkpoint, trigger)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = F.col("batch_id") == batch_id - 1
+        last = read_batches(spark, f"{out}/closed", CLOSED_SCHEMA).where(before).first() if batch_id else None
+        closed = F.lit(last and last["closed_until"]).cast("timestamp")
+        newest = F.max("publish_time") - F.expr(f"INTERVAL {lateness}")
+        until = batch.agg(F.greatest(newest, closed).alias("closed_until")).first()
+        until = F.lit(until["closed_until"]).cast("timestamp")
+        write_batch(spark.range(0, 1, 1, 1).select(until.alias("closed_until")), f"{out}/closed", batch_id)
+
+        w = F.window("publish_time", window)
+        flagged = batch.where(~F.col("revised")).select("*", w.start.alias("window_start"), w.end.alias("window_end"))
+        reason = F.when(~is_utf8("data"), "not_utf8").when(F.col("window_end") <= closed, "late")
+        flagged = flagged.withColumn("reason", reason)
+        write_batch(flagged.where("reason IS NOT NULL").drop("change", "revised"), f"{out}/set_aside", batch_id)
+        words = F.explode(tokens(utf8_text("data"), UNICODE_WORD)).alias("word")
+        counts = flagged.where("reason IS NULL").select("window_start", "window_end", words)
+        counts = counts.groupBy("window_start", "window_end", "word").agg(F.count(F.lit(1)).alias("n"))
+        # Only the windows still open after the last micro-batch are read again.
+        still_open = read_batches(spark, f"{out}/windows", WINDOW_SCHEMA).where(before & ~F.col("final"))
+        waiting = still_open.select(*counts.columns).unionByName(counts) if batch_id else counts
+        waiting = waiting.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
+        final = F.coalesce(F.col("window_end") <= until, F.lit(False))
+        write_batch(waiting.withColumn("final", final), f"{out}/windows", batch_id)
+
+    return per_message_batch(stream, body, out, checkpoint, trigger, message_key)
+
+
+def closed_window_counts_result(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of all windows closed so far."""
+    return read_batches(spark, f"{out}/windows", WINDOW_SCHEMA).where("final").select("window_start", "window_end", "word", "n")

@@ -15,6 +15,7 @@ from quill.operators.sinks import log_rows, logged
 from quill.plans import messages as PM
 from quill.plans import streams as PS
 from quill.sources.tables import MESSAGE_SCHEMA
+from quill.sources.topic_log import published, subscribe
 from quill.streaming import jobs as J
 from quill.streaming.runner import append_to_folder
 from quill.streaming.sources import message_stream, unique_messages
@@ -30,11 +31,11 @@ def test_publish_encoded_payloads_once(spark, tmp_path):
     texts = J.encode_messages(stream.select(F.upper(J.utf8_text("data")).alias("text")), "text")
     for _ in range(2):
         J.publish_messages(texts, str(tmp_path / "topic"), str(tmp_path / "ckpt"))
-    got = sorted(bytes(r["data"]) for r in spark.read.parquet(str(tmp_path / "topic")).collect())
+    got = sorted(bytes(r["data"]) for r in published(spark, str(tmp_path / "topic")).collect())
     assert got == [f"W{i}".encode() for i in range(5)]
 
     # Another subscriber reads every published message once.
-    again = unique_messages(message_stream(spark, str(tmp_path / "topic")))
+    again = unique_messages(subscribe(spark, str(tmp_path / "topic")))
     append_to_folder(again, str(tmp_path / "read"), str(tmp_path / "read-ckpt"))
     assert sorted(bytes(r["data"]) for r in spark.read.parquet(str(tmp_path / "read")).collect()) == got
 

@@ -1,4 +1,4 @@
-"""Windows emitted once when the watermark passes them, on a hand-built message timeline."""
+"""Windows emitted once when they close, on a hand-built message timeline."""
 
 from __future__ import annotations
 
@@ -34,9 +34,11 @@ def test_closed_windows_drop_late_rows(spark, tmp_path):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(str(src / f"part-{batch:03d}"))
     stream = message_stream(spark, str(src) + "/*", max_files_per_trigger=1)
     out = tmp_path / "out"
-    J.closed_window_counts(stream, str(out), str(tmp_path / "ckpt"), "0 seconds")
+    for _ in range(2):  # a restart emits nothing again
+        J.closed_window_counts(stream, str(out), str(tmp_path / "ckpt"), "0 seconds")
     got = sorted(
-        (int((r["window_start"] - EPOCH.replace(tzinfo=None)).total_seconds()), r["word"], r["n"], bytes(r["payload"]))
-        for r in spark.read.parquet(str(out)).collect()
+        (int((r["window_start"] - EPOCH.replace(tzinfo=None)).total_seconds()), r["word"], r["n"])
+        for r in J.closed_window_counts_result(spark, str(out)).collect()
     )
-    assert got == [(0, "a", 3, b"a: 3"), (0, "b", 1, b"b: 1"), (15, "b", 1, b"b: 1"), (30, "c", 3, b"c: 3")]
+    assert got == [(0, "a", 3), (0, "b", 1), (15, "b", 1), (30, "c", 3)]
+    assert [(r["reason"], bytes(r["data"])) for r in spark.read.parquet(str(out / "set_aside")).collect()] == [("late", b"late")]
