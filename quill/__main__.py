@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import argparse
 import importlib
-import os
 
 from quill.session import build_session
+from quill.sources.paths import files_below
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,10 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(module, function_name)
     spark = build_session(app_name=f"quill {args.job}")
     if module_name == "files":
-        paths = args.paths or [
-            os.path.join(top, name) for top, _, names in os.walk(args.folder) for name in sorted(names)
-        ]
-        result = job(spark, paths, root=args.folder)
+        result = job(spark, args.paths or files_below(args.folder), root=args.folder)
     else:
         result = job(spark, args.folder)
     result.write.mode(args.mode).parquet(args.output)

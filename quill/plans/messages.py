@@ -152,12 +152,18 @@ TOPIC_ACTIVITY_SESSIONS_SQL = _sessions_sql(
 )
 
 
-def route_blank_messages(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+def route_blank_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Blank messages under ``empty`` unchanged, the words of the others under ``words``;
-    undecodable payloads are written to ``quarantine``."""
-    decoded, bad = M.decode_payloads(M.first_deliveries(text_messages(spark, folder)))
-    write_side_output(bad, quarantine or f"{work_dir(spark, 'route_blank_messages')}/quarantine")
-    return M.blank_and_words(decoded)
+    undecodable payloads are set aside in ``<output>/status=not_utf8``."""
+    ok = is_utf8("data")
+    rows = M.first_deliveries(text_messages(spark, folder)).select(
+        "message_id",
+        utf8_text("data").alias("text"),
+        F.when(~ok, F.col("data")).alias("data"),
+        F.when(ok, F.lit("decoded")).otherwise(F.lit("not_utf8")).alias("status"),
+    )
+    written = write_by_status(rows, output or work_dir(spark, "route_blank_messages"))
+    return M.blank_and_words(written.where(F.col("status") == "decoded"))
 
 
 def _accepted_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,3 +32,13 @@ def is_directory(path: str) -> bool:
 
     filesystem, inner = open_filesystem(path)
     return filesystem.get_file_info(inner).type == pafs.FileType.Directory
+
+
+def files_below(folder: str) -> list[str]:
+    """Every file below ``folder``, on whatever file system it lies."""
+    from pyarrow import fs as pafs
+
+    filesystem, inner = open_filesystem(folder)
+    address = folder.removesuffix(inner) if local_path(folder) is None else ""
+    found = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
+    return sorted(f"{address}{f.path}" for f in found if f.type == pafs.FileType.File)

@@ -31,19 +31,13 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.streaming import StreamingQuery
 
+from quill.sources.paths import open_filesystem
 from quill.sources.tables import MESSAGE_SCHEMA
 from quill.streaming.runner import start
 
 FORMAT = "topic_log"
 
 
-def _storage(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or address, and the path there."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
-    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
-
-
 @dataclass
 class Written(WriterCommitMessage):
     """The file a task wrote, if it had any messages."""
@@ -68,12 +62,12 @@ class Log:
 
     def commits(self) -> list[str]:
         """Names of the commits, ``<number>.<publisher>.<batch>``, in order."""
-        store, path = _storage(self.path)
+        store, path = open_filesystem(self.path)
         found = store.get_file_info(fs.FileSelector(f"{path}/commits", allow_not_found=True))
         return sorted(f.base_name for f in found if not f.base_name.startswith("."))
 
     def files(self, commits: list[str]) -> list[MessageFile]:
-        store, path = _storage(self.path)
+        store, path = open_filesystem(self.path)
         names = []
         for commit in commits:
             with store.open_input_stream(f"{path}/commits/{commit}") as file:
@@ -81,12 +75,12 @@ class Log:
         return [MessageFile(name) for name in names]
 
     def read(self, partition: MessageFile) -> Iterator[pa.RecordBatch]:
-        store, path = _storage(self.path)
+        store, path = open_filesystem(self.path)
         with store.open_input_file(f"{path}/data/{partition.name}") as file:
             yield from pq.ParquetFile(file).iter_batches()
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Written:
-        store, path = _storage(self.path)
+        store, path = open_filesystem(self.path)
         name, writer, file = f"{uuid.uuid4().hex}.parquet", None, None
         try:
             for batch in batches:
@@ -108,7 +102,7 @@ class Log:
         if done and batch <= max(done):
             self.discard(written)
             return
-        store, path = _storage(self.path)
+        store, path = open_filesystem(self.path)
         number = int(commits[-1].split(".")[0]) + 1 if commits else 1
         names = [w.name for w in written if w and w.name]
         store.create_dir(f"{path}/commits", recursive=True)
@@ -119,7 +113,7 @@ class Log:
 
     def discard(self, written: list[Written | None]) -> None:
         """Delete files that this run wrote and no commit names."""
-        store, path = _storage(self.path)
+        store, path = open_filesystem(self.path)
         for name in [w.name for w in written if w and w.name]:
             store.delete_file(f"{path}/data/{name}")
 
