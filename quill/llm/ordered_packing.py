@@ -35,13 +35,10 @@ PIECES = (
 )
 
 
-def sentence_ends(vocabulary: dict[str, int]) -> np.ndarray:
-    """For each id whether a sentence may end with it: signs only, a full stop or the like among them."""
-    ends = np.zeros(max(vocabulary.values()) + 1, bool)
-    for token, i in vocabulary.items():
-        word = token.removesuffix("</w>")
-        ends[i] = token != word and not any(map(str.isalnum, word)) and any(sign in word for sign in ".!?")
-    return ends
+def ends_sentence(token: str) -> bool:
+    """Whether a sentence may end with a token: signs only, a full stop or the like among them."""
+    word = token.removesuffix("</w>")
+    return token != word and not any(map(str.isalnum, word)) and any(sign in word for sign in ".!?")
 
 
 def places(ends: np.ndarray, doc_ends: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +143,7 @@ def pack_in_order(docs: DataFrame, tokenizer: str | None = None, capacity: int =
 
     def pack(batches):
         encoder = TextEncoder(tokenizer)
-        ends = sentence_ends(encoder.whole.get_vocab())
+        ends = encoder.marked(ends_sentence)
         number = TaskContext.get().partitionId() << 40
         waiting, ids, tokens = [], [], 0
         for some, texts in texts_by_size(batches):

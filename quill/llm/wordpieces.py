@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TEXT_BYTES = 24 << 20  # text that is encoded at once; a longer text is one of its own
+TEXT_BYTES = 8 << 20  # text that is encoded at once; a longer text is one of its own
 # Texts of these characters need no normalising but lower-casing, and split into runs of
 # letters, single digits and runs of signs.
 PLAIN = r"^[\t\n\f\r !-&(-~À-ÖØ-öø-ÿ]*$"
@@ -40,6 +42,7 @@ def texts_by_size(batches, most: int = TEXT_BYTES):
             end = max(at + 1, int(np.searchsorted(ends, most + (ends[at - 1] if at else 0), "right")))
             yield doc[at:end].to_pylist(), texts[at:end]
             at = end
+            pa.default_memory_pool().release_unused()  # executors share their memory with other stages
 
 
 class TextEncoder:
@@ -55,15 +58,27 @@ class TextEncoder:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import WhitespaceSplit
 
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         self.by_run = Tokenizer.from_file(path)
         self.by_run.normalizer = None
         self.by_run.pre_tokenizer = WhitespaceSplit()
-        vocabulary = self.whole.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.ends = self.marked(lambda token: token.endswith("</w>"))
         self.letters = byte_letters()
 
+    @cached_property
+    def whole(self):
+        """The tokenizer as it is, which most data never needs."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def marked(self, chosen: Callable[[str], bool]) -> np.ndarray:
+        """For each id whether its token is ``chosen``."""
+        marks = np.zeros(self.by_run.get_vocab_size() + 1, bool)
+        vocabulary = self.by_run.get_vocab()
+        marks[[i for token, i in vocabulary.items() if chosen(token)]] = True
+        return marks
+
     def ids(self, texts: pa.Array):
         """For each text (missing: empty) its ids, as an array of 32-bit integers."""
         texts = texts.fill_null("")
@@ -76,7 +91,7 @@ class TextEncoder:
         flat = ids.flatten().to_numpy()
         done = map(flat.__getitem__, map(slice, ends[:-1], ends[1:]))
         others = texts.filter(pc.invert(plain)).to_pylist()
-        others = iter(self.whole.encode_batch_fast(others, add_special_tokens=False))
+        others = iter(self.whole.encode_batch_fast(others, add_special_tokens=False) if others else ())
         for is_plain in plain.to_pylist():
             yield next(done) if is_plain else np.array(next(others).ids, np.uint32)
 
