@@ -9,8 +9,6 @@ the vectors are dealt over tasks.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
