@@ -25,12 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quill.functions.encoding import is_utf8, utf8_bytes, utf8_text
 from quill.functions.json_events import EVENT_SCHEMA, check_event_payload, finite_or_null
-from quill.functions.text import UNICODE_WORD, is_blank, tokens, total_length
+from quill.functions.text import UNICODE_WORD, is_blank, tokens
 from quill.operators.merged_table import merge_changes, read_merged
 from quill.operators.sinks import logged
 from quill.sources.topic_log import publish, publish_stream, published
 from quill.streaming.deliveries import per_message_batch
-from quill.streaming.runner import append_to_folder, batch_folder, read_batches, write_batch
+from quill.streaming.runner import batch_folder, read_batches, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(
     [
