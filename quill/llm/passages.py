@@ -32,19 +32,18 @@ def word_windows(size: int = WORD_WINDOW) -> Windows:
     """
 
     def later(texts: list[bytes], ids: np.ndarray) -> np.ndarray:
-        automaton = SuffixAutomaton()
-        runs = [text.split(b" ") for text in texts]
-        for words, doc in zip(runs, ids.tolist()):
-            automaton.add(words, doc)
+        automaton, runs = SuffixAutomaton(), {}
+        for text, doc in zip(texts, ids.tolist()):
+            if text not in runs:  # equal runs come in the order of ids: the first counts
+                runs[text] = text.split(b" ")
+                automaton.add(runs[text], doc)
         automaton.spread_marks()
-        marks, found = automaton.marks, []
-        for words, doc in zip(runs, ids.tolist()):
-            hit = [False] * (len(words) - size + 1)
-            for i, state, _ in automaton.matches(words, size, least=size):
-                if marks[state] < doc:
-                    hit[i - size + 1] = True
-            found += hit
-        return np.array(found, bool)
+        marks = automaton.marks
+        first = {  # the smallest id that has each window of a run
+            text: np.array([marks[state] for _, state, _ in automaton.matches(words, size, least=size)], np.int64)
+            for text, words in runs.items()
+        }
+        return np.concatenate([first[text] < doc for text, doc in zip(texts, ids.tolist())])
 
     return Windows(
         size=size,

@@ -13,6 +13,9 @@ equal windows share wherever they occur. Three passes over blocks of documents:
 An anchor that more than ``HOT`` places share could fill a task with different
 surroundings of one passage. Its windows travel one by one instead, as hashes that
 spread over all shards, so no window is left out and no task grows with a passage.
+
+Text that repeats itself over and over can make one run of millions of windows. Long
+runs are cut into pieces, which are then mostly equal, and an index takes each once.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ class Windows:
     rebuilds the bytes of a slice of units; ``later`` maps runs in document order
     (texts, ids) to one boolean array per run: True where a window occurs earlier.
     ``same_document`` says whether an earlier place in the same document counts.
+    ``piece`` is the most windows that one run holds.
     """
 
     size: int
@@ -51,6 +55,7 @@ class Windows:
     text: Callable
     later: Callable
     same_document: bool
+    piece: int = 2520  # any period up to 10 divides it
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -96,6 +101,12 @@ def _anchored_runs(values: np.ndarray, rule: Windows):
         last = end - 1 + span - 1
         right = last - (grams[last[:, None] - ahead] == keys[:, None]).argmax(1)
         times += left != right
+    if (end - start).max() > rule.piece:  # only where an anchor comes again and again
+        pieces = -(-(end - start) // rule.piece)
+        run = np.repeat(np.arange(len(start)), pieces)
+        nth = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        keys, start, times = keys[run], start[run] + nth * rule.piece, np.where(nth, 0, times[run])
+        end = np.minimum(start + rule.piece, end[run])
     return keys, start, end, times
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from quill.llm import passages
+from quill.llm.repeats import without_repeats
 from quill.llm.suffix_array import common_prefixes, suffix_array
 
 SCHEMA = "doc_id bigint, text string, lang string"
@@ -82,6 +84,28 @@ def test_clashing_names_missing_ids_and_no_rows(spark):
         assert remove(docs.limit(0)).count() == 0
 
 
+def test_long_repetitive_texts(spark):
+    # Made-up texts of one word, a few words or one character over and over.
+    words = [("a " * 3_000_000, 0), ("a " * 3_000_001 + "end", 3_000_001), ("b c d " * 400_000, 0), ("c d b " * 400_000, 1_200_000)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(words)], "doc_id int, text string")
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeated_words(docs).select("doc_id", "n_removed").collect()}
+    assert got == {i: removed for i, (_, removed) in enumerate(words)}
+    signs = [("z" * 5_000_000, 4_999_999), ("z" * 5_000_000 + "y", 5_000_000), ("-=" * 1_000_000, 1_999_998)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(signs)], "doc_id int, text string")
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeated_bytes(docs).select("doc_id", "n_removed").collect()}
+    assert got == {i: removed for i, (_, removed) in enumerate(signs)}
+
+
+def test_pieces_of_long_runs(spark):
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choice(["ab ", "c "]) * rng.randint(1, 90) for _ in range(6)), "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for by_words, rule in ((True, passages.word_windows(12)), (False, passages.byte_windows(12))):
+        want = brute_force(rows, 12, by_words)
+        for row in without_repeats(docs, replace(rule, piece=7), block_bytes=900).collect():
+            assert (row.n_units, row.n_removed, row.n_spans, bytes(row.text or b"")) == want[row.doc_id]
+
+
 def test_cut_text_stays_valid(spark):
     shared = "".join(chr(0xE0 + i) for i in range(80))  # 160 bytes
     rows = [(1, f"first {shared} a", "x"), (2, f"b {shared} second\ufffd", "y"), (3, None, "z"), (4, "own\ufffd", "z")]
