@@ -27,18 +27,29 @@ def normalised(body: bytes) -> bytes:
 def item_automaton(items: list[tuple[str, bytes]], window: int = WINDOW) -> dict:
     """Suffix automaton of the items' words, as plain lists that a broadcast can carry.
 
+    ``owners`` gives the items that a window occurs in, by the window's state.
     ``whole`` gives, per state, the nearest run ending there that is a whole item of
     fewer words than a window (0: none).
     """
-    automaton, ends = SuffixAutomaton(), {}
+    automaton, ends, long = SuffixAutomaton(), {}, []
     for item, body in items:
         words = normalised(body).split()
+        automaton.add(words, None)
         if len(words) >= window:
-            automaton.add(words, frozenset([item]), frozenset.union)
+            long.append((item, words))
         elif words:
-            automaton.add(words, frozenset(), frozenset.union)
             ends.setdefault(tuple(words), set()).add(item)
-    automaton.spread_marks(frozenset.union, window)
+    owners: dict[int, set | frozenset] = {}
+    for item, words in long:  # each item's own windows lead to their states
+        alone = frozenset([item])
+        for _, state, _ in automaton.matches(words, window, least=window):
+            names = owners.setdefault(state, alone)
+            if item in names:
+                continue
+            if names.__class__ is set:
+                names.add(item)
+            else:
+                owners[state] = {*names, item}
     whole = [0] * len(automaton)
     short: dict[int, tuple[int, frozenset]] = {}
     for words, names in ends.items():
@@ -48,12 +59,12 @@ def item_automaton(items: list[tuple[str, bytes]], window: int = WINDOW) -> dict
         short[state] = (len(words), frozenset(names))
     for state in sorted(range(1, len(automaton)), key=automaton.length.__getitem__):
         whole[state] = state if state in short else whole[automaton.link[state]]
-    return vars(automaton) | {"whole": whole, "short": short}
+    return vars(automaton) | {"owners": owners, "whole": whole, "short": short}
 
 
 def _hits(words: list[bytes], automaton: SuffixAutomaton, window: int):
     """Covered word ranges, in order and merged, and the items whose windows occur."""
-    whole, short, marks, items = automaton.whole, automaton.short, automaton.marks, set()
+    whole, short, owners, items = automaton.whole, automaton.short, automaton.owners, set()
     spans: list[list[int]] = []
     least = min([window, *(n for n, _ in short.values())])
 
@@ -64,9 +75,8 @@ def _hits(words: list[bytes], automaton: SuffixAutomaton, window: int):
 
     for i, state, length in automaton.matches(words, window, least):
         if length == window:
-            items |= marks[state] or ()
-            if marks[state]:
-                cover(i - window + 1, i + 1)
+            items |= owners[state]
+            cover(i - window + 1, i + 1)
         state = whole[state]
         while state:
             n, names = short[state]
@@ -158,8 +168,7 @@ def remove_contamination(
     Text outside the spans stays byte for byte. Returns the columns of ``docs``.
     """
 
-    @F.udf("string")
-    def cut(text, hits):
+    def without(text: str | None, hits: list) -> str | None:
         if not hits:
             return text
         body, kept, at = text.encode(), [], 0
@@ -169,6 +178,10 @@ def remove_contamination(
             at = places[end - 1][1]
         return b"".join([*kept, body[at:]]).decode()
 
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        return pa.array(map(without, texts.to_pylist(), hits.to_pylist()), pa.string())
+
     names = ["text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
     found = find_contamination(docs.toDF(*names), items, window)
     covered = F.aggregate("hits", F.lit(0), lambda n, s: n + s[1] - s[0])

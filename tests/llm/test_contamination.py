@@ -67,6 +67,13 @@ def test_whole_table(spark, sf001):
         assert row.items_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
 
 
+def test_items_with_a_common_opening_stay_cheap():
+    opening = b" ".join(b"w%d" % i for i in range(40))  # made up for the test
+    items = [(str(i), opening + b" own%d" % i) for i in range(20_000)]
+    owners = contamination.item_automaton(items)["owners"]
+    assert sorted(map(len, owners.values())) == [1] * 20_000 + [20_000] * 31
+
+
 def test_cuts_spans_and_drops_covered_documents(spark):
     item = "one two three four five six seven eight nine ten"
     docs = [(1, f"Kept—text,  {item.upper()}! and the rest of it stays as it is, word by word by word", "x")]
