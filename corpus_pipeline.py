@@ -22,7 +22,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, scores below a half."""
     model = toxicity.learned_from(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"]))
-    return toxicity.add_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return docs.where(toxicity.toxicity_of(model) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -185,8 +185,8 @@ class _Measures:
         )
 
 
-def add_measures(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``docs`` with the struct ``measures`` (fields of :data:`RULES`) of each whole text.
+def measures_of(text: str = "text", tokenizer: str | None = None) -> Column:
+    """Measures of a text column: a struct with the fields of :data:`RULES`.
 
     Words are runs of anything but ASCII white space; a missing text has none.
     ``tokenizer`` is a sentencepiece model with byte fallback (default:
@@ -202,7 +202,7 @@ def add_measures(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             columns = zip(*[measure(body or b"") for body in bodies.to_pylist()])
             yield pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 
-    return docs.withColumn("measures", measures(F.col("text").cast("binary")))
+    return measures(F.col(text).cast("binary"))
 
 
 def within_bands(measures: str = "measures", bands: dict[str, Band] = BANDS) -> Column:
@@ -221,7 +221,7 @@ def within_bands(measures: str = "measures", bands: dict[str, Band] = BANDS) ->
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's basic figures, whether they fail it, and whether it is kept."""
-    docs = add_measures(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"]).select("doc_id", measures_of().alias("measures"))
     basic = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return docs.select("doc_id", *[F.col(f"measures.{c}") for c in basic], "measures").select(

@@ -138,18 +138,16 @@ def fit_languages(rows: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return LanguageModel(Votes.fit(x, family), within)
 
 
-def add_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``language`` (struct of ``code`` and ``score``), from the text alone."""
-    family, within = model.family, model.within
+def language_of(model: LanguageModel, text: str = "text") -> Column:
+    """Language of a text column: a struct of ``code`` and ``score``."""
 
     @F.arrow_udf("code string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        one = LanguageModel(family, within)
-        found = [one.predict(t) for t in texts.to_pylist()]
+        found = [model.predict(t) for t in texts.to_pylist()]
         code, score = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(code, pa.string()), pa.array(score, pa.float64())], ["code", "score"])
 
-    return docs.withColumn("language", predict("text"))
+    return predict(text)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +155,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
     held_out: Column = id_remainder("doc_id", 5) == 0
     model = fit_languages(docs.where(~held_out))
-    return add_language(docs.select("doc_id", "text"), model).select(
+    return docs.select("doc_id", language_of(model).alias("language")).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("language.code").alias("lang_pred"),

@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.session import checkpoint_root
@@ -45,15 +45,15 @@ def fingerprint(body: bytes, shingle: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes())
 
 
-def add_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with a bigint column ``fingerprint`` (the 64 bits as a signed number)."""
+def fingerprint_of(text: str = "text", shingle: int = SHINGLE) -> Column:
+    """Fingerprint of a text column: the 64 bits as a signed number."""
 
     @F.arrow_udf("bigint")
     def of(bodies: pa.Array) -> pa.Array:
         codes = [fingerprint(body or b"", shingle) for body in bodies.to_pylist()]
         return pa.array(np.array(codes, np.uint64).view(np.int64))
 
-    return docs.withColumn("fingerprint", of(F.col("text").cast("binary")))
+    return of(F.col(text).cast("binary"))
 
 
 class BKTree:
@@ -199,7 +199,8 @@ def near_copy_groups(
     smallest doc_id of the group, missing ids aside; rows may repeat a doc_id.
     """
     checkpoint_root(docs.sparkSession)
-    rows = add_fingerprints(docs.select(F.col("doc_id").cast("bigint"), "text"), shingle).drop("text").checkpoint()
+    code = fingerprint_of("text", shingle).alias("fingerprint")
+    rows = docs.select(F.col("doc_id").cast("bigint"), code).checkpoint()
     return rows.join(group_ids(rows, radius, shard_rows), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
@@ -217,8 +218,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADI
     plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]).withColumn(
         "first_row", F.struct(F.coalesce(doc, last).alias("id"), F.xxhash64(text).alias("text"))
     )
-    rows = plain.select(F.col("first_row").alias("doc_id"), F.col(text).alias("text"))
-    rows = add_fingerprints(rows, shingle).drop("text").checkpoint()
+    code = fingerprint_of(text, shingle).alias("fingerprint")
+    rows = plain.select(F.col("first_row").alias("doc_id"), code).checkpoint()
     first = group_ids(rows, radius).select(F.col("component_id").alias("first_row")).distinct()
     return plain.join(first, "first_row").dropDuplicates(["first_row"]).drop("first_row").toDF(*docs.columns)
 

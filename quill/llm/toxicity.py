@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.llm.samples import about_per_label, id_remainder
@@ -163,16 +163,14 @@ def _logistic(row, column, label, change, features: int, penalty: float):
     return float(bias), weights
 
 
-def add_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a double column ``toxicity`` (0 to 1); the text alone decides it."""
-    bias, weights = model.bias, model.weights
-    sent = docs.sparkSession.sparkContext.broadcast(weights)  # at most FEATURES entries
+def toxicity_of(model: ToxicityModel, text: str = "text") -> Column:
+    """Toxicity (0 to 1) of a text column; a missing text counts as an empty one."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(ToxicityModel(bias, sent.value).scores(texts.to_pylist()))
+        return pa.array(model.scores(texts.to_pylist()), pa.float64())
 
-    return docs.withColumn("toxicity", score("text"))
+    return score(text)
 
 
 def learned_from(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -188,7 +186,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"])
     model = learned_from(docs, labels.where(id_remainder("doc_id", 5) != 0))
-    return add_toxicity(docs, model).select(
+    return docs.select("doc_id", toxicity_of(model).alias("toxicity")).select(
         "doc_id",
         (id_remainder("doc_id", 5) == 0).alias("held_out"),
         F.col("toxicity").alias("score"),

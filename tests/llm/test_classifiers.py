@@ -37,7 +37,7 @@ def test_neutral_mentions_of_groups_score_low(spark):
 def test_toxicity_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b")], "doc_id int, text string")
     labels = spark.createDataFrame([], "doc_id int, toxic int")
-    rows = toxicity.add_toxicity(docs, toxicity.learned_from(docs, labels)).collect()
+    rows = docs.select("*", toxicity.toxicity_of(toxicity.learned_from(docs, labels)).alias("toxicity")).collect()
     assert len(rows) == 3 and all(0 <= r.toxicity < 0.5 for r in rows)
 
 
@@ -52,6 +52,7 @@ def test_language_odd_rows(spark):
     rows = [(i, f"{text} {i}", "en") for i in range(5)] + [(9, "otras palabras", None), (10, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     model = language.fit_languages(docs)
-    got = language.add_language(spark.createDataFrame([(None,), ("",), ("12 !",), (text,)], "text string"), model)
+    texts = spark.createDataFrame([(None,), ("",), ("12 !",), (text,)], "text string")
+    got = texts.select(language.language_of(model).alias("language"))
     assert [r.language.code for r in got.collect()] == ["und", "und", "und", "en"]
     assert language.fit_languages(docs.limit(0)).predict("abc") == ("und", 0.0)

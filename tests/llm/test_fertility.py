@@ -44,7 +44,7 @@ def test_bands_keep_prose_and_reject_filler(spark):
     prose = "Every morning the baker opens his small shop and sells warm bread to people who walk past it. "
     greek = "Κάθε πρωί ο φούρναρης ανοίγει το μικρό μαγαζί του και πουλάει ζεστό ψωμί στους περαστικούς. "
     rows = [("prose", prose), ("greek", greek), ("filler", "la " * 300), ("runes", "ᚠᛇᚻ ᛒᛦᚦ a " * 30), ("none", None)]
-    docs = fertility.add_measures(spark.createDataFrame(rows, "doc_id string, text string"))
+    docs = spark.createDataFrame(rows, "doc_id string, text string").select("*", fertility.measures_of().alias("measures"))
     kept = {r[0]: r[1] for r in docs.select("doc_id", fertility.within_bands()).collect()}
     assert kept["prose"] and kept["greek"] and not kept["filler"] and not kept["runes"]
 
@@ -86,6 +86,6 @@ def test_every_script_keeps_sentences_and_rejects_junk(spark):
     }
     junk |= {f"{k} filler": (k, (v[0] * 4 + " ") * 200) for k, v in SENTENCES.items() if k != "signs"}
     rows = [(k, k, v, True) for k, v in SENTENCES.items()] + [(k, *v, False) for k, v in junk.items()]
-    docs = fertility.add_measures(spark.createDataFrame(rows, "name string, want string, text string, clean boolean"))
+    docs = spark.createDataFrame(rows, "name string, want string, text string, clean boolean").select("*", fertility.measures_of().alias("measures"))
     got = docs.select("name", "want", "clean", "measures", fertility.within_bands().alias("kept")).collect()
     assert [r for r in got if (r.measures.script, r.kept) != (r.want, r.clean)] == []
