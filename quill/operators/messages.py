@@ -8,11 +8,14 @@ is bounded by the time span rather than by the data, are ordered per topic.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quill.functions.encoding import is_utf8, utf8_text
 from quill.functions.text import UNICODE_WORD, is_blank, tokens
+from quill.operators.udfs import fold_groups
 
 # Deliveries of a message in order of preference: the smallest of these columns, in turn.
 DELIVERY_ORDER = ("received_at", "data", "publish_time", "topic")
@@ -49,6 +52,44 @@ def chosen_deliveries(df: DataFrame) -> DataFrame:
     ).select("message_id", *[F.col("_m")[c].alias(c) for c in MESSAGE_COLUMNS[1:]], "payloads")
 
 
+def _served(minutes: Iterator[dict]) -> Iterator[dict]:
+    """One topic's minutes in order, with what the subscriber does in each."""
+    waiting, last = 0, None
+    for row in minutes:
+        capacity = row["capacity"]
+        if last is not None:  # it works off what waits while nothing arrives
+            waiting = max(0, waiting - capacity * (row["m"] - last - 1))
+        load = waiting + row["arrived"]
+        processed = min(load, capacity)
+        lost = max(0, load - processed - row["buffer"])
+        yield row | {"carried": waiting, "processed": processed, "waiting": load - processed - lost, "lost": lost}
+        waiting, last = load - processed - lost, row["m"]
+
+
+def subscriber_load(df: DataFrame, capacity: int | None = None, buffer: int | None = None) -> DataFrame:
+    """(topic, minute, capacity, carried, arrived, processed, waiting, lost) for minutes with messages.
+
+    A subscriber handles ``capacity`` messages a minute (default: the topic's mean rate, rounded
+    up), keeps at most ``buffer`` waiting (default: five minutes' capacity) and loses the others.
+    ``carried`` + ``arrived`` = ``processed`` + ``waiting`` + ``lost``. Messages are summed per
+    minute first, so the rows of a busy topic depend on the time span, not on the traffic.
+    """
+    minute = 60_000_000
+    published = df.groupBy("topic", "message_id").agg(F.min(_micros("publish_time")).alias("published"))
+    per_minute = published.groupBy("topic", F.floor(F.col("published") / F.lit(minute)).alias("m")).agg(
+        F.count(F.lit(1)).alias("arrived")
+    )
+    span = F.max("m") - F.min("m") + 1
+    rates = per_minute.groupBy("topic").agg(F.ceil(F.sum("arrived") / span).alias("rate"))
+    chosen = F.lit(capacity).cast("bigint") if capacity is not None else F.col("rate")
+    limits = rates.select("topic", chosen.alias("capacity")).withColumn(
+        "buffer", F.lit(buffer).cast("bigint") if buffer is not None else 5 * F.col("capacity")
+    )
+    schema = "topic string, m bigint, capacity bigint, carried bigint, arrived bigint, processed bigint, waiting bigint, lost bigint"
+    served = fold_groups(per_minute.join(limits, "topic"), ["topic"], ["m"], _served, schema)
+    return served.withColumn("m", F.timestamp_micros(F.col("m") * minute)).withColumnRenamed("m", "minute")
+
+
 def waiting_per_minute(df: DataFrame) -> DataFrame:
     """(topic, minute, waiting, oldest_seconds): messages published but not yet received at
     each whole minute, where there are any.

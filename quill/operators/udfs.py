@@ -2,14 +2,16 @@
 
 Use these when a step cannot be written with built-in column expressions. The
 user function runs on executors over Arrow batches (``mapInArrow``), which hand it exact
-integers and None for NULL, or over one key's rows (``applyInPandas``). Prefer the built-in operators where they
+integers and None for NULL, or over one key's rows, whole (``reduce_groups``) or one after the
+other (``fold_groups``). Prefer the built-in operators where they
 exist: they stay in generated JVM code, while these move rows through Python.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -85,6 +87,31 @@ def reduce_groups(
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
+def fold_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fn: Callable[[Iterator[dict]], Iterable[dict]],
+    schema: T.StructType | str,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Apply ``fn`` to an iterator over each key's rows (as dicts) in ``order``; it yields rows of ``schema``.
+
+    Rows come and go in Arrow batches and Spark's sort spills to disk, so a key may hold more rows
+    than fit in memory. One task still works through a key alone: sum up a hot key's rows first.
+    """
+    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    arrow = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = iter(fn(row for batch in batches for row in batch.to_pylist()))
+        while rows := list(islice(made, batch_rows)):
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow)
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.groupBy(*keys).applyInArrow(run, out_schema)
+
+
 TEXT_OUTPUTS = {"characters": "bigint", "numbers": "bigint", "words": "string"}
 
 

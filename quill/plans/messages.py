@@ -223,6 +223,17 @@ GROUP BY topic, m
 """
 
 
+def subscriber_overload(
+    spark: SparkSession, folder: str, capacity: int | None = None, buffer: int | None = None
+) -> DataFrame:
+    """Per topic and minute, what a subscriber of given speed and buffer processes, keeps waiting and loses.
+
+    By default it handles the topic's mean rate and buffers five minutes of it, which shows
+    how far bursts exceed the mean.
+    """
+    return M.subscriber_load(both_message_tables(spark, folder).drop("data"), capacity, buffer)
+
+
 def user_retention_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """(first_day, day, users, share): users by the day they were first active, on each later day."""
     return E.retention_by_day(_accepted_events(spark, folder))

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quill.functions.json_events import check_event
 from quill.operators import messages as M
@@ -212,3 +213,27 @@ def test_late_arrivals_within_one_busy_second(spark):
     )
     late = {r["message_id"]: r["lateness_seconds"] for r in M.late_arrivals(frame).collect()}
     assert late == {"old": 300.0, "n2": 120.0}
+
+
+@pytest.mark.parametrize("capacity, buffer", [(None, None), (2, 3), (1, 0)])
+def test_subscriber_load_minute_by_minute(spark, sf001, capacity, buffer):
+    messages = P.both_message_tables(spark, sf001)
+    first: dict[tuple, int] = {}
+    for topic, message, at in messages.select("topic", "message_id", F.unix_micros("publish_time")).collect():
+        first[topic, message] = min(at, first.get((topic, message), at))
+    arrived: dict[str, Counter] = {}
+    for (topic, _), at in first.items():
+        arrived.setdefault(topic, Counter())[at // 60_000_000] += 1
+    want = {}
+    for topic, counts in arrived.items():
+        minutes = range(min(counts), max(counts) + 1)
+        speed = capacity or -(-sum(counts.values()) // len(minutes))
+        room = 5 * speed if buffer is None else buffer
+        waiting = 0
+        for m in minutes:  # every minute, quiet ones too
+            carried, left = waiting, max(0, waiting + counts[m] - speed)
+            waiting = min(left, room)
+            if counts[m]:
+                want[topic, m] = (speed, carried, counts[m], carried + counts[m] - left, waiting, left - waiting)
+    rows = M.subscriber_load(messages, capacity, buffer).withColumn("m", F.unix_micros("minute") / 60_000_000).collect()
+    assert {(r.topic, r.m): tuple(r[2:8]) for r in rows} == want and len(rows) == len(want)

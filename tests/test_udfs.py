@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import resource
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -61,3 +62,31 @@ def test_flat_map_keeps_large_integers_and_nulls(spark):
     assert {r.n for r in U.flat_map_rows(df, lambda r: [r], "n bigint").collect()} == {big, None}
     tagged = U.flat_map_tagged(df, lambda r: [("n", r["n"])], {"n": T.LongType()})
     assert {r.value for r in tagged["n"].collect()} == {big, None}
+
+
+def test_fold_groups_gets_each_key_in_order(spark):
+    def gaps(rows):
+        before = None
+        for row in rows:
+            yield {"k": row["k"], "gap": None if before is None else row["n"] - before}
+            before = row["n"]
+
+    # made-up rows: squares, dealt to the keys 0, 1 and NULL
+    df = spark.range(30_000).select(F.expr("CASE id % 3 WHEN 2 THEN NULL ELSE id % 3 END").alias("k"), F.expr("id * id").alias("n"))
+    got = U.fold_groups(df.orderBy(F.rand(1)), ["k"], ["n"], gaps, "k long, gap long")
+    for key in (0, 1, None):
+        numbers = [n * n for n in range(2 if key is None else key, 30_000, 3)]
+        want = [None] + [b - a for a, b in zip(numbers, numbers[1:])]
+        assert [r.gap for r in got.where(F.col("k").eqNullSafe(key)).collect()] == want
+    assert U.fold_groups(df.limit(0), ["k"], ["n"], gaps, "k long, gap long").count() == 0
+
+
+def test_fold_groups_holds_no_whole_group(spark):
+    def sizes(rows):
+        start = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        total = sum(len(row["body"]) for row in rows)
+        yield {"total": total, "grown_kb": resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - start}
+
+    df = spark.range(1_000_000).select(F.lit(1).alias("k"), "id", F.repeat(F.lit("x"), 600).alias("body"))
+    row = U.fold_groups(df, ["k"], ["id"], sizes, "total long, grown_kb long").first()
+    assert row.total == 600_000_000 and row.grown_kb < 200_000
