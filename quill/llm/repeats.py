@@ -11,7 +11,8 @@ equal windows share wherever they occur. Three passes over blocks of documents:
 3. Bring the covered spans back to their documents.
 
 An anchor that more than ``HOT`` places share could fill a task with different
-surroundings of one passage. Its windows travel one by one instead, as hashes that
+surroundings of one passage. Its windows travel one by one instead, as two hashes (128
+bits, so that different windows stay apart in a corpus of any size) that
 spread over all shards, so no window is left out and no task grows with a passage.
 
 Text that repeats itself over and over can make one run of millions of windows. Long
@@ -202,26 +203,27 @@ def _sent_runs(one, total, block: int, parts: int, rule: Windows, hot: int) -> p
 
 
 def _single_windows(one: _Block, runs: np.ndarray, rule: Windows):
-    """Windows under very common anchors, each by its hash: those to send, spans known now."""
-    key, doc, start = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """Windows under very common anchors, each by two hashes: those to send, spans known now."""
+    key, also, doc, start = ([np.zeros(0, np.int64)] for _ in range(4))
     at = -1
     for r in runs.tolist():
         if one.doc[r] != at:
             at = one.doc[r]
-            hashes = gram_hashes(rule.hashes(rule.units(one.bodies[at])), rule.size).view(np.int64)
+            values = rule.hashes(rule.units(one.bodies[at]))
+            hashes, others = (gram_hashes(v, rule.size).view(np.int64) for v in (values, B.mixed(values)))
         key.append(hashes[one.start[r] : one.end[r]])
+        also.append(others[one.start[r] : one.end[r]])
         doc.append(np.full(len(key[-1]), at, np.int64))
         start.append(np.arange(one.start[r], one.end[r]))
-    key, doc, start = np.concatenate(key), np.concatenate(doc), np.concatenate(start)
+    key, also, doc, start = map(np.concatenate, (key, also, doc, start))
     _, first, back = np.unique(key, return_index=True, return_inverse=True)
     seen = first[back]
-    later = seen != np.arange(len(key))
+    later = (seen != np.arange(len(key))) & (also == also[seen])
     if not rule.same_document:
         later &= one.ids[doc[seen]] < one.ids[doc]
     known = np.stack([doc[later], start[later], start[later] + rule.size], 1)
-    key, doc, start = key[~later], doc[~later], start[~later]
-    none = np.zeros(len(key), np.int64)
-    return np.stack([key, doc, one.ids[doc], start, none + 1, none], 1), known
+    key, also, doc, start = key[~later], also[~later], doc[~later], start[~later]
+    return np.stack([key, doc, one.ids[doc], start, also, np.zeros(len(key), np.int64)], 1), known
 
 
 def _found_spans(sent: pa.Table, rule: Windows) -> pa.Table:
@@ -240,10 +242,10 @@ def _found_spans(sent: pa.Table, rule: Windows) -> pa.Table:
     ]
 
     alone = np.flatnonzero(meta[:, 5] == 0)
-    alone = alone[np.lexsort((meta[alone, 3], meta[alone, 2], meta[alone, 0]))]
+    alone = alone[np.lexsort((meta[alone, 3], meta[alone, 2], meta[alone, 4], meta[alone, 0]))]
     if len(alone):
-        key, ids = meta[alone, 0], meta[alone, 2]
-        new = np.concatenate([[True], key[1:] != key[:-1]])
+        key, ids = meta[alone][:, [0, 4]], meta[alone, 2]
+        new = np.concatenate([[True], (key[1:] != key[:-1]).any(1)])
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
         later = ~new if rule.same_document else ids > ids[first]
         hit = alone[later]
