@@ -20,6 +20,7 @@ from quill.llm.samples import about_per_label, id_remainder
 from quill.sources.tables import read_table
 
 SAMPLE = 1500  # texts of each language the model is fitted on, about
+ALL_SAMPLES = 30_000  # texts of all languages together, about: 250 MB as vectors
 SIZE = 2048  # hashed letter triples
 UNKNOWN = "und"
 
@@ -118,8 +119,8 @@ class LanguageModel:
         return language, sure * also
 
 
-def fit_languages(rows: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Fit on about ``sample`` texts of each language in ``rows`` (doc_id, text, lang)."""
+def fit_languages(rows: DataFrame, sample: int = SAMPLE, total: int = ALL_SAMPLES) -> LanguageModel:
+    """Fit on about ``sample`` texts of each language in ``rows`` (doc_id, text, lang), ``total`` at most."""
 
     def vectors(batches):
         for batch in batches:
@@ -127,7 +128,7 @@ def fit_languages(rows: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch.column(1)], names=["x", "lang"])
 
     known = rows.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    some = about_per_label(known, "lang", sample).select("text", "lang")
+    some = about_per_label(known, "lang", sample, total).select("text", "lang")
     found = some.mapInArrow(vectors, "x binary, lang string").collect()
     if not found:
         return LanguageModel(Votes([], np.zeros((SIZE + 1, 0))), {})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from quill.llm import language, toxicity
+from quill.llm.samples import about_per_label
 
 
 def test_toxicity_on_held_out_labels(spark, sf001):
@@ -47,6 +48,13 @@ def test_language_on_held_out_documents(spark, sf001):
     assert sum(r.lang_pred == r.lang for r in rows) / len(rows) > 0.97
 
 
+def test_samples_share_a_total(spark):
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "CAST(id % 20 AS string) AS lang")
+    sizes = [r["count"] for r in about_per_label(rows, "lang", 1500, total=10_000).groupBy("lang").count().collect()]
+    assert len(sizes) == 20 and all(400 < n < 600 for n in sizes)
+    assert about_per_label(rows, "lang", 5000, total=1_000_000).count() == 40_000
+
+
 def test_language_odd_rows(spark):
     text = "a few plain words"
     rows = [(i, f"{text} {i}", "en") for i in range(5)] + [(9, "otras palabras", None), (10, None, "en")]
