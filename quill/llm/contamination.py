@@ -15,6 +15,7 @@ from quill.sources.tables import read_table
 
 WINDOW = 10
 SHARD_BYTES = 4 << 20  # item text in one automaton, and so in one broadcast
+ROWS_AT_ONCE = 500  # documents whose texts a task holds as Python strings
 # Everything in ASCII but digits and lower-case letters separates words.
 _SEPARATED = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else 32 for c in range(256))
 
@@ -97,6 +98,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     Items are dealt into shards of bounded text. Each shard's automaton is broadcast
     and all documents stream through it; one shard holds any usual benchmark.
     """
+    return _searched(docs, items, window)
+
+
+def _searched(docs: DataFrame, items: DataFrame, window: int, cut: bool = False) -> DataFrame:
+    """:func:`find_contamination`, with ``cut`` also taking the covered words out of ``text``."""
     added = ["n_words", "hits", "items"]
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_BYTES))
@@ -116,36 +122,49 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         if shard:  # let each automaton go before the next one comes
             checkpoint_root(docs.sparkSession)
             found = found.checkpoint()
-        found = _stream_through(found.select(*names), sent, window)
+        found = _stream_through(found.select(*names), sent, window, cut and shard == shards - 1)
     return found
 
 
-def _stream_through(docs: DataFrame, sent, window: int) -> DataFrame:
-    """Add the hits of one shard of items to those found so far."""
+def _stream_through(docs: DataFrame, sent, window: int, cut: bool) -> DataFrame:
+    """Add the hits of one shard of items to those found so far; ``cut`` them out if these are all.
+
+    Texts are read a few at a time and cut where they are searched, so that a task holds
+    little besides the rows of one Arrow batch.
+    """
     plain = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)])
     text = docs.columns.index("text")
     n = len(docs.columns)
 
+    def scan_some(batch: pa.RecordBatch, automaton: SuffixAutomaton) -> pa.RecordBatch:
+        counts, hits, names, texts = [], [], [], []
+        before = zip(batch.column(n - 2).to_pylist(), batch.column(n - 1).to_pylist())
+        for body, (old_hits, old_names) in zip(batch.column(text).to_pylist(), before):
+            words = normalised((body or "").encode()).split()
+            spans, items = _hits(words, automaton, window)
+            if old_hits:
+                spans = _merged(old_hits + spans)
+            counts.append(len(words))
+            hits.append(spans)
+            names.append(sorted(items.union(old_names)))
+            if cut:
+                texts.append(_without(body, spans))
+        columns = batch.columns[: n - 3] + [
+            pa.array(counts, pa.int64()),
+            pa.array(hits, pa.list_(pa.list_(pa.int32()))),
+            pa.array(names, pa.list_(pa.string())),
+        ]
+        if cut and any(hits):
+            columns[text] = pa.array(texts, batch.column(text).type)
+        return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
     def scan(batches):
         automaton = SuffixAutomaton()
         vars(automaton).update(sent.value)
         for batch in batches:
-            counts, hits, names = [], [], []
-            before = zip(batch.column(n - 2).to_pylist(), batch.column(n - 1).to_pylist())
-            for body, (old_hits, old_names) in zip(batch.column(text).to_pylist(), before):
-                words = normalised((body or "").encode()).split()
-                spans, items = _hits(words, automaton, window)
-                if old_hits:
-                    spans = _merged(old_hits + spans)
-                counts.append(len(words))
-                hits.append(spans)
-                names.append(sorted(items.union(old_names)))
-            columns = batch.columns[: n - 3] + [
-                pa.array(counts, pa.int64()),
-                pa.array(hits, pa.list_(pa.list_(pa.int32()))),
-                pa.array(names, pa.list_(pa.string())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield scan_some(batch.slice(at, ROWS_AT_ONCE), automaton)
+                pa.default_memory_pool().release_unused()  # executors share their memory with other stages
 
     return plain.mapInArrow(scan, plain.schema).toDF(*docs.columns)
 
@@ -160,6 +179,18 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
+def _without(text: str | None, hits: list) -> str | None:
+    """``text`` without the words of ``hits``; all else stays byte for byte."""
+    if not hits:
+        return text
+    body, kept, at = text.encode(), [], 0
+    places = [m.span() for m in re.finditer(rb"[^ ]+", normalised(body))]
+    for start, end in hits:
+        kept.append(body[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, body[at:]]).decode()
+
+
 def remove_contamination(
     docs: DataFrame, items: DataFrame, window: int = WINDOW, max_share: float = 0.5
 ) -> DataFrame:
@@ -167,26 +198,11 @@ def remove_contamination(
 
     Text outside the spans stays byte for byte. Returns the columns of ``docs``.
     """
-
-    def without(text: str | None, hits: list) -> str | None:
-        if not hits:
-            return text
-        body, kept, at = text.encode(), [], 0
-        places = [m.span() for m in re.finditer(rb"[^ ]+", normalised(body))]
-        for start, end in hits:
-            kept.append(body[at : places[start][0]])
-            at = places[end - 1][1]
-        return b"".join([*kept, body[at:]]).decode()
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, hits: pa.Array) -> pa.Array:
-        return pa.array(map(without, texts.to_pylist(), hits.to_pylist()), pa.string())
-
     names = ["text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)]
-    found = find_contamination(docs.toDF(*names), items, window)
+    found = _searched(docs.toDF(*names), items, window, cut=True)
     covered = F.aggregate("hits", F.lit(0), lambda n, s: n + s[1] - s[0])
     kept = found.where(covered <= F.lit(max_share) * F.col("n_words"))
-    return kept.withColumn("text", cut("text", "hits")).select(*names).toDF(*docs.columns)
+    return kept.select(*names).toDF(*docs.columns)
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

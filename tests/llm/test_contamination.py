@@ -86,3 +86,18 @@ def test_cuts_spans_and_drops_covered_documents(spark):
     assert sorted(got.collect(), key=lambda r: r[0]) == [
         (1, rest, "x"), (3, None, None), (4, "", "z")
     ]
+
+
+@pytest.mark.parametrize("shard_bytes", [4 << 20, 40])
+def test_texts_go_through_python_once_per_shard(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(contamination, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(contamination, "ROWS_AT_ONCE", 2)
+    items = [(i, " ".join(f"{w}{i}" for w in "abcdefghij")) for i in range(4)]
+    docs = [(i, f"{i} kept: {items[i % 4][1]}, then {items[(i + 1) % 4][1]}! " + "rest " * 30) for i in range(9)]
+    got = contamination.remove_contamination(
+        spark.createDataFrame(docs, "doc_id int, text string").coalesce(1),
+        spark.createDataFrame(items, "item_id int, text string"),
+    )
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert sorted(map(tuple, got.collect())) == [(i, f"{i} kept: , then ! " + "rest " * 30) for i in range(9)]
