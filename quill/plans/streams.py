@@ -26,7 +26,7 @@ from quill.session import work_dir
 from quill.sources.tables import MESSAGE_SCHEMA
 from quill.sources.topic_log import subscribe
 from quill.streaming import jobs as J
-from quill.streaming.runner import append_to_folder
+from quill.streaming.runner import append_to_folder, read_batches
 from quill.streaming.sources import message_stream, subscription_stream, topic_from
 
 TEXT_TOPIC = "projects/proj-alpha-17/topics/text-feed"
@@ -150,8 +150,8 @@ def sliding_window_word_counts(spark: SparkSession, folder: str, output: str | N
 
     The stream writes 15-second tumbling partials; each sliding window sums four of them.
     """
-    tumbling = J.windowed_word_counts_result(spark, _word_counts_run(spark, folder, output), by_topic=False)
-    return J.sliding_from_tumbling(tumbling, 60, 15)
+    partials = read_batches(spark, f"{_word_counts_run(spark, folder, output)}/partials", J.WORD_COUNT_PARTIAL)
+    return J.sliding_from_tumbling(partials, 60, 15)
 
 
 def windowed_top_words(spark: SparkSession, folder: str, k: int = 3, output: str | None = None) -> DataFrame:

@@ -114,26 +114,38 @@ def windowed_word_counts_result(spark: SparkSession, out: str, by_topic: bool =
     return parts.groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).where("n > 0")
 
 
+SLIDING_ROWS = 1_000_000  # sliding counts that one task adds up in memory
+
+
 def sliding_from_tumbling(counts: DataFrame, length_seconds: int = 60, slide_seconds: int = 15) -> DataFrame:
     """(window_start, window_end, word, n) of windows ``length`` long starting every ``slide``,
     from counts over tumbling windows ``slide`` wide.
 
     A sliding window is the union of ``length / slide`` consecutive tumbling
     windows, so each tumbling count adds to the sliding windows that start at its
-    own start and at the ``length / slide - 1`` slides before it. Partials stay
-    tumbling (one row per word and slide) and are expanded only when merged.
+    own start and at the ``length / slide - 1`` slides before it. ``counts`` may be
+    partial and should be stored, as its rows are counted first: the number of tasks
+    follows them. Rows travel by word and span of time, and are expanded only there.
     """
     if length_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
+    slide, steps = slide_seconds * 1_000_000, length_seconds // slide_seconds
+
+    def span(start: Column) -> Column:
+        return start - F.pmod(start, F.lit(16 * steps * slide))
+
     start = F.unix_micros("window_start")
-    slide = slide_seconds * 1_000_000
-    starts = F.array(*[start - F.lit(k * slide) for k in range(length_seconds // slide_seconds)])
-    shifted = counts.select(F.explode(starts).alias("_start"), "word", "n")
-    return shifted.groupBy(F.timestamp_micros("_start").alias("window_start"), "word").agg(
-        F.sum("n").cast("long").alias("n")
-    ).select(
-        "window_start",
-        (F.col("window_start") + F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_end"),
+    spans = F.array_distinct(F.array(span(start - F.lit((steps - 1) * slide)), span(start)))
+    sc = counts.sparkSession.sparkContext
+    tasks = max(sc.defaultParallelism, steps * counts.count() // SLIDING_ROWS + 1)
+    near = counts.select(F.explode(spans).alias("span"), start.alias("at"), "word", "n").repartition(tasks, "span", "word")
+    starts = F.array(*[F.col("at") - F.lit(k * slide) for k in range(steps)])
+    shifted = near.select("span", F.explode(starts).alias("start"), "word", "n").where(span(F.col("start")) == F.col("span"))
+    summed = shifted.groupBy("span", "start", "word").agg(F.sum("n").cast("long").alias("n")).where("n > 0")
+    window_start = F.timestamp_micros("start")
+    return summed.select(
+        window_start.alias("window_start"),
+        (window_start + F.make_dt_interval(secs=F.lit(length_seconds))).alias("window_end"),
         "word",
         "n",
     )

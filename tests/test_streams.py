@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quill.plans import streams as P
+from quill.streaming import jobs as J
 from tests.oracle import assert_same, duck
 
 
@@ -180,3 +181,14 @@ def test_metrics_do_not_depend_on_micro_batches(spark, sf001, tmp_path):
     many = monitor(message_stream(spark, str(staged) + "/*", max_files_per_trigger=1), "many")
     one = monitor(message_stream(spark, sf001, "text_messages"), "one")
     assert many == one and many["length_count"] > 0
+
+
+def test_sliding_windows_take_more_tasks_for_more_counts(spark, monkeypatch):
+    monkeypatch.setattr(J, "SLIDING_ROWS", 100)
+    at = F.timestamp_seconds(F.col("id") * 15 - 3000)  # on both sides of 1970
+    counts = spark.range(1000).select(at.alias("window_start"), F.lit("w").alias("word"), F.lit(1).alias("n"))
+    taken_back = counts.limit(1).select("window_start", F.lit("gone").alias("word"), F.explode(F.array(F.lit(1), F.lit(-1))).alias("n"))
+    sliding = J.sliding_from_tumbling(counts.union(taken_back))
+    assert sliding.rdd.getNumPartitions() >= 40
+    got = {r.start: r.n for r in sliding.select(F.unix_seconds("window_start").alias("start"), "n").collect()}
+    assert got == {s: min(4, (s + 3060) // 15, (12000 - s) // 15) for s in range(-3045, 12000, 15)}
